@@ -12,10 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans import analytics as A
+from marquee.plans import approx as X
 from marquee.plans import digest as D
 from marquee.plans import gold as G
+from marquee.plans import history as H
+from marquee.plans import incremental as I
+from marquee.plans import replay as R
 from marquee.plans import silver as S
-from marquee.sources import raw
+from marquee.plans import warehouse as W
+from marquee.schemas import DAILY_STAT_COLUMNS
+from marquee.session import fresh_folder
+from marquee.sources import landed, raw
 
 
 def _silver(spark: SparkSession, folder: str) -> S.Silver:
@@ -181,3 +188,147 @@ def digest_caption_by_date(spark: SparkSession, folder: str) -> DataFrame:
 def digest_caption_escaped(spark: SparkSession, folder: str) -> DataFrame:
     s = _silver(spark, folder)
     return D.digest_caption_by_date(s.facts, s.movies, s.movie_genre, s.genre, escape=True, signed=True)
+
+
+def daily_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Compose the latest date's digest message and append it to the outbox table."""
+    s = _silver(spark, folder)
+    warehouse = W.Warehouse(spark, fresh_folder(spark, "warehouse"))
+    warehouse.write_table("outbox", D.daily_digest(s.facts, s.movies, s.movie_genre, s.genre), mode="append")
+    return warehouse.read_table("outbox")
+
+
+def digest_outbox_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one digest message per snapshot date to the outbox table."""
+    s = _silver(spark, folder)
+    warehouse = W.Warehouse(spark, fresh_folder(spark, "warehouse"))
+    warehouse.write_table("outbox", D.digest_outbox_by_date(s.facts, s.movies, s.movie_genre, s.genre))
+    return warehouse.read_table("outbox")
+
+
+# --- history and audit ------------------------------------------------------------------
+
+
+def movie_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
+    return H.movie_attribute_history(raw.movie_raw(spark, folder))
+
+
+def genre_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    return H.genre_name_history(raw.genre_raw(spark, folder))
+
+
+def pull_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return H.pull_audit(raw.movie_raw(spark, folder))
+
+
+def bronze_payload_problems(spark: SparkSession, folder: str) -> DataFrame:
+    return H.bronze_payload_problems(raw.movie_raw(spark, folder), raw.genre_raw(spark, folder))
+
+
+def silver_constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    built = S.build_silver(raw.movie_raw(spark, folder), raw.genre_raw(spark, folder), strict=False)
+    return H.silver_constraint_violations(built)
+
+
+# --- ingest, refresh and incremental loads ----------------------------------------------
+
+
+def _warehouse(spark: SparkSession, folder: str) -> W.Warehouse:
+    """A fresh warehouse whose bronze starts from the raw tables in ``folder``."""
+    return W.Warehouse(
+        spark,
+        fresh_folder(spark, "warehouse"),
+        external_movie_raw=[raw.table_path(folder, "movie_raw")],
+        external_genre_raw=[raw.table_path(folder, "genre_raw")],
+    )
+
+
+def ingest_landed_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Append landed popular-list pages to the raw movie log; returns the appended rows."""
+    movies, _ = I.ingest_landed(_warehouse(spark, folder), raw.page_response(spark, folder))
+    return movies
+
+
+def ingest_genre_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Append landed genre-list responses to the raw genre log; returns the appended rows."""
+    _, genres = I.ingest_landed(_warehouse(spark, folder), raw.page_response(spark, folder))
+    return genres
+
+
+def landed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    warehouse = _warehouse(spark, folder)
+    warehouse.write_table("quarantine", landed.landed_quarantine(raw.page_response(spark, folder)))
+    return warehouse.read_table("quarantine")
+
+
+def refresh_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Full refresh of the four silver tables into a fresh warehouse; source row counts."""
+    return W.refresh_silver(_warehouse(spark, folder))
+
+
+def _after_batch(spark: SparkSession, folder: str) -> tuple[W.Warehouse, S.Silver, DataFrame, DataFrame]:
+    warehouse = _warehouse(spark, folder)
+    W.refresh_silver(warehouse)
+    stored = warehouse.silver()
+    batch_movies, batch_genres = I.ingest_landed(warehouse, raw.page_response(spark, folder))
+    return warehouse, stored, batch_movies, batch_genres
+
+
+def refreshed_movie_after_batch(spark: SparkSession, folder: str) -> DataFrame:
+    warehouse, stored, batch_movies, _ = _after_batch(spark, folder)
+    merged = I.movies_after_batch(stored.movie, batch_movies)
+    warehouse.write_table("movie_after_batch", merged)
+    return S.public(warehouse.read_table("movie_after_batch"))
+
+
+def refreshed_daily_stat_after_batch(spark: SparkSession, folder: str) -> DataFrame:
+    warehouse, stored, batch_movies, _ = _after_batch(spark, folder)
+    path = warehouse.write_table("daily_stat", stored.daily_stat, partition_by="snapshot_date")
+    current = warehouse.read_table("daily_stat")
+    I.rewrite_touched_dates(I.daily_stats_for_touched_dates(current, batch_movies), path)
+    return warehouse.read_table("daily_stat").select(*DAILY_STAT_COLUMNS)
+
+
+def refreshed_movie_genre_after_batch(spark: SparkSession, folder: str) -> DataFrame:
+    warehouse, stored, batch_movies, batch_genres = _after_batch(spark, folder)
+    state = I.genre_state_after_batch(stored.genre, batch_genres)
+    merged = I.bridge_after_batch(stored.movie_genre, warehouse.movie_raw(), batch_movies, state)
+    warehouse.write_table("movie_genre_after_batch", merged)
+    return warehouse.read_table("movie_genre_after_batch")
+
+
+# --- replays ----------------------------------------------------------------------------
+
+
+def replayed_genre(spark: SparkSession, folder: str) -> DataFrame:
+    return R.replayed_genre(raw.genre_raw(spark, folder))
+
+
+def replayed_movie_genre(spark: SparkSession, folder: str) -> DataFrame:
+    return R.replayed_movie_genre(raw.movie_raw(spark, folder), raw.genre_raw(spark, folder))
+
+
+def genre_trend_after_daily_refreshes(spark: SparkSession, folder: str) -> DataFrame:
+    movie_raw, genre_raw = raw.movie_raw(spark, folder), raw.genre_raw(spark, folder)
+    facts = S.public(S.silver_daily_stat(movie_raw))
+    return A.genre_trend(facts, R.replayed_movie_genre(movie_raw, genre_raw), R.replayed_genre(genre_raw))
+
+
+# --- approximate ------------------------------------------------------------------------
+
+
+def approx_distinct_movies_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return X.approx_distinct_movies_per_day(raw.movie_raw(spark, folder))
+
+
+def approx_genre_movie_count(spark: SparkSession, folder: str) -> DataFrame:
+    s = _silver(spark, folder)
+    return X.approx_genre_movie_count(s.facts, s.movie_genre, s.genre)
+
+
+def approx_popularity_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return X.approx_popularity_percentiles(_silver(spark, folder).facts)
+
+
+def approx_vote_count_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    return X.approx_vote_count_tiles(_silver(spark, folder).facts)
