@@ -25,7 +25,9 @@ from marquee.schemas import GENRE_RAW_COLUMNS, MOVIE_RAW_COLUMNS, SOURCE_ORDER
 from marquee.sources import landed
 
 
-def ingest_landed(warehouse: Warehouse, page_response: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_landed(
+    warehouse: Warehouse, page_response: DataFrame, quarantine: str = "quarantine"
+) -> tuple[DataFrame, DataFrame]:
     """Append not-yet-loaded responses to bronze and rewrite the quarantine table.
 
     Returns the movie and genre rows this call appended, read back from storage.
@@ -36,7 +38,7 @@ def ingest_landed(warehouse: Warehouse, page_response: DataFrame) -> tuple[DataF
     genre_rows = landed.landed_genre_rows(fresh, warehouse.genre_raw())
     warehouse.append_bronze("movie_raw", movie_rows.withColumn("batch", F.lit(batch)))
     warehouse.append_bronze("genre_raw", genre_rows.withColumn("batch", F.lit(batch)))
-    warehouse.write_table("quarantine", landed.landed_quarantine(page_response))
+    warehouse.write_table(quarantine, landed.landed_quarantine(page_response))
     movies = warehouse.bronze_batch("movie_raw", batch).select(*MOVIE_RAW_COLUMNS)
     genres = warehouse.bronze_batch("genre_raw", batch).select(*GENRE_RAW_COLUMNS)
     return movies, genres
