@@ -25,9 +25,7 @@ from marquee.llm.texts import (
     Remembered,
     documents,
     keyed_bytes,
-    piece_text,
     slices,
-    spaced_pieces,
     vocabulary_file,
 )
 
@@ -79,8 +77,7 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int], pattern: str):
         self.ranks = ranks
         self.split = regex.compile(pattern).findall
-        self.stretches = Remembered(self._encode_stretches, 300_000)
-        self.pieces = Remembered(self._encode_pieces, 300_000)
+        self.stretches = Remembered(self._encode_stretches)
         self.by_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.pairs = {
             (ranks[token[:cut]], ranks[token[cut:]]): rank
@@ -148,16 +145,11 @@ class ByteBpe:
             known.update(zip(some, self._contract(some), strict=True))
         return [known[w].tobytes() for w in words]
 
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        cut = [self.split(piece_text(p)) for p in pieces]
-        self.stretches.cover(cut)
-        return [b"".join(map(self.stretches.__getitem__, c)) for c in cut]
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as 32-bit integers."""
-        pieces = [spaced_pieces(t) for t in texts]
-        self.pieces.cover(pieces)
-        return [b"".join(map(self.pieces.__getitem__, p)) for p in pieces]
+        cut = [self.split(t) for t in texts]
+        self.stretches.cover(cut)
+        return [b"".join(map(self.stretches.__getitem__, c)) for c in cut]
 
     def decode(self, ids: np.ndarray, lengths: np.ndarray) -> list[bytes]:
         """Bytes of texts whose ids follow one another in ``ids``."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
@@ -12,6 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 SLICE_BYTES = 4 << 20
 LONGEST_REMEMBERED = 64
@@ -19,9 +20,6 @@ LONGEST_REMEMBERED = 64
 #: How byte-level vocabularies cut a text into the stretches that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_SPACE_THEN_SPACE = re.compile(r" \s")
-_SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
-
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
@@ -62,30 +60,14 @@ def slices(batches: Iterable[pa.RecordBatch], most: int = SLICE_BYTES) -> Iterat
             start = stop
 
 
-def spaced_pieces(text: str) -> list[str]:
-    """Cut a text before each space that a word follows.
-
-    Byte-level splitting never joins characters across such a cut, so pieces can be encoded
-    one by one. The first piece is marked by a leading newline, the others lack their space;
-    ``piece_text`` restores both.
-    """
-    pieces = _SPACE_BEFORE_WORD.split(text) if _SPACE_THEN_SPACE.search(text) else text.split(" ")
-    pieces[0] = "\n" + pieces[0]
-    return pieces
-
-
-def piece_text(piece: str) -> str:
-    return piece[1:] if piece[:1] == "\n" else " " + piece
-
-
 class Remembered(dict):
     """Results of a function of one string, computed for many strings at a time.
 
-    Holds ``most`` results at most, then starts afresh; strings over ``LONGEST_REMEMBERED``
-    are forgotten at the next call.
+    Holds ``most`` results at most: when full, it keeps those that the texts at hand need, which
+    are the frequent ones. Strings over ``LONGEST_REMEMBERED`` are forgotten at the next call.
     """
 
-    def __init__(self, compute: Callable[[list], Iterable], most: int = 500_000):
+    def __init__(self, compute: Callable[[list], Iterable], most: int = 1_000_000):
         super().__init__()
         self.compute, self.most, self.long = compute, most, []
 
@@ -94,10 +76,25 @@ class Remembered(dict):
         for key in self.long:
             self.pop(key, None)
         needed = set().union(*groups)
-        missing = needed.difference(self)
+        missing = list(needed.difference(self))
         if len(self) + len(missing) > self.most:
+            kept = {key: self[key] for key in needed.intersection(self)}
             self.clear()
-            missing = needed
-        ordered = list(missing)
-        self.update(zip(ordered, self.compute(ordered), strict=True))
-        self.long = [key for key in ordered if len(key) > LONGEST_REMEMBERED]
+            self.update(kept)
+        self.update(zip(missing, self.compute(missing), strict=True))
+        self.long = [key for key in missing if len(key) > LONGEST_REMEMBERED]
+
+
+class StretchModel:
+    """Applies a tokenizers file's merges to single stretches of text, without its other steps."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.merge = tokenizer, tokenizer.model.tokenize
+        in_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.byte_letters = {code: in_bytes(chr(code))[0][0] for code in range(256)}
+
+    def ids(self, stretch: str) -> list[int]:
+        """Ids of a stretch that the tokenizer would neither change nor cut."""
+        if stretch.isascii() or max(stretch) < "\u0100":
+            return [t.id for t in self.merge(stretch.translate(self.byte_letters))]
+        return self.tokenizer.encode(stretch, add_special_tokens=False).ids

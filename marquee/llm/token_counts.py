@@ -18,11 +18,10 @@ from tokenizers import Tokenizer
 from marquee.llm.texts import (
     SPLIT_PATTERN,
     Remembered,
+    StretchModel,
     documents,
     keyed_bytes,
-    piece_text,
     slices,
-    spaced_pieces,
     vocabulary_file,
 )
 
@@ -37,36 +36,28 @@ def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
 
 
 class TokenCounter:
-    """Counts tokens of texts; holds the counts of words seen before in this process."""
+    """Counts tokens of texts; remembers the counts of stretches that had to be merged."""
 
     def __init__(self, vocabulary: bytes, whole: frozenset[str]):
-        self.tokenizer = Tokenizer.from_str(vocabulary.decode())
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        tokenizer = Tokenizer.from_str(vocabulary.decode())
+        self.special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+        self.cut = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)").splititer
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.whole = whole
-        self.pieces = Remembered(self._count_pieces)
-
-    def _merged(self, stretches: list[str]) -> list[int]:
-        return [len(e.ids) for e in self.tokenizer.encode_batch_fast(stretches, add_special_tokens=False)]
-
-    def _count_pieces(self, pieces: list[str]) -> list[int]:
-        counts, rest, owner = [0] * len(pieces), [], []
-        for i, text in enumerate(map(piece_text, pieces)):
-            # Special strings are cut out before splitting: such pieces go to the library as they are.
-            for stretch in [text] if any(s in text for s in self.special) else self.split(text):
-                if stretch in self.whole:
-                    counts[i] += 1
-                else:
-                    rest.append(stretch)
-                    owner.append(i)
-        for i, n in zip(owner, self._merged(rest), strict=True):
-            counts[i] += n
-        return counts
+        model = StretchModel(tokenizer)
+        self.merged = Remembered(lambda stretches: [len(model.ids(s)) for s in stretches])
 
     def __call__(self, texts: list[str]) -> list[int]:
-        pieces = [spaced_pieces(t) for t in texts]
-        self.pieces.cover(pieces)
-        return [sum(map(self.pieces.__getitem__, p)) for p in pieces]
+        counts, rest = [], []
+        for text in texts:
+            # Special strings are cut out before the text is split, and are a token each.
+            parts = list(self.cut(text)) if any(s in text for s in self.special) else [text]
+            stretches = [s for part in parts for s in self.split(part)]
+            merging = [s for s in stretches if s not in self.whole]
+            counts.append(len(parts) - 1 + len(stretches) - len(merging))
+            rest.append(merging)
+        self.merged.cover(rest)
+        return [n + sum(map(self.merged.__getitem__, merging)) for n, merging in zip(counts, rest, strict=True)]
 
 
 @lru_cache(maxsize=1)

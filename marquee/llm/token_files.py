@@ -12,45 +12,59 @@ import uuid
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import accumulate
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marquee.llm.texts import Remembered, documents, keyed_bytes, slices, vocabulary_file
+from marquee.llm.texts import Remembered, StretchModel, documents, keyed_bytes, slices, vocabulary_file
 from marquee.session import fresh_folder
 
 PARTS = "part int, name string, width int, first_id long, n_docs long, n_ids long"
 
 
-class WordEncoder:
-    """Ids of texts under a vocabulary whose pre-tokenizer drops white space.
+#: How the vocabulary's pre-tokenizer cuts lower-cased text; white space is dropped.
+STRETCH = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-    No token spans white space there, so each word is encoded once and remembered.
-    """
+
+class StretchEncoder:
+    """Ids of texts under a lower-casing vocabulary; remembers the ids of stretches seen before."""
 
     def __init__(self, vocabulary: bytes, width: int):
         self.tokenizer = Tokenizer.from_str(vocabulary.decode())
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.kind = np.dtype(f"<u{width}")
-        self.words = Remembered(self._encode)
+        self.split = regex.compile(STRETCH).findall
+        model = StretchModel(self.tokenizer)
+        self.stretches = Remembered(lambda some: [np.array(model.ids(s), self.kind).tobytes() for s in some])
+
+    def _plain(self, text: str) -> bool:
+        """Whether lower-casing is all that the tokenizer does to the text before splitting it.
 
-    def _encode(self, words: list[bytes]) -> list[bytes]:
-        texts = [w.decode("utf-8", "replace") for w in words]
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.kind).tobytes() for e in encoded]
+        A capital sigma's lower case depends on its place for Python, but not for the tokenizer.
+        """
+        return text.isascii() or ("\u03a3" not in text and is_normalized("NFC", text))
 
-    def __call__(self, texts: list[bytes]) -> list[bytes]:
-        words = [t.split() for t in texts]
-        self.words.cover(words)
-        return [b"".join(map(self.words.__getitem__, w)) for w in words]
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        plain = [self._plain(t) and not any(s in t for s in self.special) for t in texts]
+        cut = [self.split(t.lower()) if p else [] for t, p in zip(texts, plain, strict=True)]
+        self.stretches.cover(cut)
+        return [
+            b"".join(map(self.stretches.__getitem__, c))
+            if p
+            else np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, self.kind).tobytes()
+            for t, p, c in zip(texts, plain, cut, strict=True)
+        ]
 
 
 @lru_cache(maxsize=1)
-def _encoder(vocabulary: bytes, width: int) -> WordEncoder:
-    return WordEncoder(vocabulary, width)
+def _encoder(vocabulary: bytes, width: int) -> StretchEncoder:
+    return StretchEncoder(vocabulary, width)
 
 
 def _opened(folder: str) -> tuple[fs.FileSystem, str]:
@@ -84,7 +98,7 @@ def write_token_files(
             for batch in slices(batches):
                 part = batch.column("part")[0].as_py()
                 keys.append(batch.column("doc_id"))
-                for ids in encode(batch.column("text").to_pylist()):
+                for ids in encode([t.decode("utf-8", "replace") for t in batch.column("text").to_pylist()]):
                     out.write(ids + end)
                     lengths.append(len(ids) // width + 1)
         if not lengths:
