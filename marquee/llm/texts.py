@@ -42,6 +42,11 @@ def in_chunks(docs: DataFrame, id_column: str, text_column: str, chunk_bytes: in
     return rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
 
 
+def in_order(chunk: pa.Table) -> pa.Table:
+    """A chunk's rows in the order of their texts, for a shuffle delivers them in any order."""
+    return chunk.take(pc.sort_indices(chunk, [("text", "ascending")]))
+
+
 def vocabulary_file(name: str, folder: str | None = None) -> bytes:
     """A tokenizer file's content; ``folder`` defaults to the one that TOKENIZER_DIR names."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
