@@ -13,6 +13,7 @@ after it, among all with its letter.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import shared_keys
-from marquee.llm.shared_keys import RangeHashes, answered, bucket_bits, note, places_hit, read_answers, requests
+from marquee.llm.shared_keys import RangeHashes, answered, bucket_bits, mixed, note, places_hit, read_answers, requests
 from marquee.llm.texts import documents, in_chunks, in_order
 
 #: A byte that UTF-8 text never holds; it ends each stretch in a suffix array.
@@ -33,13 +34,16 @@ STRETCHES = "bucket int, chunk long, n int, groups binary, sizes binary, copies
 STRETCH_SCHEMA = pa.schema([("bucket", pa.int32()), ("chunk", pa.int64()), ("n", pa.int32()), ("groups", pa.binary()), ("sizes", pa.binary()), ("copies", pa.binary()), ("marks", pa.binary())])
 
 
-def suffix_array(text: bytes, depth: int) -> np.ndarray:
-    """Starts of all suffixes in the order of their first ``depth`` bytes."""
+def suffix_array(text: bytes, depth: int, wanted: np.ndarray) -> np.ndarray:
+    """Starts of suffixes in the order of their first ``depth`` bytes; at least the ``wanted`` ones, which ascend."""
     letters = np.frombuffer(text, np.uint8)
     last_of_run = np.flatnonzero(np.append(letters[1:] != letters[:-1], True))
     rises = np.append(letters[last_of_run[:-1]] < letters[last_of_run[1:]], False)
     smaller = np.repeat(rises, np.diff(last_of_run, prepend=-1))
-    direct = np.array(sorted(np.flatnonzero(smaller).tolist(), key=lambda i: text[i : i + depth]), np.int64)
+    direct = np.append(np.flatnonzero(smaller), 0)
+    # A suffix's rank follows from the next directly sorted one, so the others of these are not needed.
+    needed = np.unique(np.searchsorted(direct[:-1], wanted))
+    direct = np.array(sorted(direct[needed[needed < len(direct) - 1]].tolist(), key=lambda i: text[i : i + depth]), np.int64)
     direct_cuts = np.searchsorted(letters[direct], np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
     waiting[letters[-1]].append(np.array([len(text) - 1]))
@@ -67,7 +71,7 @@ def repeated_starts(stretches: list[bytes], length: int) -> np.ndarray:
     text = END.join([*stretches, b""])
     sizes = np.array([len(s) + 1 for s in stretches])
     left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(text)) - 1
-    order = suffix_array(text, length)
+    order = suffix_array(text, length, np.flatnonzero(left >= length))
     order = order[left[order] >= length]
     same = np.array([text[a : a + length] == text[b : b + length] for a, b in zip(order.tolist(), order[1:].tolist(), strict=False)], bool)
     repeated = np.zeros(len(text), bool)
@@ -89,7 +93,7 @@ class Windows:
         size = len(self.joined)
         self.hashes = RangeHashes(np.frombuffer(self.joined, np.uint8))
         self.first = self.last = np.zeros(0, np.int64)
-        self.group = np.zeros(0, np.uint64)
+        self.group = self.least = np.zeros(0, np.uint64)
         if size < self.length:
             return
         self.inner = least = self.hashes(slice(0, size - inner + 1), slice(inner, size + 1))
@@ -108,13 +112,15 @@ class Windows:
         nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         self.first = np.repeat(starts, pieces) + nth * LONGEST_STRETCH
         self.last = np.minimum(self.first + LONGEST_STRETCH, np.repeat(ends, pieces))
-        self.group = least[self.first]
+        self.least = least[self.first]
+        # Least hashes are small numbers; buckets need even ones.
+        self.group = mixed(self.least)
 
     def repeating(self) -> np.ndarray:
         """Groups of runs that hold their least hash twice, as windows may repeat within such a run."""
         if not len(self.group):
             return self.group
-        groups, kind = np.unique(self.group, return_inverse=True)
+        groups, kind = np.unique(self.least, return_inverse=True)
         low = np.uint64((1 << 20) - 1)
         likely = np.zeros(1 << 20, bool)
         likely[groups & low] = True
@@ -157,21 +163,25 @@ def _settle(length: int):
         block: list[tuple[int, bytes]] = []
 
         def close() -> None:
-            # Two copies of a stretch prove the same as a thousand.
-            several = [key for key in block for _ in range(min(2, copies[key]))]
-            repeated, at = repeated_starts([s for _, s in several], length), 0
-            for key in several:
-                found[key] = repeated[at : at + len(key[1]) - length + 1]
+            repeated, at = repeated_starts([s for _, s in block], length), 0
+            for key in block:
+                found[key] = repeated[at : at + len(key[1]) - length + 1] | (copies[key] > 1)
                 at += len(key[1]) + 1
             block.clear()
 
         held = 0
-        for key in sorted(copies):
-            if block and held >= BLOCK_BYTES and key[0] != block[-1][0]:
+        # Copies of a stretch are neighbours in any order, so one of them is sorted, and none where
+        # every stretch of a group has copies.
+        for _, group in groupby(sorted(copies), key=lambda key: key[0]):
+            stretches = list(group)
+            if all(copies[key] > 1 for key in stretches):
+                found.update((key, np.ones(len(key[1]) - length + 1, bool)) for key in stretches)
+                continue
+            block += stretches
+            held += sum(len(s) for _, s in stretches)
+            if held >= BLOCK_BYTES:
                 close()
                 held = 0
-            block.append(key)
-            held += len(key[1])
         if block:
             close()
         answers, counts, at = [], [], 0
