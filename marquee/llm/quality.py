@@ -138,40 +138,56 @@ def _statistics(docs: DataFrame, judge=None) -> DataFrame:
     return docs.mapInArrow(run, f"doc_id {key}, {', '.join(f'{c} long' for c in COUNTS)}, {last}")
 
 
-def quality_verdicts(
+@dataclass
+class QualityModel:
+    """Forest and the anomaly above which it rejects; without a forest only the fixed limits decide."""
+
+    forest: IsolationForest | None
+    limit: float
+
+    def score(self, shares: np.ndarray) -> np.ndarray:
+        return self.forest.score(shares) if self.forest else np.zeros(len(shares))
+
+
+def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
     id_column: str = "doc_id",
     text_column: str = "text",
     sample_rows: int = 20_000,
     cost: float = 20.0,
-) -> DataFrame:
-    """One row per row of ``docs``: the counts, base_failed, anomaly and kept.
+) -> QualityModel:
+    """Learn from labelled documents what is unusual.
 
     ``labels`` (doc_id, quality: 1 for good) is read for ``sample_rows`` labelled documents at
     most, chosen by a hash of their ids: they fit the forest and set the threshold, for which losing a
-    share of good documents is ``cost`` times as bad as keeping that share of bad ones. Without labelled documents only the fixed
-    limits decide. Texts under 50 words, null and empty ones included, fail the fixed limits, as do texts
-    with over half of their words in repeated three-word windows.
+    share of good documents is ``cost`` times as bad as keeping that share of bad ones.
     """
-    spark, rows = docs.sparkSession, keyed_bytes(docs, id_column, text_column)
     usable = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select("doc_id", "quality")
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows)
-    labelled = _statistics(rows.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi"))
-    # A document that repeats a key brings its label along each time; the bound then holds for the result.
-    known = labelled.join(chosen, "doc_id").where("n_words >= 50").select("shares", "quality").limit(sample_rows).collect()
+    rows = keyed_bytes(docs, id_column, text_column).join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")
+    # Keys that repeat bring more rows than labels; the bound then holds for the rows.
+    known = _statistics(rows).join(chosen, "doc_id").where("n_words >= 50").select("shares", "quality").limit(sample_rows).collect()
+    if not known:
+        return QualityModel(None, 1.0)
     known = sorted((tuple(k.shares), k.quality) for k in known)
     shares, good = np.array([s for s, _ in known]), np.array([q == 1 for _, q in known], bool)
-    forest = IsolationForest.fit(shares) if len(known) else None
-    limit = best_threshold(forest.score(shares), good, cost) if forest else 1.0
-    if forest:
-        judged = _statistics(rows, spark.sparkContext.broadcast(forest))
-    else:
-        judged = _statistics(rows).drop("shares").withColumn("anomaly", F.lit(0.0))
+    forest = IsolationForest.fit(shares)
+    return QualityModel(forest, best_threshold(forest.score(shares), good, cost))
+
+
+def quality_verdicts(docs: DataFrame, model: QualityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row per row of ``docs``: the counts, base_failed, anomaly and kept.
+
+    Texts under 50 words, null and empty ones included, fail the fixed limits, as do texts with over
+    half of their words in repeated three-word windows. Repeated rows and null keys are judged like others.
+    """
+    judged = _statistics(keyed_bytes(docs, id_column, text_column), docs.sparkSession.sparkContext.broadcast(model))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("anomaly") <= limit))
+    return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("anomaly") <= model.limit))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics and verdict for every document."""
-    return quality_verdicts(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+    docs = documents(spark, folder)
+    return quality_verdicts(docs, fit_quality(docs, spark.read.parquet(f"{folder}/labels.parquet")))
