@@ -4,8 +4,8 @@ A signature holds the low bits of ``SYMBOLS`` min-hashes and is cut into ``CHUNK
 signatures that differ in fewer than twice as many symbols as there are chunks have a chunk with one
 error at most. For each chunk the join enumerates every place of that error and matches the other symbols, so it
 finds all such pairs. Shingle sets of equal content are one node from the start, and no bucket is
-expanded into its pairs: nodes are linked to the first node of their buckets, and only pairs that are then still in
-different groups are compared.
+expanded into its pairs: nodes are linked to the first node of their buckets, then groups to groups by one node of
+each, and only pairs that are then still in different groups are joined, if their whole signatures are near.
 """
 
 from __future__ import annotations
@@ -23,6 +23,10 @@ from marquee.session import fresh_folder
 
 CHUNKS, CHUNK_SYMBOLS = 9, 6
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
+#: Columns with one bit of every symbol each, and how many symbols may differ in these bits. At a
+#: similarity of 0.8, one pair in 100,000 differs in more.
+PLANES = ["bits_0", "bits_1", "bits_2", "bits_3"]
+MOST_ERRORS = 24
 _factors = np.random.default_rng(11).integers(1, 1 << 31, (2, SYMBOLS), np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -54,7 +58,9 @@ def shingle_sets(texts: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _signatures(rows: DataFrame, words: int) -> DataFrame:
-    """Per row: doc_id, n_shingles, node (a hash of the whole set; null without shingles) and symbols."""
+    """Per row: doc_id, n_shingles, node (a hash of the whole set; null without shingles), symbols and PLANES."""
+
+    places = np.int64(1) << np.arange(SYMBOLS)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -76,12 +82,13 @@ def _signatures(rows: DataFrame, words: int) -> DataFrame:
                     pa.array(counts, pa.int64()),
                     pa.array(node, mask=counts == 0),
                     pa.array([s.tobytes() for s in symbols], pa.binary()),
+                    *(pa.array((symbols >> np.uint16(bit) & np.uint16(1)).astype(np.int64) @ places) for bit in range(len(PLANES))),
                 ],
-                ["doc_id", "n_shingles", "node", "symbols"],
+                ["doc_id", "n_shingles", "node", "symbols", *PLANES],
             )
 
     key = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {key}, n_shingles long, node long, symbols binary")
+    return rows.mapInArrow(run, f"doc_id {key}, n_shingles long, node long, symbols binary, {', '.join(f'{p} long' for p in PLANES)}")
 
 
 def _bucket_keys(nodes: DataFrame) -> DataFrame:
@@ -150,6 +157,13 @@ def connected(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("group"))
 
 
+def _open_buckets(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Nodes, with their groups, of the buckets that hold several groups: key, node, group, first_group."""
+    labelled = buckets.select("key", "node").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    several = labelled.groupBy("key").agg(F.min("group").alias("first_group"), F.max("group").alias("last_group"))
+    return stored(labelled.join(several.where("first_group <> last_group").drop("last_group"), "key"), "open-buckets")
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -165,7 +179,7 @@ def near_duplicate_groups(
     nodes = signed.where("node IS NOT NULL").groupBy("node").agg(F.first("symbols").alias("symbols"))
     keys = _bucket_keys(nodes)
     in_bucket = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-    buckets = stored(keys.join(in_bucket.where("first <> last"), "key"), "buckets")
+    buckets = stored(keys.join(in_bucket.where("first <> last").drop("last"), "key"), "buckets")
 
     found = buckets.select("node").distinct()
     one_each = signed.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(found, "node", "left_semi")
@@ -174,29 +188,26 @@ def near_duplicate_groups(
     # First a single link per node, to the smallest first node of its buckets: it settles most groups.
     pairs = buckets.groupBy("node").agg(F.min("first").alias("b")).select(F.col("node").alias("a"), "b").where("a <> b")
     links = stored(_confirmed(pairs, sets, percent), "confirmed")
-    groups = connected(links)
-
-    def grouped(some: DataFrame, *columns: str) -> DataFrame:
-        """Add the group of each column's node, under the column's name and ``_group``."""
-        for column in columns:
-            own = groups.select(F.col("node").alias(column), F.col("group").alias(f"{column}_group"))
-            some = some.join(own, column, "left").withColumn(f"{column}_group", F.coalesce(f"{column}_group", column))
-        return some
-
-    # Then the first and last node of each bucket with its others, where they are in different groups.
-    ends = buckets.select(F.col("node").alias("a"), F.explode(F.array("first", "last")).alias("b")).where("a <> b").distinct()
-    open_ends = grouped(ends, "a", "b").where("a_group <> b_group").select("a", "b")
-    links = stored(links.unionAll(_confirmed(open_ends, sets, percent)), "confirmed")
-    groups = connected(links)
-
-    # At last all other pairs of a bucket in different groups. Its largest group is not paired with itself.
-    inner = grouped(buckets.where("node <> first AND node <> last").select("key", "node"), "node")
-    sizes = inner.groupBy("key", "node_group").count()
-    largest = sizes.groupBy("key").agg(F.max_by("node_group", F.struct("count", "node_group")).alias("main"), F.count("*").alias("n")).where("n > 1")
-    inner = inner.join(largest.select("key", "main"), "key")
-    others = inner.where("node_group <> main").select("key", F.col("node").alias("a"), F.col("node_group").alias("a_group"))
-    across = others.join(inner.select("key", F.col("node").alias("b"), F.col("node_group").alias("b_group")), "key").where("a_group <> b_group")
-    rest = across.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+    # Then the first and the last node of each group in a bucket with those of the bucket's first group.
+    opened = _open_buckets(buckets, connected(links))
+    ends = opened.groupBy("key", "group", "first_group").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    leading = ends.where("group = first_group").select("key", F.col("low").alias("first_low"), F.col("high").alias("first_high"))
+    facing = ends.where("group <> first_group").join(leading, "key")
+    pairs = facing.select("low", "first_low").unionAll(facing.select("high", "first_high")).toDF("a", "b").distinct()
+    links = stored(links.unionAll(_confirmed(pairs, sets, percent)), "confirmed")
+
+    # At last all pairs of a bucket in different groups; its largest group is not paired with itself.
+    opened = _open_buckets(buckets, connected(links)).drop("first_group")
+    sizes = opened.groupBy("key", "group").count()
+    largest = sizes.groupBy("key").agg(F.max_by("group", F.struct("count", "group")).alias("main"))
+    signs = signed.where("node IS NOT NULL").select("node", *PLANES).dropDuplicates(["node"])
+    inner = opened.join(largest, "key").join(signs, "node")
+    left, right = inner.where("group <> main").alias("l"), inner.alias("r")
+    errors = [F.col(f"l.{p}").bitwiseXOR(F.col(f"r.{p}")) for p in PLANES]
+    near = F.bit_count(errors[0].bitwiseOR(errors[1]).bitwiseOR(errors[2]).bitwiseOR(errors[3])) <= MOST_ERRORS
+    across = left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.group") != F.col("r.group")) & near)
+    rest = across.select(F.greatest("l.node", "r.node").alias("a"), F.least("l.node", "r.node").alias("b")).distinct()
     groups = connected(links.unionAll(_confirmed(rest, sets, percent)))
 
     members = signed.select("doc_id", "n_shingles", "node").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
