@@ -8,8 +8,7 @@ half away from zero; a null popularity sorts above every value in rankings.
 Scale notes. Aggregates are pre-combined per movie (or per movie and genre) before they
 meet a dimension, so joins see one row per movie rather than one per snapshot. Per-date
 ranks and the global vote-count tiles use :mod:`marquee.operators.ranking`, which spreads
-each date (or the whole table) over many tasks. The genre table is one document's list,
-the only dimension broadcast by hint.
+each date (or the whole table) over many tasks.
 """
 
 from __future__ import annotations
@@ -82,7 +81,7 @@ def genre_daily(facts: DataFrame, bridge: DataFrame, genre: DataFrame) -> DataFr
     but is one movie.
     """
     joined = facts.select("movie_id", "snapshot_date", "popularity").join(bridge, "movie_id")
-    named = joined.join(F.broadcast(genre.select("genre_id", "genre_name")), "genre_id")
+    named = joined.join(genre.select("genre_id", "genre_name"), "genre_id")
     return named.groupBy("genre_name", "snapshot_date", "movie_id").agg(
         F.sum(F.col("popularity").cast("decimal(38,6)")).alias("_total"),
         F.count("popularity").alias("_count"),

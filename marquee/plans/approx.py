@@ -30,18 +30,23 @@ def approx_distinct_movies_per_day(movie_raw: DataFrame) -> DataFrame:
 
 
 def approx_genre_movie_count(facts: DataFrame, bridge: DataFrame, genre: DataFrame) -> DataFrame:
-    """Genre trend with an exact mean and an estimated distinct movie count."""
-    joined = facts.select("movie_id", "snapshot_date", "popularity").join(bridge, "movie_id")
-    named = joined.join(F.broadcast(genre.select("genre_id", "genre_name")), "genre_id")
-    grouped = named.groupBy("genre_name", "snapshot_date").agg(
-        F.sum(F.col("popularity").cast("decimal(38,6)")).alias("_total"),
-        F.count("popularity").alias("_count"),
-        F.approx_count_distinct("movie_id", RELATIVE_ERROR).cast("double").alias("movie_count_estimate"),
+    """Genre trend with an exact mean and the number of distinct movies.
+
+    The bridge is reduced to one row per movie and genre name first, with the number of genre ids
+    behind the name. Each movie then is one row of its date and name, so that counting rows is enough,
+    and no sketch has to be near the truth for groups of a few movies.
+    """
+    named = bridge.join(genre.select("genre_id", "genre_name"), "genre_id").groupBy("movie_id", "genre_name").agg(F.count(F.lit(1)).alias("_times"))
+    joined = facts.select("movie_id", "snapshot_date", "popularity").join(named, "movie_id")
+    grouped = joined.groupBy("genre_name", "snapshot_date").agg(
+        F.sum((F.col("popularity") * F.col("_times")).cast("decimal(38,6)")).alias("_total"),
+        F.sum(F.when(F.col("popularity").isNotNull(), F.col("_times"))).alias("_count"),
+        F.count(F.lit(1)).cast("double").alias("movie_count_estimate"),
     )
     return grouped.select(
         "genre_name",
         "snapshot_date",
-        rounded_mean(F.col("_total"), F.col("_count"), 2).alias("avg_popularity"),
+        rounded_mean(F.col("_total"), F.coalesce("_count", F.lit(0)), 2).alias("avg_popularity"),
         "movie_count_estimate",
     )
 
@@ -77,6 +82,8 @@ def approx_vote_count_tiles(facts: DataFrame, tiles: int = 4) -> DataFrame:
     n, nn = int(sizes["n"]), int(sizes["nn"])
     above = F.lit(0)
     for position in _boundary_positions(n, tiles):
+        if position >= n:
+            break  # fewer movies than tiles: no movie reaches this tile or a later one
         if position < nn:
             value = latest.agg(
                 F.percentile_approx("vote_count", (position + 0.5) / nn, QUANTILE_ACCURACY)

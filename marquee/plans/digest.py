@@ -96,7 +96,7 @@ def biggest_movers(facts: DataFrame, movies: DataFrame, limit: int = MOVERS_LIMI
 def genre_means(facts: DataFrame, bridge: DataFrame, genre: DataFrame) -> DataFrame:
     """Mean popularity per date and genre name, rounded to one place from the exact mean."""
     joined = facts.select("movie_id", "snapshot_date", "popularity").join(bridge, "movie_id")
-    named = joined.join(F.broadcast(genre.select("genre_id", "genre_name")), "genre_id")
+    named = joined.join(genre.select("genre_id", "genre_name"), "genre_id")
     return named.groupBy("snapshot_date", "genre_name").agg(
         exact_mean(F.col("popularity"), 1).alias("avg_popularity")
     )

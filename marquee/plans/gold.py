@@ -39,7 +39,7 @@ def movie_with_genres(movies: DataFrame, bridge: DataFrame, genre: DataFrame) ->
     A pair whose genre is unknown contributes null; a movie without pairs gets ``[null]``.
     Names are collected inside a struct so that nulls survive ``collect_list``.
     """
-    names = bridge.join(F.broadcast(genre), "genre_id", "left").select("movie_id", "genre_name")
+    names = bridge.join(genre, "genre_id", "left").select("movie_id", "genre_name")
     joined = movies.select("movie_id", "title", "release_date").join(names, "movie_id", "left")
     grouped = joined.groupBy("movie_id", "title", "release_date").agg(
         F.collect_list(F.struct("genre_name")).alias("_names")

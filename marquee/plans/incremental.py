@@ -46,7 +46,7 @@ def ingest_landed(
 
 def movies_after_batch(stored: DataFrame, batch_raw: DataFrame) -> DataFrame:
     """Movie table (with lineage) after merging the batch; equals a full recompute."""
-    incoming = S.silver_movie(batch_raw, strict=False)
+    incoming = S.silver_movie(batch_raw)
     touched_keys = incoming.select("movie_id")
     untouched = stored.join(touched_keys, "movie_id", "left_anti")
     touched = stored.join(touched_keys, "movie_id", "left_semi")
@@ -56,7 +56,7 @@ def movies_after_batch(stored: DataFrame, batch_raw: DataFrame) -> DataFrame:
 
 def daily_stats_for_touched_dates(stored: DataFrame, batch_raw: DataFrame) -> DataFrame:
     """All rows of the dates the batch touches, recomputed (greatest pulled_at, then id)."""
-    incoming = S.silver_daily_stat(batch_raw, strict=False)
+    incoming = S.silver_daily_stat(batch_raw)
     dates = incoming.select("snapshot_date").distinct()
     stored_rows = stored.join(dates, "snapshot_date", "left_semi")
     return latest_per_key(stored_rows.unionByName(incoming), ["movie_id", "snapshot_date"], SOURCE_ORDER)

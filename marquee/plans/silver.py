@@ -112,12 +112,12 @@ def bridge_from_latest(latest: DataFrame) -> DataFrame:
 def silver_movie_genre(movie_raw: DataFrame, genre: DataFrame | None = None) -> DataFrame:
     """Bridge table; with ``genre`` given, an unknown genre id fails the job.
 
-    The genre table is one document's list, so joining it by broadcast is bounded.
+    The genre table is one document's list.
     """
     pairs = bridge_from_latest(latest_payload_per_movie(movie_raw))
     if genre is None:
         return pairs
-    known = F.broadcast(genre.select(F.col("genre_id").alias("_known")).distinct())
+    known = genre.select(F.col("genre_id").alias("_known")).distinct()
     checked = pairs.join(known, pairs["genre_id"] == known["_known"], "left")
     fail = F.raise_error(F.lit("movie_genre references a genre that the genre table lacks"))
     return checked.select(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import merge as M
 from marquee.plans import history
-from marquee.plans.silver import Silver, build_silver
+from marquee.plans.silver import Silver, silver_daily_stat, silver_genre, silver_movie, silver_movie_genre
 from marquee.schemas import (
     GENRE_RAW_DDL,
     MOVIE_RAW_DDL,
@@ -148,13 +148,17 @@ class Warehouse:
         version = self.current_version() if version is None else version
         if version is None:
             return None
-        tables = [self.spark.read.parquet(self._table_path(version, t)) for t in SILVER_TABLES]
-        return Silver(*tables)
+        # With the schema given, a table without rows, which leaves no files, can be read too.
+        tables = zip(SILVER_TABLES, self._silver_ddls(), strict=True)
+        return Silver(*[self.spark.read.schema(ddl).parquet(self._table_path(version, t)) for t, ddl in tables])
 
-    def empty_silver(self) -> Silver:
+    @staticmethod
+    def _silver_ddls() -> list[str]:
         lineage = ", src_pulled_at timestamp_ntz, src_id bigint"
-        ddls = [SILVER_GENRE[0], SILVER_MOVIE[0] + lineage, SILVER_MOVIE_GENRE[0], SILVER_DAILY_STAT[0] + lineage]
-        return Silver(*[self.spark.createDataFrame([], ddl) for ddl in ddls])
+        return [SILVER_GENRE[0], SILVER_MOVIE[0] + lineage, SILVER_MOVIE_GENRE[0], SILVER_DAILY_STAT[0] + lineage]
+
+    def empty_silver(self) -> Silver:
+        return Silver(*[self.spark.createDataFrame([], ddl) for ddl in self._silver_ddls()])
 
     def publish_silver(self, tables: Silver) -> int:
         """Write a new version, check it, then mark it current. Raises on violations."""
@@ -196,9 +200,12 @@ def refresh_silver(warehouse: Warehouse, rebuild: bool = False) -> DataFrame:
     """Recompute the silver tables from all of bronze, merge, check and publish.
 
     Returns one row per table with the number of rows the refresh computed for it. Running
-    it twice on the same bronze leaves the same tables and counts.
+    it twice on the same bronze leaves the same tables and counts. A value that a table cannot
+    take fails the refresh, and so does a genre id that no genre has; nothing is published then.
     """
-    computed = build_silver(warehouse.movie_raw(), warehouse.genre_raw(), strict=False)
+    movie_raw = warehouse.movie_raw()
+    genre = silver_genre(warehouse.genre_raw())
+    computed = Silver(genre, silver_movie(movie_raw), silver_movie_genre(movie_raw), silver_daily_stat(movie_raw))
     current = None if rebuild else warehouse.silver()
     merged = merge_silver(current or warehouse.empty_silver(), computed)
     warehouse.publish_silver(merged)

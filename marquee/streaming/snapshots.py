@@ -48,12 +48,18 @@ class VersionedTable:
     def _folder(self, batch_id: int) -> str:
         return self.store._path(self.name, f"v={batch_id:09d}")
 
-    def current(self) -> DataFrame | None:
+    def current(self, before: int | None = None) -> DataFrame | None:
+        """The newest version, or the newest one older than batch ``before``.
+
+        A batch that runs again after a restart must start from what it started from at first,
+        and must not read the version that it writes.
+        """
         done = [
             int(c[2:])
             for c in self.store._children(self.store._path(self.name))
             if c.startswith("v=") and self.store.exists(self.store._path(self.name, c, _MARK))
         ]
+        done = [version for version in done if before is None or version < before]
         if not done:
             return None
         return self.store.spark.read.parquet(self._folder(max(done)))
@@ -102,8 +108,8 @@ class SnapshotStreams:
             return self.spark.createDataFrame([], ddl)
         return self.spark.read.parquet(self.stats_path)
 
-    def movie_table(self) -> DataFrame:
-        current = self.movies.current()
+    def movie_table(self, before: int | None = None) -> DataFrame:
+        current = self.movies.current(before)
         if current is not None:
             return current
         ddl = (
@@ -120,10 +126,10 @@ class SnapshotStreams:
 
     def merge_movies(self, batch: DataFrame, batch_id: int) -> None:
         latest = S.latest_payload_per_movie(batch)
-        incoming = S._movie_from_payload(latest, strict=False).join(
+        incoming = S._movie_from_payload(latest, strict=True).join(
             latest.select("movie_id", P.movie_genre_ids(F.col("raw_payload")).alias("genre_ids")), "movie_id"
         )
-        current = self.movie_table()
+        current = self.movie_table(batch_id)
         touched = incoming.select("movie_id")
         untouched = current.join(touched, "movie_id", "left_anti")
         both = current.join(touched, "movie_id", "left_semi").unionByName(incoming)
@@ -139,7 +145,7 @@ class SnapshotStreams:
             F.col("pulled_at").alias("src_pulled_at"),
             F.col("id").alias("src_id"),
         ).filter(F.col("genre_id").isNotNull())
-        current = self.genres.current()
+        current = self.genres.current(batch_id)
         merged = listed if current is None else current.unionByName(listed)
         self.genres.write(latest_per_key(merged, ["genre_id"], ["src_pulled_at", "src_id"]), batch_id)
 
@@ -149,7 +155,7 @@ class SnapshotStreams:
         firsts = S.with_snapshot_date(batch).groupBy(F.col("tmdb_id").alias("movie_id")).agg(
             F.min("snapshot_date").alias("first_seen")
         )
-        current = self.first_seen.current()
+        current = self.first_seen.current(batch_id)
         merged = firsts if current is None else current.unionByName(firsts)
         self.first_seen.write(merged.groupBy("movie_id").agg(F.min("first_seen").alias("first_seen")), batch_id)
 
@@ -176,7 +182,7 @@ class SnapshotStreams:
     # --- results --------------------------------------------------------------------
 
     def new_entrants(self) -> DataFrame:
-        return A.new_entrants(self.first_seen.current().withColumnRenamed("first_seen", "snapshot_date"))
+        return A.new_entrants(self.first_seen.current(batch_id).withColumnRenamed("first_seen", "snapshot_date"))
 
     def top_trending(self) -> DataFrame:
         top = self.spark.read.parquet(self.trending_path)
