@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.byte_bpe import decode_ids, encode_texts
+from marquee.llm.byte_bpe import encode_texts
 from marquee.llm.decontamination import find_benchmark_items
 from marquee.llm.near_duplicates import near_duplicate_groups, stored
 from marquee.llm.quality import fit_quality, quality_verdicts
@@ -69,8 +69,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
-    ranks = vocabulary_file("byte_bpe_multi_50k.tiktoken")
-    both = decode_ids(encode_texts(docs, ranks), ranks)
+    both = encode_texts(docs, vocabulary_file("byte_bpe_multi_50k.tiktoken"), decode=True)
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.col("decoded").cast("string").alias("text"))
 
 

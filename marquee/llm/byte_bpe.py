@@ -31,7 +31,7 @@ from marquee.llm.texts import (
 
 #: The recursive query makes as many passes as a stretch has merges; longer ones use a heap.
 LONGEST_IN_QUERY = 400
-STRETCHES_PER_QUERY = 50_000
+STRETCHES_PER_QUERY = 20_000
 
 #: A pair is its left id times 2^20 plus its right id; a merge is its rank times 2^20 plus its position.
 CONTRACT = """
@@ -77,7 +77,7 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int], pattern: str):
         self.ranks = ranks
         self.split = regex.compile(pattern).findall
-        self.stretches = Remembered(self._encode_stretches)
+        self.stretches = Remembered(self._encode_stretches, 600_000)
         self.by_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.pairs = {
             (ranks[token[:cut]], ranks[token[cut:]]): rank
@@ -85,7 +85,7 @@ class ByteBpe:
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         }
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "150MB"})
         pairs = np.array(list(self.pairs), np.int64).reshape(-1, 2)
         self._table("merges", pair=(pairs[:, 0] << 20) + pairs[:, 1], merged=np.array(list(self.pairs.values()), np.int32))
         self._table("vocabulary", id=np.array(list(ranks.values()), np.int32), hex=[token.hex() for token in ranks])
@@ -167,10 +167,17 @@ def _bpe(content: bytes, pattern: str) -> ByteBpe:
 
 
 def encode_texts(
-    docs: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    ranks: bytes,
+    pattern: str = SPLIT_PATTERN,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    decode: bool = False,
 ) -> DataFrame:
     """One row per row of ``docs``: doc_id and ids (array of int).
 
+    With ``decode``, the column ``decoded`` has the bytes that the ids decode to, from the same task.
+
     ``ranks`` is the content of a .tiktoken file. Null and empty texts give an empty array;
     repeated rows and null keys are kept; other columns are ignored.
     """
@@ -182,10 +189,13 @@ def encode_texts(
             encoded = bpe.encode([t.decode("utf-8", "replace") for t in batch.column("text").to_pylist()])
             offsets = np.cumsum([0, *(len(e) // 4 for e in encoded)]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
+            columns = {"doc_id": batch.column("doc_id"), "ids": ids}
+            if decode:
+                columns["decoded"] = pa.array(bpe.decode(ids.values.to_numpy(), np.diff(offsets)), pa.binary())
+            yield pa.RecordBatch.from_pydict(columns)
 
     rows = keyed_bytes(docs, id_column, text_column)
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>" + ", decoded binary" * decode)
 
 
 def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
@@ -208,7 +218,7 @@ def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
 
 def encoded_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
     """Encode and decode every text; per row the number of ids and digests of both results."""
-    both = decode_ids(encode_texts(docs, ranks), ranks)
+    both = encode_texts(docs, ranks, decode=True)
     return both.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

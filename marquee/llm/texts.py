@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 LONGEST_REMEMBERED = 64
 
 #: How byte-level vocabularies cut a text into the stretches that are merged separately.
