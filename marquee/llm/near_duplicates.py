@@ -201,11 +201,14 @@ def near_duplicate_groups(
     opened = _open_buckets(buckets, connected(links)).drop("first_group")
     sizes = opened.groupBy("key", "group").count()
     largest = sizes.groupBy("key").agg(F.max_by("group", F.struct("count", "group")).alias("main"))
-    signs = signed.where("node IS NOT NULL").select("node", *PLANES).dropDuplicates(["node"])
+    signs = signed.where("node IS NOT NULL").select("node", "n_shingles", *PLANES).dropDuplicates(["node"])
     inner = opened.join(largest, "key").join(signs, "node")
     left, right = inner.where("group <> main").alias("l"), inner.alias("r")
     errors = [F.col(f"l.{p}").bitwiseXOR(F.col(f"r.{p}")) for p in PLANES]
     near = F.bit_count(errors[0].bitwiseOR(errors[1]).bitwiseOR(errors[2]).bitwiseOR(errors[3])) <= MOST_ERRORS
+    # Sets can only share so much of their union if their sizes are as near.
+    sizes = F.col("l.n_shingles"), F.col("r.n_shingles")
+    near &= 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
     across = left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.group") != F.col("r.group")) & near)
     rest = across.select(F.greatest("l.node", "r.node").alias("a"), F.least("l.node", "r.node").alias("b")).distinct()
     groups = connected(links.unionAll(_confirmed(rest, sets, percent)))
