@@ -107,7 +107,7 @@ def fit_languages(training: DataFrame, clusters: int = 4, rows_per_language: int
     frequent = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
     sample = (
-        usable.select("lang", F.substring("text", 1, 20_000).alias("text"))
+        usable.select("lang", "text")
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= rows_per_language)
         .join(frequent.select("lang"), "lang", "left_semi")
