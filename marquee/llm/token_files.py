@@ -8,6 +8,7 @@ where each document starts within the part, then the part's length), and a Parqu
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -31,6 +32,9 @@ PARTS = "part int, name string, width int, first_id long, n_docs long, n_ids lon
 #: How the vocabulary's pre-tokenizer cuts lower-cased text; white space is dropped.
 STRETCH = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+#: The same for text that is all ASCII, where the standard library's faster expressions can say it.
+ASCII_STRETCH = r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\x20\x09-\x0Da-z0-9]+"
+
 
 class StretchEncoder:
     """Ids of texts under a lower-casing vocabulary; remembers the ids of stretches seen before."""
@@ -39,7 +43,7 @@ class StretchEncoder:
         self.tokenizer = Tokenizer.from_str(vocabulary.decode())
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.kind = np.dtype(f"<u{width}")
-        self.split = regex.compile(STRETCH).findall
+        self.split, self.split_ascii = regex.compile(STRETCH).findall, re.compile(ASCII_STRETCH).findall
         model = StretchModel(self.tokenizer)
         self.stretches = Remembered(lambda some: [np.array(model.ids(s), self.kind).tobytes() for s in some])
 
@@ -52,7 +56,7 @@ class StretchEncoder:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         plain = [self._plain(t) and not any(s in t for s in self.special) for t in texts]
-        cut = [self.split(t.lower()) if p else [] for t, p in zip(texts, plain, strict=True)]
+        cut = [(self.split_ascii if t.isascii() else self.split)(t.lower()) if p else [] for t, p in zip(texts, plain, strict=True)]
         self.stretches.cover(cut)
         return [
             b"".join(map(self.stretches.__getitem__, c))
