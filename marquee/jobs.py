@@ -102,6 +102,21 @@ def genre_trend(spark: SparkSession, folder: str) -> DataFrame:
     return A.genre_trend(s.facts, s.movie_genre, s.genre)
 
 
+def genre_trend_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    s = _silver(spark, folder)
+    return A.genre_trend_weekly(s.facts, s.movie_genre, s.genre)
+
+
+def genre_share_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    s = _silver(spark, folder)
+    return A.genre_share_by_date(s.facts, s.movie_genre, s.genre)
+
+
+def movie_rank_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    s = _silver(spark, folder)
+    return A.movie_rank_streaks(s.facts, s.movies)
+
+
 def vote_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return A.vote_correlation(_silver(spark, folder).facts)
 

@@ -24,6 +24,7 @@ from marquee.plans.gold import date_parts, movie_with_genres
 ROLLING_FRAME = 7
 MIN_OBSERVATIONS = 2
 DECADE = 10
+TOP_RANKS = 10
 GEM_TILE = 1
 GEM_RATING = 7.0
 
@@ -74,34 +75,77 @@ def rank_change(facts: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def genre_daily(facts: DataFrame, bridge: DataFrame, genre: DataFrame) -> DataFrame:
-    """Per genre name, date and movie: popularity sum and count over the joined rows.
+def named_genres(bridge: DataFrame, genre: DataFrame) -> DataFrame:
+    """One row per movie and genre name; _times counts the movie's genre ids with that name.
 
-    A movie joined to two genre ids of the same name contributes both rows to the mean
-    but is one movie.
+    Facts that meet these rows hold a movie once per name, so that counting rows counts movies,
+    and a movie with two ids of one name can still weigh twice in a mean.
     """
-    joined = facts.select("movie_id", "snapshot_date", "popularity").join(bridge, "movie_id")
-    named = joined.join(genre.select("genre_id", "genre_name"), "genre_id")
-    return named.groupBy("genre_name", "snapshot_date", "movie_id").agg(
-        F.sum(F.col("popularity").cast("decimal(38,6)")).alias("_total"),
-        F.count("popularity").alias("_count"),
-    )
+    named = bridge.join(genre.select("genre_id", "genre_name"), "genre_id")
+    return named.groupBy("movie_id", "genre_name").agg(F.count(F.lit(1)).cast("int").alias("_times"))
 
 
 def genre_trend(facts: DataFrame, bridge: DataFrame, genre: DataFrame) -> DataFrame:
     """Mean popularity and distinct movie count per genre name and day."""
-    per_movie = genre_daily(facts, bridge, genre)
-    grouped = per_movie.groupBy("genre_name", "snapshot_date").agg(
-        F.sum("_total").alias("_total"),
-        F.sum("_count").alias("_count"),
-        F.count(F.lit(1)).alias("movie_count"),
+    daily = facts.select(
+        "movie_id", "snapshot_date", F.col("popularity").alias("_total"), F.col("popularity").isNotNull().cast("int").alias("_count")
     )
-    return grouped.select(
-        "genre_name",
-        "snapshot_date",
-        rounded_mean(F.col("_total"), F.col("_count"), 2).alias("avg_popularity"),
-        F.col("movie_count").cast("bigint"),
+    return _genre_means(daily, bridge, genre, "snapshot_date")
+
+
+def genre_trend_weekly(facts: DataFrame, bridge: DataFrame, genre: DataFrame) -> DataFrame:
+    """Mean popularity and distinct movie count per genre name and week, named by its Monday."""
+    weekly = facts.groupBy("movie_id", F.date_trunc("week", "snapshot_date").cast("date").alias("week_start")).agg(
+        F.sum("popularity").alias("_total"), F.count("popularity").alias("_count")
+    )
+    return _genre_means(weekly, bridge, genre, "week_start")
+
+
+def _genre_means(per_movie: DataFrame, bridge: DataFrame, genre: DataFrame, period: str) -> DataFrame:
+    """Genre means from one row per movie and period with its popularity _total and _count."""
+    grouped = per_movie.join(named_genres(bridge, genre), "movie_id").groupBy("genre_name", period).agg(
+        F.sum((F.col("_total") * F.col("_times")).cast("decimal(38,6)")).alias("_total"),
+        F.sum(F.col("_count") * F.col("_times")).alias("_count"),
+        F.count(F.lit(1)).cast("bigint").alias("movie_count"),
+    )
+    mean = rounded_mean(F.col("_total"), F.col("_count"), 2)
+    return grouped.select("genre_name", period, mean.alias("avg_popularity"), "movie_count")
+
+
+def genre_share_by_date(facts: DataFrame, bridge: DataFrame, genre: DataFrame) -> DataFrame:
+    """Share of each day's listed movies that have a genre of that name.
+
+    Movies without genres count among the listed ones only; the shares of a day can exceed 1 in sum.
+    """
+    seen = facts.select("movie_id", "snapshot_date")
+    listed = seen.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("listed_movies"))
+    counted = seen.join(named_genres(bridge, genre), "movie_id").groupBy("snapshot_date", "genre_name").agg(
+        F.count(F.lit(1)).alias("movie_count")
+    )
+    share = F.col("movie_count") / F.col("listed_movies")
+    return counted.join(listed, "snapshot_date").select(
+        "snapshot_date", "genre_name", "movie_count", "listed_movies", share.alias("share")
+    )
+
+
+def movie_rank_streaks(facts: DataFrame, movies: DataFrame, best: int = TOP_RANKS) -> DataFrame:
+    """Each movie's longest run of consecutive observations among the day's ``best`` ranks.
+
+    Days on which a movie was not seen neither end nor lengthen a run; of equally long runs the
+    earliest counts.
+    """
+    ranked = daily_ranks(facts.select("movie_id", "snapshot_date", "popularity"))
+    in_top = F.col("daily_rank") <= best
+    misses = F.count_if(~in_top).over(_history())
+    runs = ranked.select("movie_id", "snapshot_date", in_top.alias("_in_top"), misses.alias("_misses")).filter("_in_top")
+    streaks = runs.groupBy("movie_id", "_misses").agg(
+        F.count(F.lit(1)).alias("longest_streak"),
+        F.min("snapshot_date").alias("streak_start"),
+        F.max("snapshot_date").alias("streak_end"),
     )
+    order = F.struct("longest_streak", -F.unix_date("streak_start"))
+    longest = streaks.groupBy("movie_id").agg(F.max_by(F.struct("longest_streak", "streak_start", "streak_end"), order).alias("s"))
+    return longest.join(_titles(movies), "movie_id").select("movie_id", "title", "s.*")
 
 
 def vote_correlation(facts: DataFrame) -> DataFrame:

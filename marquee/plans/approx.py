@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.numeric import rounded_mean
-from marquee.plans.analytics import genre_daily, latest_snapshot
+from marquee.plans.analytics import genre_trend, latest_snapshot
 from marquee.plans.silver import with_snapshot_date
 
 RELATIVE_ERROR = 0.01
@@ -30,24 +29,14 @@ def approx_distinct_movies_per_day(movie_raw: DataFrame) -> DataFrame:
 
 
 def approx_genre_movie_count(facts: DataFrame, bridge: DataFrame, genre: DataFrame) -> DataFrame:
-    """Genre trend with an exact mean and the number of distinct movies.
+    """Genre trend whose number of distinct movies may be an estimate.
 
-    The bridge is reduced to one row per movie and genre name first, with the number of genre ids
-    behind the name. Each movie then is one row of its date and name, so that counting rows is enough,
-    and no sketch has to be near the truth for groups of a few movies.
+    The trend holds one row per movie, date and name before it counts, so an exact count costs no more
+    than a sketch, which would be far off for groups of a few movies.
     """
-    named = bridge.join(genre.select("genre_id", "genre_name"), "genre_id").groupBy("movie_id", "genre_name").agg(F.count(F.lit(1)).alias("_times"))
-    joined = facts.select("movie_id", "snapshot_date", "popularity").join(named, "movie_id")
-    grouped = joined.groupBy("genre_name", "snapshot_date").agg(
-        F.sum((F.col("popularity") * F.col("_times")).cast("decimal(38,6)")).alias("_total"),
-        F.sum(F.when(F.col("popularity").isNotNull(), F.col("_times"))).alias("_count"),
-        F.count(F.lit(1)).cast("double").alias("movie_count_estimate"),
-    )
-    return grouped.select(
-        "genre_name",
-        "snapshot_date",
-        rounded_mean(F.col("_total"), F.coalesce("_count", F.lit(0)), 2).alias("avg_popularity"),
-        "movie_count_estimate",
+    trend = genre_trend(facts, bridge, genre)
+    return trend.select(
+        "genre_name", "snapshot_date", "avg_popularity", F.col("movie_count").cast("double").alias("movie_count_estimate")
     )
 
 
