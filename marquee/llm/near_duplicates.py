@@ -6,15 +6,17 @@ error at most. For each chunk the join enumerates every place of that error and
 finds all such pairs. Shingle sets of equal content are one node from the start, and no bucket is
 expanded into its pairs: nodes are linked to the first node of their buckets, then groups to groups by one node of
 each, and only pairs that are then still in different groups are joined, if their whole signatures are near.
+A pair that shares several buckets is joined in the first of them alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.shared_keys import RangeHashes, mixed
@@ -23,10 +25,10 @@ from marquee.session import fresh_folder
 
 CHUNKS, CHUNK_SYMBOLS = 9, 6
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
-#: Columns with one bit of every symbol each, and how many symbols may differ in these bits. At a
-#: similarity of 0.8, one pair in 100,000 differs in more.
-PLANES = ["bits_0", "bits_1", "bits_2", "bits_3"]
-MOST_ERRORS = 24
+#: Columns with one bit of every symbol each, and how many symbols may differ. At a
+#: similarity of 0.8, one pair in 300,000 differs in more.
+PLANES = [f"bits_{i}" for i in range(8)]
+MOST_ERRORS = 25
 _factors = np.random.default_rng(11).integers(1, 1 << 31, (2, SYMBOLS), np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -67,7 +69,7 @@ def _signatures(rows: DataFrame, words: int) -> DataFrame:
             hashes, counts = shingle_sets(batch.column("text").to_pylist(), words)
             some = np.flatnonzero(counts)
             starts = (np.cumsum(counts) - counts)[some]
-            node, symbols = np.zeros(len(counts), np.int64), np.zeros((len(counts), SYMBOLS), np.uint16)
+            node, symbols = np.zeros(len(counts), np.int64), np.zeros((len(counts), SYMBOLS), np.uint8)
             if len(some):
                 node[some] = mixed(np.add.reduceat(mixed(hashes + np.uint64(1)), starts) + counts[some].astype(np.uint64)).view(np.int64)
                 short = (hashes >> np.uint64(32)).astype(np.uint32)
@@ -75,14 +77,14 @@ def _signatures(rows: DataFrame, words: int) -> DataFrame:
                     value = short * factor + step
                     value ^= value >> np.uint32(15)
                     least = np.minimum.reduceat(value * factor, starts)
-                    symbols[some, k] = (least * np.uint32(0x9E3779B1)) >> np.uint32(16)
+                    symbols[some, k] = (least * np.uint32(0x9E3779B1)) >> np.uint32(24)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     pa.array(counts, pa.int64()),
                     pa.array(node, mask=counts == 0),
                     pa.array([s.tobytes() for s in symbols], pa.binary()),
-                    *(pa.array((symbols >> np.uint16(bit) & np.uint16(1)).astype(np.int64) @ places) for bit in range(len(PLANES))),
+                    *(pa.array((symbols >> np.uint8(bit) & np.uint8(1)).astype(np.int64) @ places) for bit in range(len(PLANES))),
                 ],
                 ["doc_id", "n_shingles", "node", "symbols", *PLANES],
             )
@@ -92,23 +94,36 @@ def _signatures(rows: DataFrame, words: int) -> DataFrame:
 
 
 def _bucket_keys(nodes: DataFrame) -> DataFrame:
-    """For each node and chunk, a key for every place in which the chunk may differ."""
+    """For each node and chunk, a key for every place in which the chunk may differ, and that place."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 2000):
                 batch = whole.slice(at, 2000)
                 node = batch.column("node").to_numpy()
-                symbols = np.frombuffer(b"".join(batch.column("symbols").to_pylist()), np.uint16).reshape(-1, SYMBOLS).astype(np.uint64)
+                symbols = np.frombuffer(b"".join(batch.column("symbols").to_pylist()), np.uint8).reshape(-1, SYMBOLS).astype(np.uint64)
                 for left_out in range(SYMBOLS):
                     first = left_out // CHUNK_SYMBOLS * CHUNK_SYMBOLS
                     key = np.full(len(node), left_out + 1, np.uint64)
                     for k in range(first, first + CHUNK_SYMBOLS):
                         if k != left_out:
                             key = mixed(key * np.uint64(65_599) + symbols[:, k])
-                    yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(node)], ["key", "node"])
+                    place = pa.array(np.full(len(node), left_out, np.int8))
+                    yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), place, pa.array(node)], ["key", "place", "node"])
 
-    return nodes.mapInArrow(run, "key long, node long")
+    return nodes.mapInArrow(run, "key long, place tinyint, node long")
+
+
+def _first_shared_place(errors: Column) -> Column:
+    """The place of the first key that two signatures share, from a bit for each symbol in which they differ.
+
+    A chunk without errors gives the same key for each of its places, of which the first counts; a chunk
+    with one error gives the same key only for the place of that error.
+    """
+    chunks = [F.shiftrightunsigned(errors, c * CHUNK_SYMBOLS).bitwiseAND(F.lit((1 << CHUNK_SYMBOLS) - 1)) for c in range(CHUNKS)]
+    return F.coalesce(
+        *(F.when(F.bit_count(e) <= 1, c * CHUNK_SYMBOLS + F.bit_count(F.greatest(e - 1, F.lit(0)))) for c, e in enumerate(chunks))
+    )
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -158,8 +173,8 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def _open_buckets(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Nodes, with their groups, of the buckets that hold several groups: key, node, group, first_group."""
-    labelled = buckets.select("key", "node").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    """Nodes, with their groups, of the buckets that hold several groups: key, place, node, group, first_group."""
+    labelled = buckets.select("key", "place", "node").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     several = labelled.groupBy("key").agg(F.min("group").alias("first_group"), F.max("group").alias("last_group"))
     return stored(labelled.join(several.where("first_group <> last_group").drop("last_group"), "key"), "open-buckets")
 
@@ -204,12 +219,15 @@ def near_duplicate_groups(
     signs = signed.where("node IS NOT NULL").select("node", "n_shingles", *PLANES).dropDuplicates(["node"])
     inner = opened.join(largest, "key").join(signs, "node")
     left, right = inner.where("group <> main").alias("l"), inner.alias("r")
-    errors = [F.col(f"l.{p}").bitwiseXOR(F.col(f"r.{p}")) for p in PLANES]
-    near = F.bit_count(errors[0].bitwiseOR(errors[1]).bitwiseOR(errors[2]).bitwiseOR(errors[3])) <= MOST_ERRORS
+    errors = reduce(Column.bitwiseOR, [F.col(f"l.{p}").bitwiseXOR(F.col(f"r.{p}")) for p in PLANES])
+    near = F.bit_count(errors) <= MOST_ERRORS
     # Sets can only share so much of their union if their sizes are as near.
     sizes = F.col("l.n_shingles"), F.col("r.n_shingles")
     near &= 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
-    across = left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.group") != F.col("r.group")) & near)
+    # Each pair once: in its first bucket, and in one direction unless only one side is outside the largest group.
+    once = (F.col("r.group") == F.col("r.main")) | (F.col("l.node") > F.col("r.node"))
+    once &= F.col("l.place") == _first_shared_place(errors)
+    across = left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.group") != F.col("r.group")) & near & once)
     rest = across.select(F.greatest("l.node", "r.node").alias("a"), F.least("l.node", "r.node").alias("b")).distinct()
     groups = connected(links.unionAll(_confirmed(rest, sets, percent)))
 
