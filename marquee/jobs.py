@@ -9,6 +9,8 @@ of ``spark.checkpoint.dir`` and return what they wrote, read back from storage.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans import analytics as A
@@ -24,6 +26,8 @@ from marquee.schemas import DAILY_STAT_COLUMNS
 from marquee.session import fresh_folder
 from marquee.sources import landed, raw
 
+logger = logging.getLogger(__name__)
+
 
 def _silver(spark: SparkSession, folder: str) -> S.Silver:
     return S.build_silver(raw.movie_raw(spark, folder), raw.genre_raw(spark, folder))
@@ -248,11 +252,11 @@ def silver_constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
 # --- ingest, refresh and incremental loads ----------------------------------------------
 
 
-def _warehouse(spark: SparkSession, folder: str) -> W.Warehouse:
-    """A fresh warehouse whose bronze starts from the raw tables in ``folder``."""
+def _warehouse(spark: SparkSession, folder: str, root: str | None = None) -> W.Warehouse:
+    """The warehouse at ``root``, or a fresh one, whose bronze starts from the raw tables in ``folder``."""
     return W.Warehouse(
         spark,
-        fresh_folder(spark, "warehouse"),
+        root or fresh_folder(spark, "warehouse"),
         external_movie_raw=[raw.table_path(folder, "movie_raw")],
         external_genre_raw=[raw.table_path(folder, "genre_raw")],
     )
@@ -276,9 +280,39 @@ def landed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read_table("quarantine")
 
 
-def refresh_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """Full refresh of the four silver tables into a fresh warehouse; source row counts."""
-    return W.refresh_silver(_warehouse(spark, folder))
+def refresh_silver(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Full refresh of the four silver tables, merged into the warehouse at ``root``; source row counts."""
+    return W.refresh_silver(_warehouse(spark, folder, root))
+
+
+def create_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Create what the warehouse at ``root`` lacks, load the raw logs, refresh, and list all tables and views.
+
+    If the raw logs hold values that the refresh refuses, they stay loaded and the other tables stay as they were.
+    """
+    warehouse = W.Warehouse(spark, root or fresh_folder(spark, "warehouse"))
+    warehouse.create()
+    warehouse.load(raw.movie_raw(spark, folder), raw.genre_raw(spark, folder))
+    try:
+        W.refresh_silver(warehouse)
+    except W.ConstraintViolation as refused:
+        logger.warning("%s", refused)
+    return warehouse.catalog()
+
+
+def rebuild_silver(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Replace the tables that daily merges left by ones built from the whole logs; the keys this removes.
+
+    Without rows if the refresh is refused, for then nothing is replaced.
+    """
+    genre, movie_genre = replayed_genre(spark, folder), replayed_movie_genre(spark, folder)
+    warehouse = _warehouse(spark, folder, root)
+    try:
+        W.refresh_silver(warehouse, rebuild=True)
+    except W.ConstraintViolation as refused:
+        logger.warning("%s", refused)
+        return W.stale_keys(genre, movie_genre, W.Silver(genre, None, movie_genre, None)).limit(0)
+    return W.stale_keys(genre, movie_genre, warehouse.silver())
 
 
 def _after_batch(spark: SparkSession, folder: str) -> tuple[W.Warehouse, S.Silver, DataFrame, DataFrame]:

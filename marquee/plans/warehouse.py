@@ -16,16 +16,23 @@ untouched, so readers never see a partial refresh.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import merge as M
-from marquee.plans import history
+from marquee.plans import gold, history
 from marquee.plans.silver import Silver, silver_daily_stat, silver_genre, silver_movie, silver_movie_genre
 from marquee.schemas import (
+    GENRE_RAW_COLUMNS,
     GENRE_RAW_DDL,
+    MOVIE_RAW_COLUMNS,
     MOVIE_RAW_DDL,
     SILVER_DAILY_STAT,
     SILVER_GENRE,
@@ -36,10 +43,22 @@ from marquee.schemas import (
 
 SILVER_TABLES = ("genre", "movie", "movie_genre", "movie_daily_stat")
 _MARKER = "_published"
+_BRONZE = {"movie_raw": MOVIE_RAW_DDL, "genre_raw": GENRE_RAW_DDL}
 
 
 class ConstraintViolation(RuntimeError):
-    """A refresh found key, not-null or foreign-key violations and published nothing."""
+    """A refresh found a bad value or a key, not-null or foreign-key violation and published nothing."""
+
+
+@contextmanager
+def _refused_values() -> Iterator[None]:
+    """Turn the errors that parsing raises on purpose into violations; other failures pass as they are."""
+    try:
+        yield
+    except PySparkException as error:
+        if "USER_RAISED_EXCEPTION" not in str(error):
+            raise
+        raise ConstraintViolation(f"refresh not published: {error}") from error
 
 
 @dataclass
@@ -90,7 +109,8 @@ class Warehouse:
 
     def _own_bronze(self, name: str) -> DataFrame | None:
         path = self._path("bronze", name)
-        return self.spark.read.parquet(path) if self.exists(path) else None
+        ddl = _BRONZE[name] + ", response_id bigint, batch int"
+        return self.spark.read.schema(ddl).parquet(path) if self.exists(path) else None
 
     def loaded_responses(self) -> DataFrame:
         """Ids of landed responses already appended (appended rows carry their response id)."""
@@ -106,8 +126,7 @@ class Warehouse:
     def bronze_batch(self, name: str, batch: int) -> DataFrame:
         table = self._own_bronze(name)
         if table is None:
-            ddl = MOVIE_RAW_DDL if name == "movie_raw" else GENRE_RAW_DDL
-            return self.spark.createDataFrame([], ddl + ", response_id bigint, batch int")
+            return self.spark.createDataFrame([], _BRONZE[name] + ", response_id bigint, batch int")
         return table.filter(F.col("batch") == batch)
 
     def append_bronze(self, name: str, rows: DataFrame) -> None:
@@ -118,7 +137,7 @@ class Warehouse:
     ) -> str:
         path = self._path(name)
         if partition_by:
-            writer = rows.repartition(partition_by).write.mode(mode).partitionBy(partition_by)
+            writer = rows.hint("rebalance", partition_by).write.mode(mode).partitionBy(partition_by)
         else:
             writer = rows.write.mode(mode)
         writer.parquet(path)
@@ -163,10 +182,13 @@ class Warehouse:
     def publish_silver(self, tables: Silver) -> int:
         """Write a new version, check it, then mark it current. Raises on violations."""
         version = (max(self._all_version_numbers(), default=0)) + 1
-        tables.genre.write.parquet(self._table_path(version, "genre"))
-        tables.movie.write.parquet(self._table_path(version, "movie"))
-        tables.movie_genre.write.parquet(self._table_path(version, "movie_genre"))
-        tables.daily_stat.write.partitionBy("snapshot_date").parquet(self._table_path(version, "movie_daily_stat"))
+        with _refused_values():
+            tables.genre.write.parquet(self._table_path(version, "genre"))
+            tables.movie.write.parquet(self._table_path(version, "movie"))
+            tables.movie_genre.write.parquet(self._table_path(version, "movie_genre"))
+            # Rebalancing gives a small date one file and splits a large one over several tasks.
+            by_date = tables.daily_stat.hint("rebalance", "snapshot_date")
+            by_date.write.partitionBy("snapshot_date").parquet(self._table_path(version, "movie_daily_stat"))
         staged = self.silver(version)
         violations = history.silver_constraint_violations(staged).filter(F.col("violations") > 0).collect()
         if violations:
@@ -178,6 +200,54 @@ class Warehouse:
         )
         return version
 
+    def staged(self, tables: Silver) -> Silver:
+        """The same tables, computed once and read back, for a merge that uses them several times."""
+        folder, frames = f"staging-{uuid.uuid4().hex[:12]}", vars(tables).values()
+        read = []
+        for name, ddl, frame in zip(SILVER_TABLES, self._silver_ddls(), frames, strict=True):
+            with _refused_values():
+                frame.write.parquet(self._path(folder, name))
+            read.append(self.spark.read.schema(ddl).parquet(self._path(folder, name)))
+        return Silver(*read)
+
+    # --- the warehouse as a whole -----------------------------------------------------
+
+    def create(self) -> None:
+        """Create the bronze and silver tables that are absent, without rows."""
+        for name, ddl in _BRONZE.items():
+            if not self.exists(self._path("bronze", name)):
+                self.append_bronze(name, self.spark.createDataFrame([], ddl))
+        if self.current_version() is None:
+            self.publish_silver(self.empty_silver())
+
+    def load(self, movie_raw: DataFrame, genre_raw: DataFrame) -> None:
+        """Append the raw rows whose ids the bronze tables lack."""
+        self.append_bronze("movie_raw", movie_raw.join(self.movie_raw().select("id"), "id", "left_anti"))
+        self.append_bronze("genre_raw", genre_raw.join(self.genre_raw().select("id"), "id", "left_anti"))
+
+    def catalog(self) -> DataFrame:
+        """One row per table and view: layer, relation, kind, columns, row_count."""
+        silver = self.silver()
+        frames = [("bronze", "movie_raw", "table", self.movie_raw().select(*MOVIE_RAW_COLUMNS))]
+        frames += [("bronze", "genre_raw", "table", self.genre_raw().select(*GENRE_RAW_COLUMNS))]
+        tables = (silver.genre, silver.movies, silver.movie_genre, silver.facts)
+        frames += [("silver", name, "table", table) for name, table in zip(SILVER_TABLES, tables, strict=True)]
+        views = gold.register_star_schema(self.spark, silver)
+        frames += [("gold", name, "view", self.spark.table(view)) for name, view in views.items()]
+        return reduce(
+            DataFrame.unionAll,
+            [
+                frame.agg(F.count(F.lit(1)).alias("row_count")).select(
+                    F.lit(layer).alias("layer"),
+                    F.lit(name).alias("relation"),
+                    F.lit(kind).alias("kind"),
+                    F.array(*map(F.lit, frame.columns)).alias("columns"),
+                    "row_count",
+                )
+                for layer, name, kind, frame in frames
+            ],
+        )
+
     def _all_version_numbers(self) -> list[int]:
         return [int(c[2:]) for c in self._children(self._path("silver")) if c.startswith("v=")]
 
@@ -207,11 +277,24 @@ def refresh_silver(warehouse: Warehouse, rebuild: bool = False) -> DataFrame:
     genre = silver_genre(warehouse.genre_raw())
     computed = Silver(genre, silver_movie(movie_raw), silver_movie_genre(movie_raw), silver_daily_stat(movie_raw))
     current = None if rebuild else warehouse.silver()
-    merged = merge_silver(current or warehouse.empty_silver(), computed)
-    warehouse.publish_silver(merged)
+    if current is None:
+        computed = warehouse.silver(warehouse.publish_silver(computed))
+    else:
+        computed = warehouse.staged(computed)
+        warehouse.publish_silver(merge_silver(current, computed))
     frames = [computed.genre, computed.movie, computed.movie_genre, computed.daily_stat]
     counts = [(name, frame.count()) for name, frame in zip(SILVER_TABLES, frames)]
     return warehouse.spark.createDataFrame(counts, "table_name string, source_rows bigint")
 
 
-__all__ = ["Warehouse", "ConstraintViolation", "merge_silver", "refresh_silver", "SOURCE_ORDER"]
+def stale_keys(genre: DataFrame, movie_genre: DataFrame, rebuilt: Silver) -> DataFrame:
+    """Keys of the given genre and bridge tables that the rebuilt ones lack, with the old genre names."""
+    names = genre.select("genre_id", "genre_name")
+    genres = names.join(rebuilt.genre, "genre_id", "left_anti")
+    pairs = movie_genre.join(rebuilt.movie_genre, ["movie_id", "genre_id"], "left_anti").join(names, "genre_id", "left")
+    columns = ["table_name", "movie_id", "genre_id", "genre_name"]
+    genres = genres.select(F.lit("genre").alias("table_name"), F.lit(None).cast("bigint").alias("movie_id"), "genre_id", "genre_name")
+    return genres.select(columns).unionByName(pairs.withColumn("table_name", F.lit("movie_genre")).select(columns)).distinct()
+
+
+__all__ = ["Warehouse", "ConstraintViolation", "merge_silver", "refresh_silver", "stale_keys", "SOURCE_ORDER"]

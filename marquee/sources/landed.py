@@ -6,9 +6,9 @@ when its status is 200 and its body is a JSON object; other responses are listed
 quarantine with the reason.
 
 Each listed movie becomes one raw row whose payload is the element's JSON text (unknown
-fields kept). New load ids continue after the greatest id already in the log and increase
-with the element's position within its response; responses are numbered in fetch order
-through a running sum over one row per response.
+fields kept). New load ids continue after the greatest id already in the log. They leave each
+response room for as many elements as the longest one has, so an id follows from the response's
+own id and the element's position alone, and no task has to number all responses.
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ def landed_quarantine(page_response: DataFrame) -> DataFrame:
     )
 
 
-def _next_id(log: DataFrame) -> Column:
+def _last_id(log: DataFrame) -> Column:
     return F.coalesce(log.agg(F.max("id")).scalar(), F.lit(0)).cast("bigint")
 
 
@@ -70,29 +70,17 @@ def landed_movie_rows(page_response: DataFrame, movie_raw: DataFrame) -> DataFra
     good = classified(page_response).filter(
         F.col("problem").isNull() & (F.col("endpoint") == POPULAR_ENDPOINT)
     )
-    elements = good.select(
-        "response_id",
-        "endpoint",
-        "page",
-        "fetched_at",
-        F.posexplode(F.from_json("body", "results array<string>")["results"]).alias("pos", "raw_payload"),
-    )
-    sizes = good.select(
-        "response_id",
-        "fetched_at",
-        F.coalesce(F.size(F.from_json("body", "results array<string>")["results"]), F.lit(0)).alias("_n"),
-    ).withColumn("_n", F.greatest(F.col("_n"), F.lit(0)))
-    # One row per response, so the running sum over fetch order stays small.
-    order = Window.orderBy("fetched_at", "response_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("response_id", F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_offset"))
-    base = _next_id(movie_raw)
+    results = F.from_json("body", "results array<string>")["results"]
+    elements = good.select("response_id", "endpoint", "page", "fetched_at", F.posexplode(results).alias("pos", "raw_payload"))
+    room = good.agg(F.struct(F.min("response_id").alias("first"), F.max(F.size(results)).alias("longest"))).scalar()
+    base = _last_id(movie_raw) + (F.col("response_id") - room["first"]) * room["longest"]
     element_id = F.variant_get(F.try_parse_json("raw_payload"), "$.id", "variant")
     integral = F.coalesce(F.schema_of_variant(element_id).rlike(_INTEGER_KINDS), F.lit(False))
     tmdb_id = F.when(integral, F.variant_get(element_id, "$", "bigint")).otherwise(
         F.raise_error(F.lit("a listed movie has no integer id; the batch is not loaded")).cast("bigint")
     )
-    return elements.join(offsets, "response_id").select(
-        (base + F.col("_offset") + F.col("pos") + 1).alias("id"),
+    return elements.select(
+        (base + F.col("pos") + 1).alias("id"),
         tmdb_id.alias("tmdb_id"),
         F.col("endpoint").alias("source_endpoint"),
         F.col("page").alias("page_number"),
@@ -107,9 +95,14 @@ def landed_genre_rows(page_response: DataFrame, genre_raw: DataFrame) -> DataFra
     good = classified(page_response).filter(
         F.col("problem").isNull() & (F.col("endpoint") == GENRE_ENDPOINT)
     )
-    order = Window.orderBy("fetched_at", "response_id")
-    return good.select(
-        (_next_id(genre_raw) + F.row_number().over(order)).alias("id"),
+    # Numbered within each day of fetching; the running sum over days has one row per day.
+    dated = good.withColumn("_day", F.to_date("fetched_at"))
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = dated.groupBy("_day").agg(F.count(F.lit(1)).alias("_size"))
+    days = days.select("_day", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    number = F.row_number().over(Window.partitionBy("_day").orderBy("fetched_at", "response_id"))
+    return dated.withColumn("_number", number).join(days, "_day").select(
+        (_last_id(genre_raw) + F.col("_before") + F.col("_number")).alias("id"),
         F.col("body").alias("raw_payload"),
         F.col("fetched_at").alias("pulled_at"),
         "response_id",

@@ -5,8 +5,9 @@ import json
 
 import pytest
 
+from marquee import jobs
 from marquee.plans.approx import approx_genre_movie_count, approx_vote_count_tiles
-from marquee.plans.warehouse import Warehouse, refresh_silver
+from marquee.plans.warehouse import ConstraintViolation, Warehouse, refresh_silver
 from marquee.schemas import GENRE_RAW_DDL, MOVIE_RAW_DDL
 from marquee.session import fresh_folder
 from marquee.streaming.snapshots import SnapshotStreams
@@ -37,7 +38,7 @@ def test_refresh_with_a_bad_value_publishes_nothing(spark, bad):
     refresh_silver(warehouse)
     version, before = warehouse.current_version(), sorted(warehouse.silver().movie.collect(), key=repr)
     warehouse.append_bronze("movie_raw", spark.createDataFrame([movie_row(50, **bad)], MOVIE_RAW_DDL))
-    with pytest.raises(Exception):
+    with pytest.raises(ConstraintViolation):
         refresh_silver(warehouse)
     assert warehouse.current_version() == version
     assert sorted(warehouse.silver().movie.collect(), key=repr) == before
@@ -49,6 +50,22 @@ def test_refresh_of_empty_logs_gives_empty_tables(spark):
     assert [table.count() for table in vars(warehouse.silver()).values()] == [0, 0, 0, 0]
 
 
+def test_creating_a_warehouse_again_changes_nothing(spark, small_folder):
+    root = fresh_folder(spark, "warehouse")
+    first, second = (sorted(map(repr, jobs.create_warehouse(spark, small_folder, root).collect())) for _ in range(2))
+    assert first == second and len(first) == 11
+    assert jobs.silver_movie(spark, small_folder).count() == Warehouse(spark, root).silver().movie.count()
+
+
+def test_rebuild_lists_what_daily_merges_kept(spark, small_folder):
+    found = {(r.table_name, r.movie_id, r.genre_id) for r in jobs.rebuild_silver(spark, small_folder).collect()}
+    new_genres = {r.genre_id for r in jobs.silver_genre(spark, small_folder).collect()}
+    new_pairs = {tuple(r) for r in jobs.silver_movie_genre(spark, small_folder).collect()}
+    old_genres = {("genre", None, r.genre_id) for r in jobs.replayed_genre(spark, small_folder).collect()}
+    old_pairs = {("movie_genre", *r) for r in jobs.replayed_movie_genre(spark, small_folder).select("movie_id", "genre_id").collect()}
+    assert found == {k for k in old_genres if k[2] not in new_genres} | {k for k in old_pairs if k[1:] not in new_pairs}
+
+
 def test_stream_batch_that_runs_again_gives_the_same_tables(spark):
     streams = SnapshotStreams(spark, fresh_folder(spark, "stream"))
     movies = spark.createDataFrame(movie_raw_rows(), MOVIE_RAW_DDL)
