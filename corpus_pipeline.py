@@ -21,6 +21,8 @@ from marquee.llm.texts import documents, vocabulary_file
 ROW = "__row"
 #: Keys up to this number are sent to all tasks, at 8 bytes each; more are joined by a shuffle.
 MOST_BROADCAST = 2_000_000
+#: Repeated text of this many words goes, as does any of the operator's length in bytes.
+REPEATED_WORDS = 51
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -45,12 +47,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 
 def remove_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents without the strings that occur again elsewhere; those with nothing left go.
+    """All documents without the passages of over 50 words that occur again elsewhere; those with nothing left go.
 
     A character that loses a part of its bytes at a cut is removed with it.
     """
     others = [name for name in docs.columns if name != "text"]
-    left = remove_repeated_substrings(docs.withColumn(ROW, F.struct(*others)), id_column=ROW)
+    left = remove_repeated_substrings(docs.withColumn(ROW, F.struct(*others)), id_column=ROW, words=REPEATED_WORDS)
     whole = F.col("kept").cast("string")
     cut = F.replace(F.make_valid_utf8(whole), F.lit("�"), F.lit(""))
     left = left.where("n_removed = 0 OR n_removed < n_bytes").withColumn("text", F.when(F.col("n_removed") > 0, cut).otherwise(whole))

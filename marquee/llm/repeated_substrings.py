@@ -141,6 +141,22 @@ class Windows:
         return order, order[new], np.cumsum(new) - 1
 
 
+def in_long_runs(texts: list[bytes], starts: np.ndarray, size: int, length: int, words: int) -> np.ndarray:
+    """Of the ascending ``starts`` of ``size`` repeated bytes, those in a run of ``length`` bytes or ``words`` whole words.
+
+    A run is what neighbouring starts cover; two repeated strings side by side are two runs.
+    """
+    edges = np.zeros(sum(map(len, texts)) + 1, bool)
+    edges[np.cumsum([0, *map(len, texts)])] = True
+    blank = np.isin(np.frombuffer(b"".join(texts), np.uint8), np.frombuffer(b" \t\n\r\v\f", np.uint8))
+    word_starts = np.flatnonzero(~blank & (edges[:-1] | np.append(True, blank[:-1])[: len(blank)]))
+    word_ends = np.flatnonzero(~blank & (edges[1:] | np.append(blank[1:], True)[: len(blank)])) + 1
+    new = np.append(True, np.diff(starts) > 1)[: len(starts)]
+    first, end = starts[new], starts[np.append(new[1:], True)[: len(starts)]] + size
+    held = np.searchsorted(word_ends, end, side="right") - np.searchsorted(word_starts, first)
+    return starts[((end - first >= length) | (held >= words))[np.cumsum(new) - 1]]
+
+
 def _settle(length: int):
     """Find the repeated windows among all stretches of a bucket of groups."""
 
@@ -196,18 +212,22 @@ def _settle(length: int):
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text", chunk_bytes: int = 4 << 20
+    docs: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text", chunk_bytes: int = 4 << 20, words: int | None = None
 ) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_bytes, n_removed, n_spans and kept (the remaining bytes).
 
     Every byte is removed that lies in a string of ``length`` bytes that also starts elsewhere, in
     the same text or in another; overlapping places count, and matches never cross texts. ``n_spans``
     counts the gaps. Null and empty texts have no bytes; rows that repeat lose all they share.
+
+    With ``words``, repeated runs of that many whole words go too, however short the words are. The search is
+    then for the shortest string that can hold them, and a run is text in which every such string occurs again.
     """
+    size = min(length, 2 * words - 1) if words else length
     rows, bits = in_chunks(docs, id_column, text_column, chunk_bytes), bucket_bits(docs)
 
     def ask_groups(table: pa.Table) -> pa.Table:
-        windows = Windows(in_order(table).column("text").to_pylist(), length)
+        windows = Windows(in_order(table).column("text").to_pylist(), size)
         groups = np.concatenate([windows.group, windows.repeating()])
         asked = requests(table.column("chunk")[0].as_py(), groups, np.ones(len(groups), bool), bits)
         return pa.Table.from_pylist(asked, shared_keys.SCHEMA)
@@ -215,7 +235,7 @@ def remove_repeated_substrings(
     def send_stretches(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not answers.num_rows:
             return STRETCH_SCHEMA.empty_table()
-        chunk, windows = table.column("chunk")[0].as_py(), Windows(in_order(table).column("text").to_pylist(), length)
+        chunk, windows = table.column("chunk")[0].as_py(), Windows(in_order(table).column("text").to_pylist(), size)
         shared = places_hit(windows.group, read_answers(answers)[0], bits)
         order, kinds, kind = windows.distinct(np.flatnonzero(shared))
         copies = np.minimum(np.bincount(kind, minlength=len(kinds)), 2).astype(np.uint8)
@@ -224,7 +244,7 @@ def remove_repeated_substrings(
         for bucket, (a, z) in enumerate(zip(cuts, cuts[1:], strict=False)):
             if z > a:
                 some = kinds[a:z]
-                stretches = [windows.joined[i:j] for i, j in zip(windows.first[some], windows.last[some] + length - 1, strict=True)]
+                stretches = [windows.joined[i:j] for i, j in zip(windows.first[some], windows.last[some] + size - 1, strict=True)]
                 sent.append({"bucket": bucket, "chunk": chunk, "n": int(z - a), "groups": windows.group[some].tobytes(), "sizes": np.array([len(s) for s in stretches], np.int32).tobytes(), "copies": copies[a:z].tobytes(), "marks": b"".join(stretches)})
         return pa.Table.from_pylist(sent, STRETCH_SCHEMA)
 
@@ -233,7 +253,7 @@ def remove_repeated_substrings(
         texts = table.column("text").to_pylist()
         steps = np.zeros(sum(map(len, texts)) + 1, np.int32)
         if answers.num_rows:
-            windows = Windows(texts, length)
+            windows = Windows(texts, size)
             repeated, shared = read_answers(answers)
             order, kinds, kind = windows.distinct(np.flatnonzero(shared))
             sizes = (windows.last - windows.first)[kinds]
@@ -241,8 +261,10 @@ def remove_repeated_substrings(
             each = sizes[kind]
             inner = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
             starts = (np.repeat(windows.first[order], each) + inner)[repeated[np.repeat(begins, each) + inner]]
+            if size < length:
+                starts = in_long_runs(texts, np.sort(starts), size, length, words)
             np.add.at(steps, starts, 1)
-            np.add.at(steps, starts + length, -1)
+            np.add.at(steps, starts + size, -1)
         gone = np.cumsum(steps[:-1]) > 0
         removed, spans, kept, at = [], [], [], 0
         for text in texts:
@@ -257,7 +279,7 @@ def remove_repeated_substrings(
     chunks = rows.groupBy("chunk")
     groups = answered(chunks.applyInArrow(ask_groups, shared_keys.COLUMNS))
     stretches = chunks.cogroup(groups.groupBy("chunk")).applyInArrow(send_stretches, STRETCHES)
-    repeated = stretches.groupBy("bucket").applyInArrow(_settle(length), shared_keys.COLUMNS)
+    repeated = stretches.groupBy("bucket").applyInArrow(_settle(size), shared_keys.COLUMNS)
     key = rows.schema["doc_id"].dataType.simpleString()
     return chunks.cogroup(repeated.groupBy("chunk")).applyInArrow(
         remove, f"doc_id {key}, n_bytes long, n_removed long, n_spans long, kept binary"

@@ -4,11 +4,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from corpus_pipeline import remove_repeated_text
 from marquee.llm.near_duplicates import connected, near_duplicate_groups
 from marquee.llm.repeated_passages import remove_repeated_passages
 from marquee.llm.repeated_substrings import remove_repeated_substrings, repeated_starts, suffix_array
 
-from .rows import SCHEMA, documents, texts
+from .rows import SCHEMA, documents, texts, words
 
 
 def without_repeats(sequences, length):
@@ -46,6 +47,20 @@ def test_repeated_substrings_go(spark, length, chunk_bytes):
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == Counter(want)
 
 
+def test_repeated_text_of_over_50_words_goes_however_short(spark):
+    draw = random.Random(6)
+    own = [" ".join(words(60, draw)) for _ in range(8)]
+    # Passages made up for the test: over 50 words in 306 and in 101 bytes, 50 words, and 450 bytes without a blank.
+    long, short = " ".join(draw.choices(["maple", "cedar", "birch"], k=51)), " ".join(draw.choices("abcdefgh", k=51))
+    fifty, unbroken = " ".join(draw.choices(["river", "ocean"], k=50)), "".join(draw.choices("uvwxyz", k=450))
+    parts = [long, short, fifty, unbroken] * 2
+    docs = spark.createDataFrame([(i, f"{own[i]} {i}{i} {part} {i}{i}") for i, part in enumerate(parts)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in remove_repeated_text(spark, docs, "").collect()}
+    for i, part in enumerate(parts):
+        assert (part in got[i]) == (part == fifty) and own[i] in got[i]
+        assert part == fifty or len(got[i]) <= len(own[i]) + 10
+
+
 @pytest.mark.parametrize("length", [35, 6])
 def test_repeated_passages_go(spark, length):
     got = remove_repeated_passages(spark.createDataFrame(documents(), SCHEMA), length).collect()
