@@ -105,38 +105,50 @@ class GatedNetwork:
         wrong[np.arange(len(wrong)), following] -= 1
         wrong /= len(wrong)
         into = (wrong @ self.weights["write"].T).reshape(states.shape)
-        given, carry, back = np.zeros_like(self.weights["read"]), np.zeros_like(self.weights["carry"]), np.zeros_like(state)
-        for step in range(len(kept) - 1, -1, -1):
+        back, size = np.zeros_like(state), len(kept)
+        gates, through = (np.empty((size, len(state), 3 * HIDDEN), state.dtype) for _ in range(2))
+        across = self.weights["carry"].T.copy()
+        for step in range(size - 1, -1, -1):
             before, held, reset, update, new = kept[step]
             back = back + into[step]
             d_new = back * (1 - update) * (1 - new**2)
-            d_update = back * (before - new) * update * (1 - update)
-            d_reset = d_new * held * reset * (1 - reset)
-            gates = np.concatenate([d_reset, d_update, d_new], 1)
-            np.add.at(given, window[step], gates)
-            through = np.concatenate([d_reset, d_update, d_new * reset], 1)
-            carry += before.T @ through
-            back = (back * update + through @ self.weights["carry"].T) * (window[step] != 0)[:, None]
+            gates[step, :, :HIDDEN] = d_new * held * reset * (1 - reset)
+            gates[step, :, HIDDEN : 2 * HIDDEN] = back * (before - new) * update * (1 - update)
+            gates[step, :, 2 * HIDDEN :] = d_new
+            through[step] = gates[step]
+            through[step, :, 2 * HIDDEN :] *= reset
+            back = (back * update + through[step] @ across) * (window[step] != 0)[:, None]
+        # Steps of the same class are summed side by side, which is faster than adding each to its row.
+        read, order = window[:-1].ravel(), np.argsort(window[:-1], axis=None, kind="stable")
+        classes, starts = np.unique(read[order], return_index=True)
+        given = np.zeros_like(self.weights["read"])
+        given[classes] = np.add.reduceat(gates.reshape(-1, 3 * HIDDEN)[order], starts)
+        carry = np.concatenate([k[0] for k in kept]).T @ through.reshape(-1, 3 * HIDDEN)
         return {"read": given, "carry": carry, "write": flat.T @ wrong, "usual": wrong.sum(0)}, states[-1]
 
     def trained(self, sequences: list[np.ndarray], rate: float, lanes: int = 64) -> GatedNetwork:
-        """One pass over the sequences with truncated backpropagation and Adam steps; the rate falls to a tenth."""
+        """One pass over the sequences with truncated backpropagation and Adam steps; the rate falls to a tenth.
+
+        The sequences are joined in random order and cut into equal lanes, wherever that falls. Lanes may
+        share a token with the next one, so that none is left over.
+        """
         weights = {name: w.copy() for name, w in self.weights.items()}
-        model, lengths = GatedNetwork(weights), np.array([len(s) for s in sequences], np.int64)
-        dealt = in_lanes(lengths, lanes)
-        shortest = min((int(lengths[lane].sum()) for lane in dealt), default=0)
-        if not shortest:
+        model = GatedNetwork(weights)
+        if not sequences:
             return model
-        random = np.random.default_rng(5)
-        rows = [np.concatenate([sequences[s] for s in random.permutation(lane)])[:shortest] for lane in dealt]
-        tokens = np.concatenate([np.zeros((1, len(rows)), np.uint8), np.array(rows).T])
+        order = np.random.default_rng(5).permutation(len(sequences))
+        joined = np.concatenate([np.zeros(1, np.uint8), *(sequences[s] for s in order)])
+        count = len(joined) - 1
+        lanes = max(1, min(lanes, count // WINDOW))
+        longest = -(-count // lanes)
+        tokens = joined[np.arange(longest + 1)[:, None] + np.arange(lanes) * count // lanes]
         mean, square = ({name: np.zeros_like(w) for name, w in weights.items()} for _ in range(2))
-        state, steps = np.zeros((len(rows), HIDDEN), np.float32), range(0, shortest, WINDOW)
+        state, steps = np.zeros((lanes, HIDDEN), np.float32), range(0, longest, WINDOW)
         for n, start in enumerate(steps, 1):
             found, state = model.gradients(state, tokens[start : start + WINDOW + 1])
-            now = rate * (1 - 0.9 * n / len(steps)) * np.sqrt(1 - 0.99**n) / (1 - 0.9**n)
+            now = float(rate * (1 - 0.9 * n / len(steps)) * np.sqrt(1 - 0.99**n) / (1 - 0.9**n))
             for name, gradient in found.items():
                 mean[name] += 0.1 * (gradient - mean[name])
                 square[name] += 0.01 * (gradient**2 - square[name])
-                weights[name] -= (now * mean[name] / (np.sqrt(square[name]) + 1e-8)).astype(np.float32)
+                weights[name] -= now * mean[name] / (np.sqrt(square[name]) + 1e-8)
         return model

@@ -87,6 +87,14 @@ def test_sequences_score_alike_alone_and_side_by_side():
     assert np.allclose(network.log_likelihoods(sequences, lanes=2), alone, atol=1e-3)
 
 
+def test_long_sequences_are_learned_to_their_end():
+    network = GatedNetwork.new(np.ones(9) / 9)
+    ending = np.full(6000, 7, np.uint8)
+    sequences = [np.concatenate([np.full(3000, 4, np.uint8), ending, [0]]).astype(np.uint8), *[np.array([3, 3, 0], np.uint8)] * 200]
+    assert network.trained(sequences, 0.01, lanes=4).log_likelihoods([ending])[0] > 0.5 * network.log_likelihoods([ending])[0]
+    assert np.array_equal(network.trained([], 0.01).flat(), network.flat())
+
+
 def test_base_scores_follow_from_counts(spark):
     rows = documents()
     docs = spark.createDataFrame(rows, SCHEMA).withColumn("held_out", F.coalesce(F.col("doc_id") % 5 == 1, F.lit(False)))
