@@ -152,15 +152,20 @@ def _encode(chunks, counted: DataFrame, vocabulary: Vocabulary, key: str) -> Dat
     return chunks.cogroup(counted.where("chunk IS NOT NULL").groupBy("chunk")).applyInArrow(encode, schema)
 
 
-def _train(encoded: DataFrame, vocabulary: Vocabulary, one_in: int) -> GatedNetwork:
-    """Learn from one in ``one_in`` training documents.
+def _in_shards(encoded: DataFrame) -> tuple[DataFrame, int]:
+    """All training documents (shard, classes) and the number of shards; the key spreads copies of a text over them."""
+    training = encoded.where(~F.col("held_out"))
+    shards = 1 + (training.agg(F.sum("n_tokens")).first()[0] or 0) // SHARD_TOKENS
+    return training.select(F.pmod(F.xxhash64("doc_id", "classes"), F.lit(shards)).alias("shard"), "classes"), shards
+
+
+def _train(encoded: DataFrame, vocabulary: Vocabulary) -> GatedNetwork:
+    """Learn from all training documents.
 
     One shard of them gives a first network. All shards go on from there side by side, and the mean
     of their weights is the result.
     """
-    sample = encoded.where(~F.col("held_out") & (F.pmod(F.xxhash64("classes"), F.lit(one_in)) == 0))
-    shards = 1 + (sample.agg(F.sum("n_tokens")).first()[0] or 0) // SHARD_TOKENS
-    dealt = sample.select(F.pmod(F.xxhash64("classes", F.lit(1)), F.lit(shards)).alias("shard"), "classes")
+    dealt, shards = _in_shards(encoded)
     first = GatedNetwork.new(vocabulary.weights / vocabulary.weights.sum())
 
     def mean_weights(rows: DataFrame, start: GatedNetwork, rate: float) -> GatedNetwork:
@@ -177,14 +182,11 @@ def _train(encoded: DataFrame, vocabulary: Vocabulary, one_in: int) -> GatedNetw
     return mean_weights(dealt, started, 0.003) if shards > 1 else started
 
 
-def score_documents(
-    docs: DataFrame, held_out: str = "held_out", id_column: str = "doc_id", text_column: str = "text", one_in: int = 10
-) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: str = "held_out", id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per row of ``docs``: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
 
-    Rows where the boolean column ``held_out`` is true teach nothing. Counts cover all other texts;
-    the network's weights are learned from one in ``one_in`` of them, chosen by content. Scores are log10
-    probabilities of the whole lower-cased text with its end: ``base_score`` from word frequencies,
+    Rows where the boolean column ``held_out`` is true teach nothing; counts and the network's weights
+    are learned from all others. Scores are log10 probabilities of the whole lower-cased text with its end: ``base_score`` from word frequencies,
     ``score`` from the model. A null or empty text is just its end; repeated rows and null keys are kept.
     """
     bits = bucket_bits(docs)
@@ -194,7 +196,7 @@ def score_documents(
     counted = stored(_count_words(chunks, bits), "word-counts")
     vocabulary = Vocabulary.of(_all_bands(counted), docs.where(~F.coalesce(F.col(held_out), F.lit(False))).count())
     encoded = stored(_encode(chunks, counted, vocabulary, docs.schema[id_column].dataType.simpleString()), "word-classes")
-    model = _train(encoded, vocabulary, one_in)
+    model = _train(encoded, vocabulary)
     names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score"]
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from marquee.llm import language_model
 from marquee.llm.decontamination import find_benchmark_items
 from marquee.llm.gated_network import HIDDEN, GatedNetwork
 from marquee.llm.language import fit_languages, predict_languages
@@ -95,6 +96,14 @@ def test_long_sequences_are_learned_to_their_end():
     assert np.array_equal(network.trained([], 0.01).flat(), network.flat())
 
 
+def test_all_training_documents_are_learned_and_copies_spread(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 100)
+    rows = [(n, n % 5 == 1, 4, bytes([2, 3, 4, 0])) for n in range(500)]
+    dealt, shards = language_model._in_shards(spark.createDataFrame(rows, "doc_id long, held_out boolean, n_tokens long, classes binary"))
+    sizes = [r["count"] for r in dealt.groupBy("shard").count().collect()]
+    assert sum(sizes) == 400 and len(sizes) == shards == 17 and max(sizes) < 60
+
+
 def test_base_scores_follow_from_counts(spark):
     rows = documents()
     docs = spark.createDataFrame(rows, SCHEMA).withColumn("held_out", F.coalesce(F.col("doc_id") % 5 == 1, F.lit(False)))
