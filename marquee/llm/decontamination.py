@@ -39,75 +39,109 @@ def _codes(words: list[bytes]) -> list[int]:
     return found
 
 
-class Templates:
-    """Template windows of many texts at a time."""
-
-    def __init__(self, width: int):
-        self.width, self.words = width, Remembered(_codes)
+#: Kinds of windows: templates, templates of whole short items, and the words themselves.
+TEMPLATE, WHOLE, LITERAL = range(3)
+WINDOWS = "hash long, at long, slots array<string>, words int, kind int"
 
-    def __call__(self, texts: list[bytes]) -> tuple[list[list[bytes]], np.ndarray, np.ndarray, np.ndarray]:
-        """Words by text, and for all words in order: number of the text, whether it is a slot, window hash.
 
-        The hash at a place is of the window that starts there. Windows that leave their text, or
-        have slots in more than half of their places, get the hash 0.
-        """
-        words = [t.split() for t in texts]
-        self.words.cover(words)
-        lengths = [len(w) for w in words]
-        text = np.repeat(np.arange(len(texts)), lengths)
-        code = np.fromiter((c for w in words for c in map(self.words.__getitem__, w)), np.uint64, len(text))
+class Templates:
+    """Windows of many texts at a time."""
+
+    def __init__(self):
+        self.codes = Remembered(_codes)
+
+    def read(self, texts: list[bytes]) -> None:
+        """Take these texts: for all their words in order, number of the text, literal and template form, whether it is a slot."""
+        self.words = [t.split() for t in texts]
+        self.codes.cover(self.words)
+        self.lengths = np.array([len(w) for w in self.words], np.int64)
+        self.text = text = np.repeat(np.arange(len(texts)), self.lengths)
+        code = np.fromiter((c for w in self.words for c in map(self.codes.__getitem__, w)), np.uint64, len(text))
         has = {flag: code & np.uint64(flag) > 0 for flag in (CAPITAL, ENDS_SENTENCE, IS_NUMBER, IS_UNIT)}
         first = np.ones(len(text), bool)
         first[1:] = has[ENDS_SENTENCE][:-1] | (text[1:] != text[:-1])
-        number = has[IS_NUMBER]
+        self.number = number = has[IS_NUMBER]
         unit = has[IS_UNIT] & np.concatenate([[False], number[:-1]])[: len(text)]
         name = has[CAPITAL] & ~first & ~number & ~unit
-        token = code & ~np.uint64(FLAGS)
+        self.literal = code & ~np.uint64(FLAGS)
+        self.token = self.literal.copy()
         for kind, places in (("number", number), ("unit", unit), ("name", name)):
-            token[places] = SLOTS[kind]
-        slot, windows = number | unit | name, max(0, len(text) - self.width + 1)
-        hashes, filled = np.zeros(windows, np.uint64), np.zeros(windows, np.uint8)
-        for shift in range(self.width):
-            hashes = hashes * FACTOR + (token[shift : shift + windows] ^ (token[shift : shift + windows] >> np.uint64(29)))
-            filled += slot[shift : shift + windows]
-        hashes[(text[:windows] != text[self.width - 1 :]) | (2 * filled > self.width)] = 0
-        return words, text, slot, hashes
+            self.token[places] = SLOTS[kind]
+        self.slot = number | unit | name
 
+    def hashes(self, width: int, kind: int) -> np.ndarray:
+        """Hash of the window that starts at each place.
 
-def _windows(rows: DataFrame, width: int, wanted=None) -> DataFrame:
-    """Template windows (those with a ``wanted`` hash, or all): doc_id, hash, at, and the slots' values."""
-    key = rows.schema["doc_id"].dataType.simpleString()
+        It is 0 for windows that leave their text and for templates with slots in more than half of their
+        places. What stands before a whole item must not matter, so its first word is a slot only as a number.
+        """
+        size = max(0, len(self.text) - width + 1)
+        hashes, filled = np.zeros(size, np.uint64), np.zeros(size, np.uint8)
+        for shift in range(width):
+            token, slot = (self.literal if kind == LITERAL else self.token)[shift : shift + size], self.slot[shift : shift + size]
+            if kind == WHOLE and shift == 0:
+                slot = self.number[:size]
+                token = np.where(slot, token, self.literal[:size])
+            hashes = hashes * FACTOR + (token ^ (token >> np.uint64(29)))
+            filled += slot
+        hashes[(self.text[:size] != self.text[width - 1 :]) | ((kind != LITERAL) & (2 * filled > width))] = 0
+        return hashes
+
+    def rows(self, keys: pa.Array, starts: np.ndarray, hashes: np.ndarray, width: int, kind: int) -> pa.RecordBatch:
+        """The windows at ``starts`` with their texts' keys and their slots' values."""
+        text = self.text[starts]
+        at = starts - (np.cumsum(self.lengths) - self.lengths)[text]
+        values = []
+        for s, t, a in zip(starts, text, at, strict=True):
+            slot = self.slot[s : s + width] & (kind != LITERAL)
+            if kind == WHOLE:
+                slot[0] = self.number[s]
+            values.append([self.words[t][a + k].decode("utf-8", "replace").strip(OUTER_MARKS).lower() for k in np.flatnonzero(slot)])
+        same = [pa.array(np.full(len(starts), x, np.int32)) for x in (width, kind)]
+        columns = [keys.take(pa.array(text)), pa.array(hashes[starts].view(np.int64)), pa.array(at, pa.int64()), pa.array(values, pa.list_(pa.string())), *same]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "hash", "at", "slots", "words", "kind"])
+
+
+def _item_windows(rows: DataFrame, width: int) -> DataFrame:
+    """Windows by which items are found: templates, or the words themselves where an item has no template.
+
+    An item under ``width`` words is a single window.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        templates = Templates(width)
-        if wanted is not None:
-            # A small table of the low bits settles most windows before the exact search.
-            known, low = wanted.value, np.uint64((1 << 20) - 1)
-            likely = np.zeros(1 << 20, bool)
-            likely[known & low] = True
+        templates = Templates()
         for batch in slices(batches):
-            words, text, slot, hashes = templates(batch.column("text").to_pylist())
-            starts = np.flatnonzero(hashes)
-            if wanted is not None:
+            templates.read(batch.column("text").to_pylist())
+            widths = np.minimum(templates.lengths, width)
+            for words in np.unique(widths[widths > 0]).tolist():
+                left = widths == words
+                for kind in (TEMPLATE if words == width else WHOLE, LITERAL):
+                    hashes = templates.hashes(words, kind)
+                    starts = np.flatnonzero((hashes > 0) & left[templates.text[: len(hashes)]])
+                    left[templates.text[starts]] = False
+                    yield templates.rows(batch.column("doc_id"), starts, hashes, words, kind)
+
+    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {WINDOWS}")
+
+
+def _windows_in(rows: DataFrame, forms: list[tuple[int, int]], wanted) -> DataFrame:
+    """All windows of these widths and kinds that have a ``wanted`` hash."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        templates = Templates()
+        # A small table of the low bits settles most windows before the exact search.
+        known, low = wanted.value, np.uint64((1 << 20) - 1)
+        likely = np.zeros(1 << 20, bool)
+        likely[known & low] = True
+        for batch in slices(batches):
+            templates.read(batch.column("text").to_pylist())
+            for width, kind in forms:
+                hashes = templates.hashes(width, kind)
                 starts = np.flatnonzero(likely[hashes & low] & (hashes > 0))
                 starts = starts[np.isin(hashes[starts], known)]
-            begins = np.searchsorted(text, np.arange(len(words)))
-            at = starts - begins[text[starts]]
-            values = [
-                [words[t][a + k].decode("utf-8", "replace").strip(OUTER_MARKS).lower() for k in np.flatnonzero(slot[s : s + width])]
-                for s, t, a in zip(starts, text[starts], at, strict=True)
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").take(pa.array(text[starts])),
-                    pa.array(hashes[starts].view(np.int64)),
-                    pa.array(at, pa.int64()),
-                    pa.array(values, pa.list_(pa.string())),
-                ],
-                ["doc_id", "hash", "at", "slots"],
-            )
-
-    return rows.mapInArrow(run, f"doc_id {key}, hash long, at long, slots array<string>")
+                yield templates.rows(batch.column("doc_id"), starts, hashes, width, kind)
+
+    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {WINDOWS}").drop("words", "kind")
 
 
 def find_benchmark_items(
@@ -122,18 +156,20 @@ def find_benchmark_items(
     """Pairs of a document and a benchmark item (item_id, text) that it holds.
 
     Columns: doc_id, item_id, n_windows (of the item, found in the document), item_windows, share.
-    A pair is returned if the share of the item's windows is at least ``least_share``. Items under
-    ``width`` words, null and empty texts match nothing; rows with equal keys are taken together.
+    A pair is returned if the share of the item's windows is at least ``least_share``. An item under
+    ``width`` words is one window of its own length. Items that are mostly slots are only found word for
+    word. Null and empty texts match nothing; rows with equal keys are taken together.
     Tasks get the hashes of ``most_hashes`` windows at most; a larger benchmark takes several passes.
     """
     spark, rows = docs.sparkSession, keyed_bytes(docs, id_column, text_column)
-    items = _windows(keyed_bytes(benchmark, "item_id", "text"), width).withColumnsRenamed({"doc_id": "item_id", "at": "item_at", "slots": "item_slots"})
-    passes = 1 + items.count() // most_hashes
+    items = _item_windows(keyed_bytes(benchmark, "item_id", "text"), width).withColumnsRenamed({"doc_id": "item_id", "at": "item_at", "slots": "item_slots"})
+    forms = items.groupBy("words", "kind").count().collect()
+    passes = 1 + sum(f["count"] for f in forms) // most_hashes
     found = None
     for k in range(passes):
         some = items.where(F.pmod("hash", F.lit(passes)) == k)
         hashes = np.array([r.hash for r in some.select("hash").distinct().toLocalIterator()], np.int64).view(np.uint64)
-        hits = _windows(rows, width, spark.sparkContext.broadcast(np.sort(hashes)))
+        hits = _windows_in(rows, [(f.words, f.kind) for f in forms], spark.sparkContext.broadcast(np.sort(hashes)))
         found = hits if found is None else found.unionAll(hits)
     pairs = F.size(F.array_distinct(F.arrays_zip("item_slots", "slots")))
     consistent = (pairs == F.size(F.array_distinct("item_slots"))) & (pairs == F.size(F.array_distinct("slots")))

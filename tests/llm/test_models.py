@@ -28,6 +28,14 @@ def test_changed_numbers_and_names_are_still_found(spark):
     assert find_benchmark_items(spark.createDataFrame([], SCHEMA), benchmark).count() == 0
 
 
+def test_short_items_and_items_of_slots_are_found(spark):
+    items = ["What is the capital of France?", "2 4 8 16 32 64 128 256 512 1024", "How Many People Live In The Great Old City Of Rome", "Paris or Rome"]
+    docs = [(n, f"{' '.join(words(9))} Q: {item} {' '.join(words(9))}") for n, item in enumerate(items)] + [(8, "3 5 9 17 33 65 129 257 513 1025"), (9, "what is the")]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.share) for r in got) == [(n, n, 1.0) for n in range(4)]
+
+
 def test_junk_is_rejected_and_clean_text_kept(spark):
     draw = random.Random(1)
     rows, labels = [], []
