@@ -52,21 +52,15 @@ class Centroids:
         vectors = np.log1p(counts) * weights
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
-    @classmethod
-    def fit(cls, texts: list[str], languages: list[str], weights: np.ndarray, clusters: int, passes: int = 10) -> Centroids:
-        vectors, languages_of = cls.vectorise(_sequence_counts(texts), weights), np.array(languages)
-        centres, names, limits = [], [], []
-        for language in sorted(set(languages)):
-            own = vectors[languages_of == language]
-            centre = own[np.linspace(0, len(own) - 1, min(clusters, len(own))).astype(int)]
-            for _ in range(passes):
-                at = (own @ centre.T).argmax(1)
-                sums = np.array([own[at == k].sum(0) if (at == k).any() else centre[k] for k in range(len(centre))])
-                centre = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
-            centres.append(centre)
-            names += [language] * len(centre)
-            limits += [float(np.quantile((own @ centre.T).max(1), 0.01))] * len(centre)
-        return cls(weights, np.concatenate(centres).astype(np.float32), names, np.array(limits))
+    @staticmethod
+    def cluster(vectors: np.ndarray, clusters: int, passes: int = 10) -> tuple[np.ndarray, float]:
+        """Centroids of one language's vectors, and the cosine that 99 % of them reach."""
+        centre = vectors[np.linspace(0, len(vectors) - 1, min(clusters, len(vectors))).astype(int)]
+        for _ in range(passes):
+            at = (vectors @ centre.T).argmax(1)
+            sums = np.array([vectors[at == k].sum(0) if (at == k).any() else centre[k] for k in range(len(centre))])
+            centre = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
+        return centre.astype(np.float32), float(np.quantile((vectors @ centre.T).max(1), 0.01))
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, cosine to its nearest centroid, and whether that is too far for the language."""
@@ -95,25 +89,32 @@ def _document_frequencies(docs: DataFrame) -> np.ndarray:
     return totals
 
 
-def fit_languages(training: DataFrame, clusters: int = 4, rows_per_language: int = 800, most_languages: int = 200) -> Centroids | None:
+def fit_languages(training: DataFrame, clusters: int = 4, rows_per_language: int = 800) -> Centroids | None:
     """Learn from ``training`` (text, lang); null languages and texts without a letter are left out.
 
-    At most ``rows_per_language`` documents of each of the ``most_languages`` most frequent
-    languages are clustered. None if nothing is left to learn from.
+    At most ``rows_per_language`` documents of each language are clustered, each language in a task. None if nothing is left to learn from.
     """
     usable = training.where("lang IS NOT NULL AND text IS NOT NULL")
     totals = _document_frequencies(usable.select("text"))
     weights = (np.log((totals[-1] + 1) / (totals[:-1] + 1)) + 1).astype(np.float32)
-    frequent = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = (
-        usable.select("lang", "text")
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= rows_per_language)
-        .join(frequent.select("lang"), "lang", "left_semi")
-    )
-    rows = sorted((r.lang, r.text) for r in sample.select("lang", "text").toLocalIterator() if _has_letter(r.text))
-    return Centroids.fit([t for _, t in rows], [lang for lang, _ in rows], weights, clusters) if rows else None
+    sample = usable.select("lang", "text").withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows_per_language)
+
+    def fit(table: pa.Table) -> pa.Table:
+        texts = sorted(t for t in table.column("text").to_pylist() if _has_letter(t))
+        found = []
+        if texts:
+            centres, nearest = Centroids.cluster(Centroids.vectorise(_sequence_counts(texts), weights), clusters)
+            found = [{"lang": table.column("lang")[0].as_py(), "centres": centres.tobytes(), "nearest": nearest}]
+        return pa.Table.from_pylist(found, pa.schema([("lang", pa.string()), ("centres", pa.binary()), ("nearest", pa.float64())]))
+
+    fitted = sorted(sample.groupBy("lang").applyInArrow(fit, "lang string, centres binary, nearest double").collect())
+    if not fitted:
+        return None
+    centres = [np.frombuffer(f.centres, np.float32).reshape(-1, FEATURES) for f in fitted]
+    sizes = [len(c) for c in centres]
+    languages = [f.lang for f, size in zip(fitted, sizes, strict=True) for _ in range(size)]
+    return Centroids(weights, np.concatenate(centres), languages, np.repeat([f.nearest for f in fitted], sizes))
 
 
 def predict_languages(docs: DataFrame, centroids: Centroids | None) -> DataFrame:

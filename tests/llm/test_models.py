@@ -73,6 +73,17 @@ def test_languages_are_told_apart(spark):
     assert fit_languages(docs.where("false").select("text", "lang")) is None
 
 
+def test_rare_languages_are_learned_among_many(spark):
+    draw = random.Random(8)
+    rows = []
+    for n in range(230):
+        own = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(12)]
+        rows += [(1000 * n + k, " ".join(draw.choices(own, k=60)), f"l{n:03}") for k in range(2 if n > 200 else 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = predict_languages(docs, fit_languages(docs.select("text", "lang"))).join(docs, "doc_id")
+    assert got.where("lang_pred <> lang").count() == 0
+
+
 def test_gradients_equal_differences():
     draw = np.random.default_rng(0)
     network = GatedNetwork({k: w.astype(float) for k, w in GatedNetwork.new(np.ones(7) / 7).weights.items()})
