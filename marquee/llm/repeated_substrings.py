@@ -3,7 +3,8 @@
 A suffix array over the whole corpus would be one long sort. Instead, the least hash of a short
 string inside each window names the window's group: equal windows have the same least hash, wherever they are.
 Stretches of text whose group occurs once cannot repeat. The others meet in the task of their group,
-which sorts their suffixes and compares neighbours.
+which sorts their suffixes and compares neighbours. A group that very many chunks of the corpus have, as a common
+line makes it, would be too much for a task: its windows are compared by their own hashes, which spread evenly.
 
 Suffixes are sorted in two stages. Those smaller than the suffix after them are sorted directly. The
 others follow from them in one scan over the first letters: a suffix's rank is that of the suffix
@@ -29,6 +30,8 @@ END = b"\xff"
 INNER = 64
 LONGEST_STRETCH = 2048
 BLOCK_BYTES = 1 << 18
+#: Groups found in more chunks than this are not compared in one task.
+MOST_CHUNKS = 16
 
 STRETCHES = "bucket int, chunk long, n int, groups binary, sizes binary, copies binary, marks binary"
 STRETCH_SCHEMA = pa.schema([("bucket", pa.int32()), ("chunk", pa.int64()), ("n", pa.int32()), ("groups", pa.binary()), ("sizes", pa.binary()), ("copies", pa.binary()), ("marks", pa.binary())])
@@ -132,6 +135,12 @@ class Windows:
         several = np.searchsorted(found, (kind << 32) + self.last + span) - np.searchsorted(found, (kind << 32) + self.first) > 1
         return self.group[several]
 
+    def inside(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and hashes of all windows in the runs."""
+        each = (self.last - self.first)[runs]
+        starts = np.repeat(self.first[runs] - np.cumsum(each) + each, each) + np.arange(each.sum())
+        return starts, self.hashes(starts, starts + self.length)
+
     def distinct(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Order of the runs by group and content, one of each kind, and the kind of each ordered run."""
         content = self.hashes(self.first[runs], self.last[runs] + self.length - 1)
@@ -157,13 +166,15 @@ def in_long_runs(texts: list[bytes], starts: np.ndarray, size: int, length: int,
     return starts[((end - first >= length) | (held >= words))[np.cumsum(new) - 1]]
 
 
-def _settle(length: int):
-    """Find the repeated windows among all stretches of a bucket of groups."""
+def _settle(length: int, bits: int):
+    """Find the repeated windows among all stretches of a bucket of groups, or all hashes of a bucket of windows."""
 
     def settle(table: pa.Table) -> pa.Table:
         nothing = pa.nulls(table.num_rows, pa.binary())
         if table.column("bucket")[0].as_py() < 0:
             return pa.table([table.column("bucket"), table.column("chunk"), table.column("n"), nothing, table.column("marks")], schema=shared_keys.SCHEMA)
+        if table.column("bucket")[0].as_py() >= 1 << bits:
+            return shared_keys.settled()(table.select(["bucket", "chunk", "n", "groups", "marks"]).rename_columns(shared_keys.SCHEMA.names))
         rows = table.to_pylist()
         copies: dict[tuple[int, bytes], int] = {}
         keys = []
@@ -202,29 +213,17 @@ def _settle(length: int):
             close()
         answers, counts, at = [], [], 0
         for row in rows:
-            bits = np.concatenate([found[key] for key in keys[at : at + row["n"]]])
+            repeated = np.concatenate([found[key] for key in keys[at : at + row["n"]]])
             at += row["n"]
-            answers.append(np.packbits(bits).tobytes())
-            counts.append(len(bits))
+            answers.append(np.packbits(repeated).tobytes())
+            counts.append(len(repeated))
         return pa.table([table.column("bucket"), table.column("chunk"), pa.array(counts, pa.int32()), nothing, pa.array(answers, pa.binary())], schema=shared_keys.SCHEMA)
 
     return settle
 
 
-def remove_repeated_substrings(
-    docs: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text", chunk_bytes: int = 4 << 20, words: int | None = None
-) -> DataFrame:
-    """One row per row of ``docs``: doc_id, n_bytes, n_removed, n_spans and kept (the remaining bytes).
-
-    Every byte is removed that lies in a string of ``length`` bytes that also starts elsewhere, in
-    the same text or in another; overlapping places count, and matches never cross texts. ``n_spans``
-    counts the gaps. Null and empty texts have no bytes; rows that repeat lose all they share.
-
-    With ``words``, repeated runs of that many whole words go too, however short the words are. The search is
-    then for the shortest string that can hold them, and a run is text in which every such string occurs again.
-    """
-    size = min(length, 2 * words - 1) if words else length
-    rows, bits = in_chunks(docs, id_column, text_column, chunk_bytes), bucket_bits(docs)
+def _to_compare(chunks, size: int, bits: int) -> DataFrame:
+    """What each bucket has to compare: stretches of the groups that occur again, and hashes of the windows of crowded ones."""
 
     def ask_groups(table: pa.Table) -> pa.Table:
         windows = Windows(in_order(table).column("text").to_pylist(), size)
@@ -236,31 +235,56 @@ def remove_repeated_substrings(
         if not answers.num_rows:
             return STRETCH_SCHEMA.empty_table()
         chunk, windows = table.column("chunk")[0].as_py(), Windows(in_order(table).column("text").to_pylist(), size)
-        shared = places_hit(windows.group, read_answers(answers)[0], bits)
-        order, kinds, kind = windows.distinct(np.flatnonzero(shared))
+        shared, crowded = (places_hit(windows.group, found, bits) for found in read_answers(answers)[0].reshape(-1, 2).T)
+        _, kinds, kind = windows.distinct(np.flatnonzero(shared & ~crowded))
         copies = np.minimum(np.bincount(kind, minlength=len(kinds)), 2).astype(np.uint8)
         cuts = np.searchsorted((windows.group[kinds] >> np.uint64(64 - bits)).astype(np.int64), np.arange((1 << bits) + 1))
-        sent = [note(chunk, shared, bits)]
+        sent = [note(chunk, np.concatenate([shared, crowded]), bits)]
         for bucket, (a, z) in enumerate(zip(cuts, cuts[1:], strict=False)):
             if z > a:
                 some = kinds[a:z]
                 stretches = [windows.joined[i:j] for i, j in zip(windows.first[some], windows.last[some] + size - 1, strict=True)]
                 sent.append({"bucket": bucket, "chunk": chunk, "n": int(z - a), "groups": windows.group[some].tobytes(), "sizes": np.array([len(s) for s in stretches], np.int32).tobytes(), "copies": copies[a:z].tobytes(), "marks": b"".join(stretches)})
+        hashes = windows.inside(np.flatnonzero(crowded))[1]
+        for row in requests(chunk, hashes, np.ones(len(hashes), bool), bits):
+            sent.append({"bucket": row["bucket"] + (1 << bits), "chunk": chunk, "n": row["n"], "groups": row["hashes"], "marks": row["marks"]})
         return pa.Table.from_pylist(sent, STRETCH_SCHEMA)
 
+    groups = answered(chunks.applyInArrow(ask_groups, shared_keys.COLUMNS), MOST_CHUNKS)
+    return chunks.cogroup(groups.groupBy("chunk")).applyInArrow(send_stretches, STRETCHES)
+
+
+def remove_repeated_substrings(
+    docs: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text", chunk_bytes: int = 4 << 20, words: int | None = None
+) -> DataFrame:
+    """One row per row of ``docs``: doc_id, n_bytes, n_removed, n_spans and kept (the remaining bytes).
+
+    Every byte is removed that lies in a string of ``length`` bytes that also starts elsewhere, in
+    the same text or in another; overlapping places count, and matches never cross texts. ``n_spans``
+    counts the gaps. Null and empty texts have no bytes; rows that repeat lose all they share.
+
+    With ``words``, repeated runs of that many whole words go too, however short the words are. The search is
+    then for the shortest string that can hold them, and a run is text in which every such string occurs again.
+    """
+    size = min(length, 2 * words - 1) if words else length
+    rows, bits = in_chunks(docs, id_column, text_column, chunk_bytes), bucket_bits(docs)
+
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
         table = in_order(table)
         texts = table.column("text").to_pylist()
         steps = np.zeros(sum(map(len, texts)) + 1, np.int32)
         if answers.num_rows:
             windows = Windows(texts, size)
-            repeated, shared = read_answers(answers)
-            order, kinds, kind = windows.distinct(np.flatnonzero(shared))
+            repeated, notes = read_answers(answers)
+            shared, crowded = np.split(notes, 2)
+            order, kinds, kind = windows.distinct(np.flatnonzero(shared & ~crowded))
             sizes = (windows.last - windows.first)[kinds]
             begins = (np.cumsum(sizes) - sizes)[kind]
             each = sizes[kind]
             inner = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
             starts = (np.repeat(windows.first[order], each) + inner)[repeated[np.repeat(begins, each) + inner]]
+            places, hashes = windows.inside(np.flatnonzero(crowded))
+            starts = np.concatenate([starts, places[places_hit(hashes, repeated[sizes.sum() :], bits)]])
             if size < length:
                 starts = in_long_runs(texts, np.sort(starts), size, length, words)
             np.add.at(steps, starts, 1)
@@ -277,9 +301,7 @@ def remove_repeated_substrings(
         return pa.table(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     chunks = rows.groupBy("chunk")
-    groups = answered(chunks.applyInArrow(ask_groups, shared_keys.COLUMNS))
-    stretches = chunks.cogroup(groups.groupBy("chunk")).applyInArrow(send_stretches, STRETCHES)
-    repeated = stretches.groupBy("bucket").applyInArrow(_settle(size), shared_keys.COLUMNS)
+    repeated = _to_compare(chunks, size, bits).groupBy("bucket").applyInArrow(_settle(size, bits), shared_keys.COLUMNS)
     key = rows.schema["doc_id"].dataType.simpleString()
     return chunks.cogroup(repeated.groupBy("chunk")).applyInArrow(
         remove, f"doc_id {key}, n_bytes long, n_removed long, n_spans long, kept binary"

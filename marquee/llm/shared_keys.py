@@ -53,8 +53,8 @@ def note(chunk: int, content: np.ndarray, bits: int) -> dict:
     return {"bucket": -1 - chunk % (1 << bits), "chunk": chunk, "n": len(content), "hashes": None, "marks": np.packbits(content).tobytes()}
 
 
-def answered(asked: DataFrame) -> DataFrame:
-    """Answer the rows of ``requests``: a bit per hash, set if an anchor has it and another place too."""
+def settled(crowd: int | None = None):
+    """A function that answers the requests of one bucket, as ``answered`` tells."""
 
     def settle(table: pa.Table) -> pa.Table:
         if table.column("bucket")[0].as_py() < 0:
@@ -68,11 +68,21 @@ def answered(asked: DataFrame) -> DataFrame:
         several[at[marks & 1 > 0]] = True
         anchored[at[marks & 2 > 0]] = True
         hit = (several & anchored)[at]
+        if crowd is not None:
+            hit, sizes = np.column_stack([hit, (counts > crowd)[at]]).ravel(), 2 * sizes
         bits = [np.packbits(h).tobytes() for h in np.split(hit, np.cumsum(sizes)[:-1])]
         nothing = pa.nulls(len(bits), pa.binary())
-        return pa.table([table.column("bucket"), table.column("chunk"), table.column("n"), nothing, pa.array(bits, pa.binary())], schema=SCHEMA)
+        return pa.table([table.column("bucket"), table.column("chunk"), pa.array(sizes, pa.int32()), nothing, pa.array(bits, pa.binary())], schema=SCHEMA)
 
-    return asked.groupBy("bucket").applyInArrow(settle, COLUMNS)
+    return settle
+
+
+def answered(asked: DataFrame, crowd: int | None = None) -> DataFrame:
+    """Answer the rows of ``requests``: a bit per hash, set if an anchor has it and another place too.
+
+    With ``crowd``, a second bit follows each: whether more than so many chunks have the hash.
+    """
+    return asked.groupBy("bucket").applyInArrow(settled(crowd), COLUMNS)
 
 
 def read_answers(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:

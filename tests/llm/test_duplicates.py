@@ -5,9 +5,12 @@ import numpy as np
 import pytest
 
 from corpus_pipeline import remove_repeated_text
+from marquee.llm import repeated_substrings
 from marquee.llm.near_duplicates import connected, near_duplicate_groups
 from marquee.llm.repeated_passages import remove_repeated_passages
 from marquee.llm.repeated_substrings import remove_repeated_substrings, repeated_starts, suffix_array
+from marquee.llm.shared_keys import bucket_bits
+from marquee.llm.texts import in_chunks
 
 from .rows import SCHEMA, documents, texts, words
 
@@ -36,8 +39,9 @@ def test_suffixes_are_sorted_and_repeats_found():
         assert repeated_starts(parts, 4).tolist() == want
 
 
-@pytest.mark.parametrize("length, chunk_bytes", [(400, 4 << 20), (90, 3000)])
-def test_repeated_substrings_go(spark, length, chunk_bytes):
+@pytest.mark.parametrize("length, chunk_bytes, most_chunks", [(400, 4 << 20, 16), (90, 3000, 16), (90, 3000, 2)])
+def test_repeated_substrings_go(spark, monkeypatch, length, chunk_bytes, most_chunks):
+    monkeypatch.setattr(repeated_substrings, "MOST_CHUNKS", most_chunks)
     got = remove_repeated_substrings(spark.createDataFrame(documents(), SCHEMA), length, chunk_bytes=chunk_bytes).collect()
     rows, data = documents(), [t.encode() for t in texts()]
     want = []
@@ -47,6 +51,16 @@ def test_repeated_substrings_go(spark, length, chunk_bytes):
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == Counter(want)
 
 
+def test_a_common_line_is_compared_in_many_tasks(spark):
+    draw = random.Random(7)
+    line = "".join(draw.choices("abcdefgh", k=150))
+    docs = spark.createDataFrame([(n, " ".join([*words(40, draw), line, *words(40, draw)])) for n in range(300)], "doc_id long, text string")
+    chunks = in_chunks(docs, "doc_id", "text", 4000).groupBy("chunk")
+    sent = repeated_substrings._to_compare(chunks, 200, bucket_bits(docs)).where("bucket >= 0")
+    sizes = [r.size for r in sent.selectExpr("bucket", "length(groups) + length(marks) AS size").groupBy("bucket").sum("size").toDF("bucket", "size").collect()]
+    assert max(sizes) < 0.2 * sum(sizes)
+
+
 def test_repeated_text_of_over_50_words_goes_however_short(spark):
     draw = random.Random(6)
     own = [" ".join(words(60, draw)) for _ in range(8)]
