@@ -1,9 +1,9 @@
 """Phrases whose words occur together more often than apart.
 
-Each task counts phrases in a trie over word numbers. A word leads to a hash table of what follows it;
-a table that grows large bursts into a trie of its own. When a trie is full, its largest subtrees leave
-it as a run, sorted by hash. The leading bits of the hash name the partition in which the runs are merged,
-so a phrase or a first word that is everywhere costs a partition one entry per run.
+Each task counts phrases in hash tables under a trie of first words; a full table bursts into several.
+When the trie is full, whole subtrees leave it as a sorted run. The leading bits of a phrase's hash name
+the partition in which the runs are merged, so neither a phrase that is everywhere nor a frequent first
+word makes one partition larger than others.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,67 +26,57 @@ from marquee.llm.texts import documents, slices
 
 #: Characters that end a piece of text, and the tab, which parts words as a space does.
 ENDS = bytes.maketrans(b".,;:!?\v\f\r\t", b"\n" * 9 + b" ")
-FULL_TABLE = 50_000
+FULL_TABLE = 200_000
 FULL_TRIE = 1_500_000
 UNKNOWN = "und"
 
 
 class PhraseTrie:
-    """Counts of phrases of up to ``depth`` words, given as numbers of ``bits`` bits (0: no word)."""
-
-    def __init__(self, depth: int, bits: int):
-        self.depth, self.bits, self.size = depth, bits, 0
-        self.tables: dict[int, Counter | PhraseTrie] = {}
-
-    def add(self, first: np.ndarray, rest: np.ndarray) -> None:
-        """Count phrases by their first word and the packed numbers of the words after it."""
-        if not len(first):
-            return
-        order = np.argsort(first, kind="stable")
-        first, rest = first[order], rest[order]
-        starts = np.flatnonzero(np.diff(first, prepend=-1))
-        for word, group in zip(first[starts].tolist(), np.split(rest, starts[1:]), strict=True):
-            table = self.tables.setdefault(word, Counter())
-            before = len(table)
-            if isinstance(table, PhraseTrie):
-                table.add(*self._next_words(group))
-            else:
-                table.update(group.tolist())
-                if len(table) > FULL_TABLE and self.depth > 2:
-                    self.tables[word] = self._burst(table)
-            self.size += len(table) - before
-
-    def _next_words(self, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        shift = self.bits * (self.depth - 2)
-        return rest >> shift, rest & ((1 << shift) - 1)
-
-    def _burst(self, table: Counter) -> PhraseTrie:
-        trie = PhraseTrie(self.depth - 1, self.bits)
-        for word, rest, count in zip(*(x.tolist() for x in self._next_words(np.fromiter(table, np.int64))), table.values(), strict=True):
-            trie.tables.setdefault(word, Counter())[rest] = count
-        trie.size = len(table)
-        return trie
+    """Counts of phrases, each given as one number that begins with the number of its first word.
 
-    def __len__(self) -> int:
-        return self.size
+    All phrases share a hash table at first. When it is full it bursts: words that begin many phrases get tables
+    of their own, and the other words go on sharing one.
+    """
+
+    def __init__(self, shift: int):
+        self.shift = shift
+        self.shared: Counter = Counter()
+        self.tables: dict[int, Counter] = {}
 
-    def take(self, most_left: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Remove subtrees, the largest first, until ``most_left`` phrases are left: first words, rests and counts."""
-        words, parts = [], []
+    def __len__(self) -> int:
+        return len(self.shared) + sum(map(len, self.tables.values()))
+
+    def add(self, phrases: np.ndarray) -> None:
+        if self.tables:
+            first = phrases >> self.shift
+            own = np.isin(first, np.fromiter(self.tables, np.int64))
+            apart = phrases[own][np.argsort(first[own], kind="stable")]
+            starts = np.flatnonzero(np.diff(apart >> self.shift, prepend=-1))
+            for start, end in zip(starts, [*starts[1:], len(apart)], strict=False):
+                self.tables[int(apart[start]) >> self.shift].update(apart[start:end].tolist())
+            phrases = phrases[~own]
+        self.shared.update(phrases.tolist())
+        if len(self.shared) > FULL_TABLE:
+            self._burst()
+
+    def _burst(self) -> None:
+        phrases = np.fromiter(self.shared, np.int64, len(self.shared))
+        words, where, found = np.unique(phrases >> self.shift, return_inverse=True, return_counts=True)
+        for phrase in phrases[(found > FULL_TABLE // 100)[where]].tolist():
+            self.tables.setdefault(phrase >> self.shift, Counter())[phrase] = self.shared.pop(phrase)
+
+    def take(self, most_left: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Remove the shared table and then the largest others until ``most_left`` phrases are left."""
+        left, taken = len(self) - len(self.shared), [self.shared]
+        self.shared = Counter()
         for word in sorted(self.tables, key=lambda w: len(self.tables[w]), reverse=True):
-            if self.size <= most_left:
+            if left <= most_left:
                 break
-            table = self.tables.pop(word)
-            self.size -= len(table)
-            words.append((word, len(table)))
-            if isinstance(table, PhraseTrie):
-                second, third, counts = table.take()
-                table = dict(zip((second << self.bits * (self.depth - 2) | third).tolist(), counts.tolist(), strict=True))
-            parts.append(table)
-        size = sum(n for _, n in words)
-        first = np.repeat(*np.array(words or [(0, 0)], np.int64).T)
-        rest = np.fromiter(chain.from_iterable(parts), np.int64, size)
-        return first, rest, np.fromiter(chain.from_iterable(p.values() for p in parts), np.int64, size)
+            taken.append(self.tables.pop(word))
+            left -= len(taken[-1])
+        size = sum(map(len, taken))
+        phrases, counts = chain.from_iterable(taken), chain.from_iterable(t.values() for t in taken)
+        return np.fromiter(phrases, np.int64, size), np.fromiter(counts, np.int64, size)
 
 
 class PhraseCounter:
@@ -93,7 +84,7 @@ class PhraseCounter:
 
     def __init__(self, longest: int, bucket_bits: int):
         self.longest, self.bucket_bits = longest, bucket_bits
-        self.word_bits = min(31, 63 // max(longest - 1, 1))
+        self.word_bits = 63 // longest
         self.totals: Counter = Counter()
         self._restart()
 
@@ -106,22 +97,24 @@ class PhraseCounter:
     def add(self, language: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
         """Count the phrases of ``texts``; yields runs when memory is full."""
         tokens = b"\n".join(texts).lower().translate(ENDS).replace(b"\n", b" \n ").split(b" ")
+        # All new words get their numbers here, so there must be room for them.
+        if len(self.numbers) + len(tokens) >= 1 << self.word_bits and len(self.numbers) > 1:
+            yield from self.rest()
         tokens = [t for t in tokens if t]
         words = np.fromiter(map(self.numbers.__getitem__, tokens), np.int64, len(tokens))
+        if len(self.numbers) > 1 << self.word_bits:
+            raise ValueError("a text has too many different words for phrases of this length")
         self.totals[language] += int(np.count_nonzero(words))
-        trie = self.tries.setdefault(language, PhraseTrie(self.longest, self.word_bits))
-        starts, rest = np.flatnonzero(words), np.zeros(len(words), np.int64)
+        starts, phrases, found = np.flatnonzero(words), np.zeros(len(words), np.int64), []
         for length in range(1, self.longest + 1):
-            if length > 1:
-                starts = starts[starts + length <= len(words)]
-                starts = starts[words[starts + length - 1] > 0]
-                rest[starts] |= words[starts + length - 1] << self.word_bits * (self.longest - length)
-            trie.add(words[starts], rest[starts])
+            starts = starts[starts + length <= len(words)]
+            starts = starts[words[starts + length - 1] > 0]
+            phrases[starts] |= words[starts + length - 1] << self.word_bits * (self.longest - length)
+            found.append(phrases[starts])
+        self.tries.setdefault(language, PhraseTrie(self.word_bits * (self.longest - 1))).add(np.concatenate(found))
         if sum(map(len, self.tries.values())) > FULL_TRIE:
             for name, full in self.tries.items():
                 yield from self._run(name, *full.take(len(full) // 4))
-        if len(self.numbers) > min(FULL_TRIE, (1 << self.word_bits) // 2):
-            yield from self.rest()
 
     def rest(self) -> Iterator[pa.RecordBatch]:
         """Runs of all that is left, after which counting starts anew."""
@@ -129,31 +122,46 @@ class PhraseCounter:
             yield from self._run(name, *trie.take())
         self._restart()
 
-    def _run(self, language: str, first: np.ndarray, rest: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """A run as one row for each partition, with its phrases by ascending hash."""
-        vocabulary = pa.array(self.numbers, pa.binary())
+    def _run(self, language: str, phrases: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """A run as one row for each partition, with its phrases in the order of their words' numbers."""
+        order = np.argsort(phrases)
+        phrases, counts = phrases[order], counts[order]
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, self.numbers), np.uint64, len(self.numbers))
         mask = (1 << self.word_bits) - 1
-        places = [first, *(rest >> self.word_bits * (self.longest - 1 - k) & mask for k in range(1, self.longest))]
-        phrase_hash = np.zeros(len(first), np.uint64)
+        places = [phrases >> self.word_bits * (self.longest - 1 - k) & mask for k in range(self.longest)]
+        buckets = np.zeros(len(phrases), np.uint64)
         for words in places:
-            phrase_hash = np.where(words > 0, mixed(phrase_hash * np.uint64(65_599) + hashes[words]), phrase_hash)
-        order = np.argsort(phrase_hash)
+            buckets = np.where(words > 0, mixed(buckets * np.uint64(65_599) + hashes[words]), buckets)
+        buckets = (buckets >> np.uint64(64 - self.bucket_bits)).astype(np.int16 if self.bucket_bits < 16 else np.int32)
+        order = np.argsort(buckets, kind="stable")
+        vocabulary = pa.array(self.numbers, pa.binary())
         columns = [vocabulary.take(pa.array(words[order], mask=words[order] == 0)) for words in places]
-        phrases = pc.binary_join_element_wise(*columns, pa.scalar(b" ", pa.binary()), null_handling="skip")
-        buckets = (phrase_hash[order] >> np.uint64(64 - self.bucket_bits)).astype(np.int32)
-        yield from _rows(language, buckets, phrases, counts[order])
+        texts = pc.binary_join_element_wise(*columns, pa.scalar(b" ", pa.binary()), null_handling="skip")
+        yield from _rows(language, buckets[order], texts, counts[order])
 
 
-RUNS = "bucket int, lang string, phrases array<binary>, counts array<bigint>"
+RUNS = "bucket int, lang string, phrases binary, counts binary"
 
 
 def _rows(language: str, buckets: np.ndarray, phrases: pa.Array, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row for each bucket, with its phrases as compressed lines."""
     starts = np.flatnonzero(np.diff(buckets, prepend=-1))
     if len(starts):
-        offsets = pa.array(np.append(starts, len(buckets)), pa.int32())
-        lists = [pa.ListArray.from_arrays(offsets, values) for values in (phrases, pa.array(counts, pa.int64()))]
-        yield pa.RecordBatch.from_arrays([pa.array(buckets[starts]), pa.array([language] * len(starts), pa.string()), *lists], ["bucket", "lang", "phrases", "counts"])
+        ends = [*starts[1:].tolist(), len(buckets)]
+        lines = pc.binary_join(pa.ListArray.from_arrays(pa.array([*starts.tolist(), len(buckets)], pa.int32()), phrases), b"\n")
+        packed = [zstandard.compress(line.as_buffer(), 1) for line in lines]
+        numbers = [zstandard.compress(counts[a:z].astype("<i8").tobytes(), 1) for a, z in zip(starts.tolist(), ends, strict=True)]
+        columns = [pa.array(buckets[starts].astype(np.int32)), pa.array([language] * len(starts), pa.string()), pa.array(packed, pa.binary()), pa.array(numbers, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["bucket", "lang", "phrases", "counts"])
+
+
+def read_rows(runs: pa.Table) -> pa.Table:
+    """The phrases of the given rows, one to a row: lang, phrase, count."""
+    lines = pa.array([zstandard.decompress(x) for x in runs["phrases"].to_pylist()], pa.binary())
+    split = pc.split_pattern(lines, pattern=b"\n")
+    counts = np.frombuffer(b"".join(zstandard.decompress(x) for x in runs["counts"].to_pylist()), "<i8")
+    languages = runs["lang"].combine_chunks().take(pc.list_parent_indices(split))
+    return pa.table([languages, pc.list_flatten(split), pa.array(counts)], ["lang", "phrase", "count"])
 
 
 def count_phrases(docs: DataFrame, longest: int, least: int, language_column: str = "lang", text_column: str = "text") -> DataFrame:
@@ -174,10 +182,7 @@ def count_phrases(docs: DataFrame, longest: int, least: int, language_column: st
             yield from _rows(language, np.zeros(1, np.int32), pa.array([b""], pa.binary()), np.array([total]))
 
     def merge(runs: pa.Table) -> pa.Table:
-        runs = runs.combine_chunks()
-        owner = pc.list_parent_indices(runs.column("phrases"))
-        entries = pa.table({"lang": runs.column("lang").take(owner), "phrase": pc.list_flatten(runs.column("phrases")), "count": pc.list_flatten(runs.column("counts"))})
-        merged = entries.group_by(["lang", "phrase"]).aggregate([("count", "sum")])
+        merged = read_rows(runs).group_by(["lang", "phrase"]).aggregate([("count", "sum")])
         merged = merged.filter(pc.or_(pc.greater_equal(merged["count_sum"], least), pc.equal(merged["phrase"], b"")))
         return pa.table([merged["lang"], merged["phrase"].cast(pa.string()), merged["count_sum"]], ["lang", "phrase", "a"])
 

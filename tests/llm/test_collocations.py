@@ -4,10 +4,11 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from marquee.llm import collocations
-from marquee.llm.collocations import find_collocations
+from marquee.llm.collocations import find_collocations, read_rows
 
 
 def by_hand(rows, longest, least, best):
@@ -62,9 +63,9 @@ def test_full_tables_and_tries_change_nothing(monkeypatch):
         monkeypatch.setattr(collocations, "FULL_TRIE", full)
         total = Counter()
         runs = [run for language, text in rows for run in counter.add(language or "und", [(text or "").encode()])] + list(counter.rest())
-        for row in (row for run in runs for row in run.to_pylist()):
-            for phrase, count in zip(row["phrases"], row["counts"], strict=True):
-                total[row["bucket"], row["lang"], phrase] += count
+        for run in map(pa.Table.from_batches, ([r] for r in runs)):
+            for row in read_rows(run).to_pylist():
+                total[row["lang"], row["phrase"]] += row["count"]
         return total, len(runs)
 
     many, runs = counted(small, 60)
