@@ -325,7 +325,7 @@ def _after_batch(spark: SparkSession, folder: str) -> tuple[W.Warehouse, S.Silve
 
 def refreshed_movie_after_batch(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, stored, batch_movies, _ = _after_batch(spark, folder)
-    merged = I.movies_after_batch(stored.movie, batch_movies)
+    merged = I.movies_after_batch(stored.movie.drop("genre_ids"), batch_movies)
     warehouse.write_table("movie_after_batch", merged)
     return S.public(warehouse.read_table("movie_after_batch"))
 

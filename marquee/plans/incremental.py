@@ -36,8 +36,8 @@ def ingest_landed(
     fresh = page_response.join(warehouse.loaded_responses(), "response_id", "left_anti")
     movie_rows = landed.landed_movie_rows(fresh, warehouse.movie_raw())
     genre_rows = landed.landed_genre_rows(fresh, warehouse.genre_raw())
-    warehouse.append_bronze("movie_raw", movie_rows.withColumn("batch", F.lit(batch)))
-    warehouse.append_bronze("genre_raw", genre_rows.withColumn("batch", F.lit(batch)))
+    warehouse.append_bronze("movie_raw", movie_rows, batch)
+    warehouse.append_bronze("genre_raw", genre_rows, batch)
     warehouse.write_table(quarantine, landed.landed_quarantine(page_response))
     movies = warehouse.bronze_batch("movie_raw", batch).select(*MOVIE_RAW_COLUMNS)
     genres = warehouse.bronze_batch("genre_raw", batch).select(*GENRE_RAW_COLUMNS)

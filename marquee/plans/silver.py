@@ -157,7 +157,7 @@ def silver_daily_stat(movie_raw: DataFrame, strict: bool = True) -> DataFrame:
 
 def public(table: DataFrame) -> DataFrame:
     """Drop the lineage columns."""
-    return table.drop(*SOURCE_ORDER)
+    return table.drop("genre_ids", *SOURCE_ORDER)
 
 
 @dataclass

@@ -2,34 +2,38 @@
 
 Layout under a root folder (any Hadoop-compatible file system):
 
-    bronze/movie_raw/            appended raw movie rows with their response id and batch number
-    bronze/genre_raw/            appended raw genre documents, likewise
-    silver/v=NNNNNN/<table>/     one folder per published version of the four tables
-    silver/v=NNNNNN/_published   marker written last; only marked versions are current
-    outbox/                      digest messages
-    quarantine/                  landed responses that could not be loaded
-
-A refresh writes a complete new version, runs the key, not-null and foreign-key checks on
-what it wrote, and only then writes the marker. A failed check leaves the current version
-untouched, so readers never see a partial refresh.
+    bronze/movie_raw/batch=N/pull_date=D/       appended raw movie rows with their response id
+    bronze/genre_raw/batch=N/pull_date=D/       appended raw genre documents, likewise
+    silver/<table>/v=N/                         genre, movie and movie_genre, written when they change
+    silver/movie_daily_stat/v=N/snapshot_date=D the dates that version N touched
+    silver/published/N.json                     which folders make up version N, and how far it covers the logs
+    outbox/                                     digest messages of all runs
+    quarantine/                                 landed responses that could not be loaded
+
+A refresh reads the raw rows that the current version does not cover yet. Rows that are newer than what the tables
+hold are checked; if one of them cannot be stored, nothing is written. Otherwise the changed tables and dates are
+written beside the old ones, and the file that names them is put in place last. Readers see all of a refresh or none.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+import json
+import logging
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions import payload as P
 from marquee.operators import merge as M
-from marquee.plans import gold, history
-from marquee.plans.silver import Silver, silver_daily_stat, silver_genre, silver_movie, silver_movie_genre
+from marquee.operators.dedup import latest_per_key
+from marquee.plans import gold
+from marquee.plans import silver as S
+from marquee.plans.silver import Silver
 from marquee.schemas import (
+    DAILY_STAT_COLUMNS,
     GENRE_RAW_COLUMNS,
     GENRE_RAW_DDL,
     MOVIE_RAW_COLUMNS,
@@ -41,24 +45,37 @@ from marquee.schemas import (
     SOURCE_ORDER,
 )
 
+logger = logging.getLogger(__name__)
+
 SILVER_TABLES = ("genre", "movie", "movie_genre", "movie_daily_stat")
-_MARKER = "_published"
+LINEAGE = ", src_pulled_at timestamp_ntz, src_id bigint"
 _BRONZE = {"movie_raw": MOVIE_RAW_DDL, "genre_raw": GENRE_RAW_DDL}
+_LOADED = ", response_id bigint, batch int, pull_date date"
+_SILVER = {
+    "genre": SILVER_GENRE[0],
+    "movie": f"{SILVER_MOVIE[0]}, genre_ids array<int>{LINEAGE}",
+    "movie_genre": SILVER_MOVIE_GENRE[0],
+    "movie_daily_stat": SILVER_DAILY_STAT[0] + LINEAGE,
+}
 
 
 class ConstraintViolation(RuntimeError):
-    """A refresh found a bad value or a key, not-null or foreign-key violation and published nothing."""
+    """A refresh found values or keys that the tables cannot take, named in ``problems``, and published nothing."""
 
+    def __init__(self, problems: Iterable[str]):
+        self.problems = sorted(set(problems))
+        super().__init__(f"refresh not published: {', '.join(self.problems)}")
 
-@contextmanager
-def _refused_values() -> Iterator[None]:
-    """Turn the errors that parsing raises on purpose into violations; other failures pass as they are."""
-    try:
-        yield
-    except PySparkException as error:
-        if "USER_RAISED_EXCEPTION" not in str(error):
-            raise
-        raise ConstraintViolation(f"refresh not published: {error}") from error
+
+@dataclass
+class Version:
+    """What makes up a published state: folders of each table, and the raw rows that it covers."""
+
+    number: int = 0
+    tables: dict[str, int] = field(default_factory=dict)
+    dates: dict[str, int] = field(default_factory=dict)
+    batch: int = -1
+    given_id: int | None = None
 
 
 @dataclass
@@ -67,6 +84,7 @@ class Warehouse:
     root: str
     external_movie_raw: list[str] = field(default_factory=list)
     external_genre_raw: list[str] = field(default_factory=list)
+    views: str | None = None
 
     # --- file system ----------------------------------------------------------------
 
@@ -88,49 +106,54 @@ class Warehouse:
         fs, hpath = self._fs(path)
         return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
-    def _remove_own(self, path: str) -> None:
-        """Delete a folder this warehouse wrote in the current run."""
-        fs, hpath = self._fs(path)
-        fs.delete(hpath, True)
-
     # --- bronze ---------------------------------------------------------------------
 
-    def _read(self, external: list[str], own: str, ddl: str) -> DataFrame:
-        paths = list(external) + ([own] if self.exists(own) else [])
-        if not paths:
-            return self.spark.createDataFrame([], ddl)
-        return self.spark.read.schema(ddl).parquet(*paths)
-
-    def movie_raw(self) -> DataFrame:
-        return self._read(self.external_movie_raw, self._path("bronze", "movie_raw"), MOVIE_RAW_DDL)
-
-    def genre_raw(self) -> DataFrame:
-        return self._read(self.external_genre_raw, self._path("bronze", "genre_raw"), GENRE_RAW_DDL)
-
     def _own_bronze(self, name: str) -> DataFrame | None:
         path = self._path("bronze", name)
-        ddl = _BRONZE[name] + ", response_id bigint, batch int"
-        return self.spark.read.schema(ddl).parquet(path) if self.exists(path) else None
+        return self.spark.read.schema(_BRONZE[name] + _LOADED).parquet(path) if self.exists(path) else None
+
+    def _log(self, name: str, external: list[str], after: Version | None = None) -> DataFrame:
+        """The raw log, or only the rows that the version ``after`` does not cover."""
+        after = after or Version()
+        parts = [self.spark.createDataFrame([], _BRONZE[name])]
+        if external:
+            given = self.spark.read.schema(_BRONZE[name]).parquet(*external)
+            parts.append(given if after.given_id is None else given.where(F.col("id") > after.given_id))
+        own = self._own_bronze(name)
+        if own is not None:
+            parts.append(own.where(F.col("batch") > after.batch).drop("response_id", "batch", "pull_date"))
+        return reduce(DataFrame.unionByName, parts[1:] or parts)
+
+    def movie_raw(self, after: Version | None = None) -> DataFrame:
+        return self._log("movie_raw", self.external_movie_raw, after)
+
+    def genre_raw(self) -> DataFrame:
+        return self._log("genre_raw", self.external_genre_raw)
 
     def loaded_responses(self) -> DataFrame:
         """Ids of landed responses already appended (appended rows carry their response id)."""
-        ids = [t.select("response_id") for t in map(self._own_bronze, ("movie_raw", "genre_raw")) if t is not None]
-        if not ids:
-            return self.spark.createDataFrame([], "response_id bigint")
-        return ids[0].unionByName(ids[1]).distinct() if len(ids) == 2 else ids[0].distinct()
+        ids = [t.select("response_id") for t in map(self._own_bronze, _BRONZE) if t is not None]
+        return reduce(DataFrame.unionByName, ids or [self.spark.createDataFrame([], "response_id bigint")]).distinct()
+
+    def last_batch_number(self) -> int:
+        found = [child for name in _BRONZE for child in self._children(self._path("bronze", name))]
+        return max((int(child[6:]) for child in found if child.startswith("batch=")), default=0)
 
     def next_batch_number(self) -> int:
-        numbers = [t.agg(F.max("batch")).first()[0] for t in map(self._own_bronze, ("movie_raw", "genre_raw")) if t is not None]
-        return max([n for n in numbers if n is not None], default=0) + 1
+        return self.last_batch_number() + 1
 
     def bronze_batch(self, name: str, batch: int) -> DataFrame:
         table = self._own_bronze(name)
         if table is None:
-            return self.spark.createDataFrame([], _BRONZE[name] + ", response_id bigint, batch int")
+            return self.spark.createDataFrame([], _BRONZE[name] + _LOADED)
         return table.filter(F.col("batch") == batch)
 
-    def append_bronze(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self._path("bronze", name))
+    def append_bronze(self, name: str, rows: DataFrame, batch: int | None = None) -> int:
+        """Append rows as one batch, in a folder for each day of pulling; returns the batch's number."""
+        batch = batch or self.next_batch_number()
+        dated = rows.withColumn("batch", F.lit(batch)).withColumn("pull_date", F.to_date("pulled_at"))
+        dated.write.mode("append").partitionBy("batch", "pull_date").parquet(self._path("bronze", name))
+        return batch
 
     def write_table(
         self, name: str, rows: DataFrame, mode: str = "overwrite", partition_by: str | None = None
@@ -149,66 +172,60 @@ class Warehouse:
     # --- silver versions ------------------------------------------------------------
 
     def versions(self) -> list[int]:
-        found = []
-        for child in self._children(self._path("silver")):
-            if child.startswith("v=") and self.exists(self._path("silver", child, _MARKER)):
-                found.append(int(child[2:]))
-        return sorted(found)
+        names = self._children(self._path("silver", "published"))
+        return sorted(int(name[:-5]) for name in names if name.endswith(".json"))
 
     def current_version(self) -> int | None:
         published = self.versions()
         return published[-1] if published else None
 
-    def _table_path(self, version: int, table: str) -> str:
-        return self._path("silver", f"v={version:06d}", table)
+    def version(self, number: int | None = None) -> Version | None:
+        """How a published version is made up; the current one by default, None before any refresh."""
+        number = self.current_version() if number is None else number
+        if number is None:
+            return None
+        fs, path = self._fs(self._path("silver", "published", f"{number:06d}.json"))
+        stream = fs.open(path)
+        try:
+            return Version(**json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
+        finally:
+            stream.close()
+
+    def _publish(self, version: Version) -> None:
+        name = self._path("silver", "published", f"{version.number:06d}")
+        fs, unfinished = self._fs(name + ".unfinished")
+        stream = fs.create(unfinished, True)
+        stream.write(bytearray(json.dumps(vars(version)).encode()))
+        stream.close()
+        if not fs.rename(unfinished, self._fs(name + ".json")[1]):
+            raise RuntimeError(f"another refresh published version {version.number} first")
+        if self.views is not None:
+            gold.register_star_schema(self.spark, self.silver(), self.views)
+
+    def _table_path(self, table: str, version: int) -> str:
+        return self._path("silver", table, f"v={version}")
+
+    def _stored(self, version: Version, table: str) -> DataFrame:
+        if table not in version.tables:
+            return self.spark.createDataFrame([], _SILVER[table])
+        return self.spark.read.schema(_SILVER[table]).parquet(self._table_path(table, version.tables[table]))
+
+    def daily_stats(self, version: Version, dates: Iterable[str] | None = None) -> DataFrame:
+        """The stored daily stats, reading only the folders of the given dates."""
+        base = self._path("silver", "movie_daily_stat")
+        chosen = version.dates if dates is None else set(dates) & version.dates.keys()
+        if not chosen:
+            return self.spark.createDataFrame([], _SILVER["movie_daily_stat"])
+        paths = [f"{base}/v={version.dates[date]}/snapshot_date={date}" for date in sorted(chosen)]
+        stored = self.spark.read.schema(_SILVER["movie_daily_stat"] + ", v int").option("basePath", base).parquet(*paths)
+        return stored.select(*DAILY_STAT_COLUMNS, *SOURCE_ORDER)
 
     def silver(self, version: int | None = None) -> Silver | None:
         """The published silver tables (with lineage columns), or None before any refresh."""
-        version = self.current_version() if version is None else version
-        if version is None:
+        published = self.version(version)
+        if published is None:
             return None
-        # With the schema given, a table without rows, which leaves no files, can be read too.
-        tables = zip(SILVER_TABLES, self._silver_ddls(), strict=True)
-        return Silver(*[self.spark.read.schema(ddl).parquet(self._table_path(version, t)) for t, ddl in tables])
-
-    @staticmethod
-    def _silver_ddls() -> list[str]:
-        lineage = ", src_pulled_at timestamp_ntz, src_id bigint"
-        return [SILVER_GENRE[0], SILVER_MOVIE[0] + lineage, SILVER_MOVIE_GENRE[0], SILVER_DAILY_STAT[0] + lineage]
-
-    def empty_silver(self) -> Silver:
-        return Silver(*[self.spark.createDataFrame([], ddl) for ddl in self._silver_ddls()])
-
-    def publish_silver(self, tables: Silver) -> int:
-        """Write a new version, check it, then mark it current. Raises on violations."""
-        version = (max(self._all_version_numbers(), default=0)) + 1
-        with _refused_values():
-            tables.genre.write.parquet(self._table_path(version, "genre"))
-            tables.movie.write.parquet(self._table_path(version, "movie"))
-            tables.movie_genre.write.parquet(self._table_path(version, "movie_genre"))
-            # Rebalancing gives a small date one file and splits a large one over several tasks.
-            by_date = tables.daily_stat.hint("rebalance", "snapshot_date")
-            by_date.write.partitionBy("snapshot_date").parquet(self._table_path(version, "movie_daily_stat"))
-        staged = self.silver(version)
-        violations = history.silver_constraint_violations(staged).filter(F.col("violations") > 0).collect()
-        if violations:
-            self._remove_own(self._path("silver", f"v={version:06d}"))
-            found = ", ".join(f"{r.table_name}.{r.check_name}={r.violations}" for r in violations)
-            raise ConstraintViolation(f"refresh not published: {found}")
-        self.spark.createDataFrame([(version,)], "version int").write.parquet(
-            self._path("silver", f"v={version:06d}", _MARKER)
-        )
-        return version
-
-    def staged(self, tables: Silver) -> Silver:
-        """The same tables, computed once and read back, for a merge that uses them several times."""
-        folder, frames = f"staging-{uuid.uuid4().hex[:12]}", vars(tables).values()
-        read = []
-        for name, ddl, frame in zip(SILVER_TABLES, self._silver_ddls(), frames, strict=True):
-            with _refused_values():
-                frame.write.parquet(self._path(folder, name))
-            read.append(self.spark.read.schema(ddl).parquet(self._path(folder, name)))
-        return Silver(*read)
+        return Silver(*(self._stored(published, name) for name in SILVER_TABLES[:3]), self.daily_stats(published))
 
     # --- the warehouse as a whole -----------------------------------------------------
 
@@ -218,12 +235,15 @@ class Warehouse:
             if not self.exists(self._path("bronze", name)):
                 self.append_bronze(name, self.spark.createDataFrame([], ddl))
         if self.current_version() is None:
-            self.publish_silver(self.empty_silver())
+            self._publish(Version(1))
 
     def load(self, movie_raw: DataFrame, genre_raw: DataFrame) -> None:
-        """Append the raw rows whose ids the bronze tables lack."""
-        self.append_bronze("movie_raw", movie_raw.join(self.movie_raw().select("id"), "id", "left_anti"))
-        self.append_bronze("genre_raw", genre_raw.join(self.genre_raw().select("id"), "id", "left_anti"))
+        """Append the raw rows whose ids the bronze tables lack; ids given to landed responses do not count."""
+        batch = self.next_batch_number()
+        for name, rows in (("movie_raw", movie_raw), ("genre_raw", genre_raw)):
+            known = self._own_bronze(name)
+            new = rows if known is None else rows.join(known.where("response_id IS NULL").select("id"), "id", "left_anti")
+            self.append_bronze(name, new, batch)
 
     def catalog(self) -> DataFrame:
         """One row per table and view: layer, relation, kind, columns, row_count."""
@@ -232,7 +252,7 @@ class Warehouse:
         frames += [("bronze", "genre_raw", "table", self.genre_raw().select(*GENRE_RAW_COLUMNS))]
         tables = (silver.genre, silver.movies, silver.movie_genre, silver.facts)
         frames += [("silver", name, "table", table) for name, table in zip(SILVER_TABLES, tables, strict=True)]
-        views = gold.register_star_schema(self.spark, silver)
+        views = gold.register_star_schema(self.spark, silver, self.views or "")
         frames += [("gold", name, "view", self.spark.table(view)) for name, view in views.items()]
         return reduce(
             DataFrame.unionAll,
@@ -248,43 +268,125 @@ class Warehouse:
             ],
         )
 
-    def _all_version_numbers(self) -> list[int]:
-        return [int(c[2:]) for c in self._children(self._path("silver")) if c.startswith("v=")]
 
+def _newer(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows that the stored table lacks or holds in an older form."""
+    known = stored.select(*keys, F.struct(*SOURCE_ORDER).alias("_stored"))
+    newer = F.col("_stored").isNull() | (F.struct(*SOURCE_ORDER) > F.col("_stored"))
+    return rows.join(known, keys, "left").where(newer).drop("_stored")
 
-def merge_silver(current: Silver, computed: Silver) -> Silver:
-    """Merge freshly computed tables into the current state.
 
-    Genre, movie and daily-stat rows with a known key are overwritten in every column;
-    bridge pairs are only ever added.
-    """
-    return Silver(
-        genre=M.upsert(current.genre, computed.genre, ["genre_id"]),
-        movie=M.upsert(current.movie, computed.movie, ["movie_id"]),
-        movie_genre=M.insert_if_absent(current.movie_genre, computed.movie_genre, ["movie_id", "genre_id"]),
-        daily_stat=M.upsert(current.daily_stat, computed.daily_stat, ["movie_id", "snapshot_date"]),
+def changed_movies(movie_raw: DataFrame, stored: DataFrame) -> DataFrame:
+    """Movies whose newest payload is in ``movie_raw``: the movie columns, genre_ids and problems."""
+    latest = S.latest_payload_per_movie(movie_raw).withColumnsRenamed({"pulled_at": "src_pulled_at", "id": "src_id"})
+    latest = _newer(latest, stored, ["movie_id"]).withColumn("a", P.movie_attributes(F.col("raw_payload")))
+    genre_ids = F.coalesce(F.array_distinct(F.array_compact(P.movie_genre_ids(F.col("raw_payload")))), F.array().cast("array<int>"))
+    missing = F.when(F.col("a.title").isNull(), "missing_title")
+    bad_date = F.when(P.is_bad_release_date(F.col("a.release_date")), "bad_release_date")
+    rows = latest.select("movie_id", "a.*", genre_ids.alias("genre_ids"), *SOURCE_ORDER, F.array_compact(F.array(missing, bad_date)).alias("problems"))
+    return rows.withColumn("release_date", P.release_date(F.col("release_date"), strict=False))
+
+
+def changed_stats(movie_raw: DataFrame, stored: DataFrame) -> DataFrame:
+    """Movie days whose newest payload is in ``movie_raw``: the daily-stat columns and problems."""
+    metrics = {"popularity": False, "vote_average": False, "vote_count": True}
+    bad = reduce(lambda a, b: a | b, [P.is_bad_metric(F.col(f"m.{name}"), integral) for name, integral in metrics.items()])
+    rows = S.with_snapshot_date(movie_raw).select(
+        F.col("tmdb_id").alias("movie_id"), "snapshot_date", F.col("pulled_at").alias("src_pulled_at"), F.col("id").alias("src_id"),
+        P.movie_metrics(F.col("raw_payload")).alias("m"),
     )
+    latest = _newer(latest_per_key(rows, ["movie_id", "snapshot_date"], SOURCE_ORDER), stored, ["movie_id", "snapshot_date"])
+    values = [P.metric_decimal(F.col(f"m.{name}")).cast("int" if integral else P.METRIC_DECIMAL).alias(name) for name, integral in metrics.items()]
+    return latest.select("movie_id", "snapshot_date", *values, *SOURCE_ORDER, F.when(bad, F.array(F.lit("bad_number"))).alias("problems"))
+
+
+def merged_genres(warehouse: Warehouse, stored: dict[int, str]) -> tuple[int, dict[int, str]]:
+    """Number of genres in the newest genre document, and the genre table after merging them."""
+    listed = [tuple(row) for row in S.silver_genre(warehouse.genre_raw(), strict=False).collect()]
+    if any(None in row for row in listed):
+        raise ConstraintViolation(["genre_without_id_or_name"])
+    if len(dict(listed)) < len(listed):
+        raise ConstraintViolation(["repeated_genre"])
+    return len(listed), stored | dict(listed)
+
+
+def apply_log(warehouse: Warehouse, rebuild: bool = False, candidate: DataFrame | None = None) -> tuple[Version, int]:
+    """Bring the silver tables up to date with the raw log; the published version and the genres of the newest document.
+
+    ``candidate`` holds raw rows that are appended to the log only if the tables can take them. Raises
+    :class:`ConstraintViolation`, with log and tables unchanged, if they or other new rows cannot be stored.
+    """
+    spark, before = warehouse.spark, warehouse.version()
+    current = Version() if rebuild or before is None else before
+    movie_raw = warehouse.movie_raw(current)
+    if candidate is not None:
+        movie_raw = movie_raw.unionByName(candidate.select(*MOVIE_RAW_COLUMNS))
+    stored_genres = {row.genre_id: row.genre_name for row in warehouse._stored(current, "genre").collect()}
+    listed, genres = merged_genres(warehouse, stored_genres)
+    genre = spark.createDataFrame(list(genres.items()), SILVER_GENRE[0])
+
+    touched = S.with_snapshot_date(movie_raw).groupBy("snapshot_date").agg(F.max("id").alias("last_id")).collect()
+    dates = {str(row.snapshot_date) for row in touched}
+    old_movies, old_stats = warehouse._stored(current, "movie"), warehouse.daily_stats(current, dates)
+    movies, stats = changed_movies(movie_raw, old_movies).persist(), changed_stats(movie_raw, old_stats).persist()
+    try:
+        # The genre table holds what documents list, so its ids are few.
+        unknown = F.array_except("genre_ids", F.lit(list(genres)).cast("array<int>")) if genres else F.col("genre_ids")
+        found = movies.select("problems", (F.size(unknown) > 0).alias("unknown"), F.lit(None).cast("date").alias("date"))
+        found = found.unionByName(stats.select("problems", F.lit(False).alias("unknown"), F.col("snapshot_date").alias("date")))
+        seen = found.agg(
+            F.array_distinct(F.flatten(F.collect_set("problems"))).alias("problems"),
+            F.coalesce(F.bool_or("unknown"), F.lit(False)).alias("unknown"),
+            F.count_if(F.col("date").isNull()).alias("movies"),
+            F.collect_set("date").alias("dates"),
+        ).first()
+        if problems := [*seen.problems, *["unknown_genre"] * seen.unknown]:
+            raise ConstraintViolation(problems)
+
+        last = warehouse.last_batch_number()
+        if candidate is not None:
+            last = warehouse.append_bronze("movie_raw", candidate)
+        external = warehouse.external_movie_raw and spark.read.schema(MOVIE_RAW_DDL).parquet(*warehouse.external_movie_raw)
+        given = current.given_id if current.given_id is not None or not external else external.agg(F.max("id")).first()[0]
+        number = (before.number if before else 0) + 1
+        new = Version(number, dict(current.tables), dict(current.dates), last, given)
+        if genres != stored_genres:
+            _write(warehouse, genre.coalesce(1), "genre", new)
+        if seen.movies:
+            rows = movies.drop("problems")
+            _write(warehouse, M.upsert(old_movies, rows, ["movie_id"]), "movie", new)
+            pairs = rows.select("movie_id", F.explode("genre_ids").alias("genre_id"))
+            _write(warehouse, M.insert_if_absent(warehouse._stored(current, "movie_genre"), pairs, ["movie_id", "genre_id"]), "movie_genre", new)
+        if seen.dates:
+            changed = {str(date): number for date in seen.dates}
+            merged = M.upsert(warehouse.daily_stats(current, changed), stats.drop("problems"), ["movie_id", "snapshot_date"])
+            # Rebalancing gives a small date one file and splits a large one over several tasks.
+            merged.hint("rebalance", "snapshot_date").write.partitionBy("snapshot_date").parquet(warehouse._table_path("movie_daily_stat", number))
+            new.dates |= changed
+        warehouse._publish(new)
+        return new, listed
+    finally:
+        movies.unpersist()
+        stats.unpersist()
+
+
+def _write(warehouse: Warehouse, rows: DataFrame, table: str, version: Version) -> None:
+    rows.write.parquet(warehouse._table_path(table, version.number))
+    version.tables[table] = version.number
 
 
 def refresh_silver(warehouse: Warehouse, rebuild: bool = False) -> DataFrame:
-    """Recompute the silver tables from all of bronze, merge, check and publish.
+    """Merge the raw rows since the last refresh into the silver tables, or replace the tables with ``rebuild``.
 
-    Returns one row per table with the number of rows the refresh computed for it. Running
-    it twice on the same bronze leaves the same tables and counts. A value that a table cannot
-    take fails the refresh, and so does a genre id that no genre has; nothing is published then.
+    Returns one row per table with the number of rows that the whole log gives for it. Running it twice on the same
+    log leaves the same tables and counts. A value that a table cannot take fails the refresh, and so does a genre id
+    that no genre has; nothing is published then.
     """
-    movie_raw = warehouse.movie_raw()
-    genre = silver_genre(warehouse.genre_raw())
-    computed = Silver(genre, silver_movie(movie_raw), silver_movie_genre(movie_raw), silver_daily_stat(movie_raw))
-    current = None if rebuild else warehouse.silver()
-    if current is None:
-        computed = warehouse.silver(warehouse.publish_silver(computed))
-    else:
-        computed = warehouse.staged(computed)
-        warehouse.publish_silver(merge_silver(current, computed))
-    frames = [computed.genre, computed.movie, computed.movie_genre, computed.daily_stat]
-    counts = [(name, frame.count()) for name, frame in zip(SILVER_TABLES, frames)]
-    return warehouse.spark.createDataFrame(counts, "table_name string, source_rows bigint")
+    version, genres = apply_log(warehouse, rebuild)
+    movie, stats = warehouse._stored(version, "movie"), warehouse.daily_stats(version)
+    found = movie.agg(F.count("*"), F.coalesce(F.sum(F.size("genre_ids")), F.lit(0))).first()
+    counts = zip(SILVER_TABLES, (genres, *found, stats.count()), strict=True)
+    return warehouse.spark.createDataFrame(list(counts), "table_name string, source_rows bigint")
 
 
 def stale_keys(genre: DataFrame, movie_genre: DataFrame, rebuilt: Silver) -> DataFrame:
@@ -295,6 +397,3 @@ def stale_keys(genre: DataFrame, movie_genre: DataFrame, rebuilt: Silver) -> Dat
     columns = ["table_name", "movie_id", "genre_id", "genre_name"]
     genres = genres.select(F.lit("genre").alias("table_name"), F.lit(None).cast("bigint").alias("movie_id"), "genre_id", "genre_name")
     return genres.select(columns).unionByName(pairs.withColumn("table_name", F.lit("movie_genre")).select(columns)).distinct()
-
-
-__all__ = ["Warehouse", "ConstraintViolation", "merge_silver", "refresh_silver", "stale_keys", "SOURCE_ORDER"]
