@@ -1,6 +1,7 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the raw tables
 (``movie_raw.parquet``, ``genre_raw.parquet``, ``page_response.parquet``) and returns
-the job's result as a DataFrame.
+the job's result as a DataFrame. Jobs over the normalized tables also take the root of a
+stored warehouse as folder; they then read its current tables instead of the raw logs.
 
 Read-only jobs are lazy: nothing runs until the caller acts on the DataFrame. Jobs that
 write (refresh, ingest, outbox, replays, streams) do their writing under a fresh folder
@@ -20,6 +21,7 @@ from marquee.plans import gold as G
 from marquee.plans import history as H
 from marquee.plans import incremental as I
 from marquee.plans import replay as R
+from marquee.plans import runs as U
 from marquee.plans import silver as S
 from marquee.plans import warehouse as W
 from marquee.schemas import DAILY_STAT_COLUMNS
@@ -30,6 +32,10 @@ logger = logging.getLogger(__name__)
 
 
 def _silver(spark: SparkSession, folder: str) -> S.Silver:
+    """The stored tables, if ``folder`` is the root of a warehouse, else tables computed from the raw logs in it."""
+    stored = W.Warehouse(spark, folder).silver()
+    if stored is not None:
+        return stored
     return S.build_silver(raw.movie_raw(spark, folder), raw.genre_raw(spark, folder))
 
 
@@ -209,19 +215,22 @@ def digest_caption_escaped(spark: SparkSession, folder: str) -> DataFrame:
     return D.digest_caption_by_date(s.facts, s.movies, s.movie_genre, s.genre, escape=True, signed=True)
 
 
-def daily_digest(spark: SparkSession, folder: str) -> DataFrame:
-    """Compose the latest date's digest message and append it to the outbox table."""
+def daily_digest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Compose the latest date's digest message and append it to the outbox of the warehouse at ``root``."""
     s = _silver(spark, folder)
-    warehouse = W.Warehouse(spark, fresh_folder(spark, "warehouse"))
-    warehouse.write_table("outbox", D.daily_digest(s.facts, s.movies, s.movie_genre, s.genre), mode="append")
-    return warehouse.read_table("outbox")
+    return _queued(spark, root, D.daily_digest(s.facts, s.movies, s.movie_genre, s.genre))
 
 
-def digest_outbox_by_date(spark: SparkSession, folder: str) -> DataFrame:
-    """Write one digest message per snapshot date to the outbox table."""
+def digest_outbox_by_date(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Append one digest message per snapshot date to the outbox of the warehouse at ``root``."""
     s = _silver(spark, folder)
-    warehouse = W.Warehouse(spark, fresh_folder(spark, "warehouse"))
-    warehouse.write_table("outbox", D.digest_outbox_by_date(s.facts, s.movies, s.movie_genre, s.genre))
+    return _queued(spark, root, D.digest_outbox_by_date(s.facts, s.movies, s.movie_genre, s.genre))
+
+
+def _queued(spark: SparkSession, root: str | None, messages: DataFrame) -> DataFrame:
+    """Append messages to the outbox; returns all that it holds."""
+    warehouse = W.Warehouse(spark, root or fresh_folder(spark, "warehouse"))
+    warehouse.write_table("outbox", messages, mode="append")
     return warehouse.read_table("outbox")
 
 
@@ -315,6 +324,16 @@ def rebuild_silver(spark: SparkSession, folder: str, root: str | None = None) ->
     return W.stale_keys(genre, movie_genre, warehouse.silver())
 
 
+def load_backlog(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load a second collector's waiting rows into the warehouse, each load wholly or not at all; one row per load."""
+    return U.load_backlog(_warehouse(spark, folder, root), raw.movie_backlog(spark, folder))
+
+
+def daily_runs(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Ingest, refresh and digest for each day on which responses landed, on one warehouse; one row per day."""
+    return U.daily_runs(_warehouse(spark, folder, root), raw.page_response(spark, folder))
+
+
 def _after_batch(spark: SparkSession, folder: str) -> tuple[W.Warehouse, S.Silver, DataFrame, DataFrame]:
     warehouse = _warehouse(spark, folder)
     W.refresh_silver(warehouse)

@@ -258,6 +258,16 @@ def digest_outbox_by_date(
     return outbox_messages(captions, channel, image_base)
 
 
+def rank_changes_on(facts: DataFrame, movies: DataFrame, date: str) -> DataFrame:
+    """Rank changes of one date. Besides it, only the dates on which its movies were last seen are ranked."""
+    today = F.lit(date).cast("date")
+    listed = facts.where(F.col("snapshot_date") == today).select("movie_id")
+    earlier = facts.where(F.col("snapshot_date") < today).select("movie_id", "snapshot_date").join(listed, "movie_id", "left_semi")
+    last_seen = earlier.groupBy("movie_id").agg(F.max("snapshot_date").alias("date")).select("date").distinct().collect()
+    needed = facts.where(F.col("snapshot_date").isin(today, *(row.date for row in last_seen)))
+    return rank_change(needed, movies).where(F.col("snapshot_date") == today)
+
+
 def daily_digest(
     facts: DataFrame,
     movies: DataFrame,
@@ -265,15 +275,19 @@ def daily_digest(
     genre: DataFrame,
     channel: str = DEFAULT_CHANNEL,
     image_base: str = IMAGE_BASE,
+    date: str | None = None,
 ) -> DataFrame:
     """The outbox message for the latest snapshot date (no row when there are no facts).
 
-    Only the latest date's trending and genre rows are computed; movers still use each
-    movie's whole history for its previous rank.
+    With ``date``, the latest one where it is known, only the dates that the message needs are read from a table
+    stored by date. Otherwise movers use each movie's whole history for its previous rank.
     """
-    latest = on_latest_date(facts)
+    if date is None:
+        latest = on_latest_date(facts)
+        changes = rank_change(facts, movies).filter(F.col("snapshot_date") == latest_date(facts))
+    else:
+        latest = facts.where(F.col("snapshot_date") == F.lit(date).cast("date"))
+        changes = rank_changes_on(facts, movies, date)
     trending = top_trending_by_date(latest, movies)
-    changes = rank_change(facts, movies).filter(F.col("snapshot_date") == latest_date(facts))
-    movers = biggest_movers_by_date(changes)
     genres = top_genre_by_date(latest, bridge, genre)
-    return outbox_messages(digest_captions(trending, movers, genres), channel, image_base)
+    return outbox_messages(digest_captions(trending, biggest_movers_by_date(changes), genres), channel, image_base)

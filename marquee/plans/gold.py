@@ -2,8 +2,9 @@
 
 ``dim_movie``, ``dim_genre`` and ``fact_movie_snapshot`` pass their silver table through;
 ``dim_date`` holds only the observed snapshot dates; ``movie_with_genres`` flattens each
-movie with its sorted genre names. :func:`register_star_schema` publishes them as views,
-so they always show the current tables.
+movie with its sorted genre names. :func:`register_star_schema` publishes them as views over
+views of the silver tables. A warehouse that has ``views`` set replaces the latter whenever it publishes,
+so a star-schema view made before a refresh shows the refreshed rows.
 """
 
 from __future__ import annotations
@@ -27,12 +28,6 @@ def date_parts(date: str = "snapshot_date") -> list:
     ]
 
 
-def dim_date(facts: DataFrame) -> DataFrame:
-    """One row per distinct snapshot date that has a snapshot (not a full calendar)."""
-    dates = facts.select("snapshot_date").distinct()
-    return dates.select(F.col("snapshot_date").alias("date"), *date_parts())
-
-
 def movie_with_genres(movies: DataFrame, bridge: DataFrame, genre: DataFrame) -> DataFrame:
     """Each movie with its genre names sorted by code point, nulls last.
 
@@ -48,25 +43,32 @@ def movie_with_genres(movies: DataFrame, bridge: DataFrame, genre: DataFrame) ->
     return grouped.select("movie_id", "title", "release_date", genres.alias("genres"))
 
 
-def star_schema(silver: Silver) -> dict[str, DataFrame]:
-    facts = silver.facts
-    return {
-        "dim_movie": silver.movies,
-        "dim_genre": silver.genre.select("genre_id", "genre_name"),
-        "dim_date": dim_date(facts),
-        "fact_movie_snapshot": facts,
-        "movie_with_genres": movie_with_genres(silver.movies, silver.movie_genre, silver.genre),
-    }
+#: What each star-schema view selects; {0} stands for the prefix of the views of the silver tables.
+VIEW_TEXTS = {
+    "dim_movie": "SELECT * FROM {0}movie",
+    "dim_genre": "SELECT * FROM {0}genre",
+    "dim_date": """
+        SELECT date, CAST(weekday(date) + 1 AS INT) AS day_of_week, month(date) AS month, year(date) AS year,
+               weekday(date) > 4 AS is_weekend
+        FROM (SELECT DISTINCT snapshot_date AS date FROM {0}movie_daily_stat)""",
+    "fact_movie_snapshot": "SELECT * FROM {0}movie_daily_stat",
+    "movie_with_genres": "SELECT * FROM {0}movie_with_genres",
+}
 
 
 def register_star_schema(spark: SparkSession, silver: Silver, prefix: str = "") -> dict[str, str]:
     """Create or replace the five star-schema views; returns view name by table name."""
-    names = {}
-    for name, frame in star_schema(silver).items():
-        view = f"{prefix}{name}"
-        frame.createOrReplaceTempView(view)
-        names[name] = view
-    return names
+    tables = {
+        "genre": silver.genre.select("genre_id", "genre_name"),
+        "movie": silver.movies,
+        "movie_daily_stat": silver.facts,
+        "movie_with_genres": movie_with_genres(silver.movies, silver.movie_genre, silver.genre),
+    }
+    for name, table in tables.items():
+        table.createOrReplaceTempView(f"{prefix}silver_{name}")
+    for name, text in VIEW_TEXTS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {prefix}{name} AS {text.format(prefix + 'silver_')}")
+    return {name: f"{prefix}{name}" for name in STAR_VIEWS}
 
 
 def view(spark: SparkSession, silver: Silver, name: str, prefix: str = "") -> DataFrame:

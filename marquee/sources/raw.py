@@ -30,3 +30,8 @@ def genre_raw(spark: SparkSession, folder: str) -> DataFrame:
 def page_response(spark: SparkSession, folder: str) -> DataFrame:
     """Landed API responses: response_id, endpoint, page, fetched_at, landed_at, status, body."""
     return read_table(spark, folder, "page_response")
+
+
+def movie_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows of a second collector that wait to be loaded; columns as in the raw movie log."""
+    return read_table(spark, folder, "movie_backlog")
