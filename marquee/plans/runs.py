@@ -7,6 +7,7 @@ step stay in Spark. Each step starts from the tables and logs that the one befor
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
@@ -33,14 +34,24 @@ def start(warehouse: Warehouse) -> None:
         logger.warning("%s", refused)
 
 
-def table_sizes(warehouse: Warehouse) -> tuple[int, int, int]:
-    """Rows of the stored movie, movie_genre and daily-stat tables."""
-    silver = warehouse.silver()
-    if silver is None:
-        return 0, 0, 0
-    named = enumerate((silver.movie, silver.movie_genre, silver.daily_stat))
-    first, *others = [table.agg(F.lit(i).alias("i"), F.count("*").alias("n")) for i, table in named]
-    return tuple(row.n for row in sorted(first.unionAll(others[0]).unionAll(others[1]).collect()))
+class TableSizes:
+    """Rows of the stored movie, movie_genre and daily-stat tables; only what a new version changed is counted again."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse, self.known = warehouse, {}
+
+    def now(self) -> tuple[int, int, int]:
+        version = self.warehouse.version() or Version()
+        parts = {(name, version.tables[name]) for name in ("movie", "movie_genre") if name in version.tables}
+        new = [self.warehouse._stored(version, name).select(F.lit(name).alias("part")) for name, _ in parts - self.known.keys()]
+        if dates := [date for date in version.dates.items() if date not in self.known]:
+            new.append(self.warehouse.daily_stats(version, dict(dates)).select(F.col("snapshot_date").cast("string").alias("part")))
+        if new:
+            current = version.tables | version.dates
+            counted = reduce(DataFrame.unionAll, new).groupBy("part").count().collect()
+            self.known |= dict.fromkeys(parts - self.known.keys(), 0) | {(row.part, current[row.part]): row["count"] for row in counted}
+        of = [self.known.get((name, version.tables.get(name)), 0) for name in ("movie", "movie_genre")]
+        return *of, sum(self.known[date] for date in version.dates.items())
 
 
 def load_backlog(warehouse: Warehouse, backlog: DataFrame) -> DataFrame:
@@ -52,7 +63,7 @@ def load_backlog(warehouse: Warehouse, backlog: DataFrame) -> DataFrame:
     start(warehouse)
     loads = backlog.groupBy("pulled_at").agg(F.count("*").alias("rows"), F.min("id").alias("first"), F.max("id").alias("last"))
     top = warehouse.movie_raw().agg(F.max("id")).first()[0] or 0
-    sizes, result = table_sizes(warehouse), []
+    sizes, result = TableSizes(warehouse), []
     for load in sorted(loads.collect()):
         rows = backlog.where(F.col("pulled_at") == F.lit(load.pulled_at).cast("timestamp_ntz"))
         rows = rows.withColumn("id", F.col("id") - F.lit(load.first) + F.lit(top + 1))
@@ -60,10 +71,9 @@ def load_backlog(warehouse: Warehouse, backlog: DataFrame) -> DataFrame:
         try:
             apply_log(warehouse, candidate=rows)
             top += load.last - load.first + 1
-            sizes = table_sizes(warehouse)
         except ConstraintViolation as refused:
             problems = refused.problems
-        result.append((load.pulled_at, load.rows, not problems, problems, *sizes))
+        result.append((load.pulled_at, load.rows, not problems, problems, *sizes.now()))
     return warehouse.spark.createDataFrame(result, LOADS)
 
 
