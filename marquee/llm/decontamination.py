@@ -155,10 +155,11 @@ def find_benchmark_items(
 ) -> DataFrame:
     """Pairs of a document and a benchmark item (item_id, text) that it holds.
 
-    Columns: doc_id, item_id, n_windows (of the item, found in the document), item_windows, share.
+    Columns: doc_id, item_id, n_windows (of the item, found in the document), item_windows, share, item_words.
     A pair is returned if the share of the item's windows is at least ``least_share``. An item under
     ``width`` words is one window of its own length. Items that are mostly slots are only found word for
-    word. Null and empty texts match nothing; rows with equal keys are taken together.
+    word. A very short item can stand in any text by chance, so its number of words tells how much a match
+    proves. Null and empty texts match nothing; rows with equal keys are taken together.
     Tasks get the hashes of ``most_hashes`` windows at most; a larger benchmark takes several passes.
     """
     spark, rows = docs.sparkSession, keyed_bytes(docs, id_column, text_column)
@@ -174,9 +175,9 @@ def find_benchmark_items(
     pairs = F.size(F.array_distinct(F.arrays_zip("item_slots", "slots")))
     consistent = (pairs == F.size(F.array_distinct("item_slots"))) & (pairs == F.size(F.array_distinct("slots")))
     matched = found.join(items, "hash").where(consistent).groupBy("doc_id", "item_id").agg(F.count_distinct("item_at").alias("n_windows"))
-    sizes = items.groupBy("item_id").agg(F.count("*").alias("item_windows"))
+    sizes = items.groupBy("item_id").agg(F.count("*").alias("item_windows"), F.max(F.col("item_at") + F.col("words")).alias("item_words"))
     share = F.col("n_windows") / F.col("item_windows")
-    return matched.join(sizes, "item_id").withColumn("share", share).where(share >= least_share).select("doc_id", "item_id", "n_windows", "item_windows", "share")
+    return matched.join(sizes, "item_id").withColumn("share", share).where(share >= least_share).select("doc_id", "item_id", "n_windows", "item_windows", "share", "item_words")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

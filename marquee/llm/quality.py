@@ -21,6 +21,8 @@ SPACES = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
 CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 MARKS = b"!?;:()[]{}\"/\\=+_~^@`"
+#: Share of bad texts among those that fit the forest.
+BAD_SHARE = 0.02
 CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 
@@ -114,10 +116,14 @@ class IsolationForest:
 
 
 def best_threshold(scores: np.ndarray, good: np.ndarray, cost: float) -> float:
-    """The limit that rejects the most bad rows, where losing a share of the good ones costs ``cost`` times as much."""
+    """The limit that rejects the most bad rows, where losing a share of the good ones costs ``cost`` times as much.
+
+    It lies midway between the last score that it lets pass and the first that it rejects, for new texts score a little apart.
+    """
     limits = np.unique(np.append(scores, 1.0))
     beyond = [1 - np.searchsorted(np.sort(scores[kind]), limits, side="right") / max(kind.sum(), 1) for kind in (good, ~good)]
-    return float(limits[np.argmax(beyond[1] - cost * beyond[0])])
+    best = int(np.argmax(beyond[1] - cost * beyond[0]))
+    return float(limits[best : best + 2].mean())
 
 
 def _statistics(docs: DataFrame, judge=None) -> DataFrame:
@@ -160,8 +166,8 @@ def fit_quality(
     """Learn from labelled documents what is unusual.
 
     ``labels`` (doc_id, quality: 1 for good) is read for ``sample_rows`` labelled documents at
-    most, chosen by a hash of their ids: they fit the forest and set the threshold, for which losing a
-    share of good documents is ``cost`` times as bad as keeping that share of bad ones.
+    most, chosen by a hash of their ids. Half of them fit the forest and the others set the threshold, for which
+    losing a share of good documents is ``cost`` times as bad as keeping that share of bad ones.
     """
     usable = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select("doc_id", "quality")
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows)
@@ -172,8 +178,12 @@ def fit_quality(
         return QualityModel(None, 1.0)
     known = sorted((tuple(k.shares), k.quality) for k in known)
     shares, good = np.array([s for s, _ in known]), np.array([q == 1 for _, q in known], bool)
-    forest = IsolationForest.fit(shares)
-    return QualityModel(forest, best_threshold(forest.score(shares), good, cost))
+    fitting, judged = np.array_split(np.random.default_rng(3).permutation(len(shares)), 2)
+    # Bad texts are much alike; were there many, no single split could part them from the rest.
+    bad = fitting[~good[fitting]]
+    forest = IsolationForest.fit(shares[np.setdiff1d(fitting, bad[1 + int(BAD_SHARE * len(fitting)) :])])
+    judged = judged if len(judged) else fitting
+    return QualityModel(forest, best_threshold(forest.score(shares[judged]), good[judged], cost))
 
 
 def quality_verdicts(docs: DataFrame, model: QualityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

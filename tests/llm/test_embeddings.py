@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from marquee.llm import embedding_duplicates as cells
-from marquee.llm.embedding_duplicates import linked_parts, near_duplicate_vectors
+from marquee.llm.embedding_duplicates import near_duplicate_vectors
+from marquee.llm.near_duplicates import linked_parts
 
 NAN, INF = float("nan"), float("inf")
 

@@ -24,6 +24,7 @@ def test_changed_numbers_and_names_are_still_found(spark):
     got = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), benchmark, most_hashes=5)
     shares = {(r.doc_id, r.item_id): r.share for r in got.collect()}
     assert shares.keys() == {(1, 10), (2, 10), (None, 10), (6, 10)}
+    assert {r.item_words for r in got.collect()} == {len(item.split())}
     assert shares[2, 10] == 1 and shares[6, 10] < 1
     assert find_benchmark_items(spark.createDataFrame([], SCHEMA), benchmark).count() == 0
 
