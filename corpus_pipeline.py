@@ -23,6 +23,8 @@ ROW = "__row"
 MOST_BROADCAST = 2_000_000
 #: Repeated text of this many words goes, as does any of the operator's length in bytes.
 REPEATED_WORDS = 51
+#: Benchmark items of fewer words can stand in any text by chance; a document that holds one is kept.
+LEAKED_WORDS = 8
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -63,10 +65,10 @@ def remove_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item of ``LEAKED_WORDS`` words or more; null and empty texts stay."""
     keyed = docs.withColumn(ROW, F.xxhash64("doc_id", "text"))
     found = find_benchmark_items(keyed, spark.read.parquet(f"{folder}/benchmark.parquet"), id_column=ROW)
-    return _without(keyed, found.select(F.col("doc_id").alias(ROW)))
+    return _without(keyed, found.where(F.col("item_words") >= LEAKED_WORDS).select(F.col("doc_id").alias(ROW)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
