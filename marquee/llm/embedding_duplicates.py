@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.near_duplicates import connected, stored
+from marquee.llm.near_duplicates import connected, linked_parts, stored
 
 #: Centres are fitted to at most so many components of distinct vectors, drawn by their hash.
 SAMPLE_COMPONENTS = 4_000_000
@@ -99,19 +99,6 @@ def _in_blocks(placed: DataFrame) -> DataFrame:
     return rows.select("length", "cell", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "copies", "vector")
 
 
-def linked_parts(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of the connected parts that rows and columns belong to (-1: without any link)."""
-    rows, columns = np.full(links.shape[0], -1), np.full(links.shape[1], -1)
-    for part in np.flatnonzero(links.any(axis=1)):
-        front = np.array([part]) if rows[part] < 0 else np.zeros(0, np.int64)
-        while len(front):
-            rows[front] = part
-            reached = np.flatnonzero(links[front].any(axis=0) & (columns < 0))
-            columns[reached] = part
-            front = np.flatnonzero(links[:, reached].any(axis=1) & (rows < 0)) if len(reached) else reached
-    return rows, columns
-
-
 def _linked(blocks: DataFrame, cosine: float) -> DataFrame:
     """Links within each pair of blocks: node, links (to copies of other vectors), first (a node of its part)."""
 

@@ -5,7 +5,7 @@ signatures that differ in fewer than twice as many symbols as there are chunks h
 error at most. For each chunk the join enumerates every place of that error and matches the other symbols, so it
 finds all such pairs. Shingle sets of equal content are one node from the start, and no bucket is
 expanded into its pairs: nodes are linked to the first node of their buckets, then groups to groups by one node of
-each, and only pairs that are then still in different groups are joined, if their whole signatures are near.
+each. Nodes that then still have near ones in other groups are compared in blocks, which return links only.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 #: similarity of 0.8, one pair in 100,000 differs in more.
 PLANES = ["bits_0", "bits_1", "bits_2", "bits_3"]
 MOST_ERRORS = 24
+#: Sets that a task compares with as many others at a time.
+BLOCK_SETS = 512
 _factors = np.random.default_rng(11).integers(1, 1 << 31, (2, SYMBOLS), np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -157,6 +159,19 @@ def connected(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("group"))
 
 
+def linked_parts(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the connected parts that rows and columns belong to (-1: without any link)."""
+    rows, columns = np.full(links.shape[0], -1), np.full(links.shape[1], -1)
+    for part in np.flatnonzero(links.any(axis=1)):
+        front = np.array([part]) if rows[part] < 0 else np.zeros(0, np.int64)
+        while len(front):
+            rows[front] = part
+            reached = np.flatnonzero(links[front].any(axis=0) & (columns < 0))
+            columns[reached] = part
+            front = np.flatnonzero(links[:, reached].any(axis=1) & (rows < 0)) if len(reached) else reached
+    return rows, columns
+
+
 def _open_buckets(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     """Nodes, with their groups, of the buckets that hold several groups: key, node, group, first_group."""
     labelled = buckets.select("key", "node").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
@@ -164,6 +179,61 @@ def _open_buckets(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     return stored(labelled.join(several.where("first_group <> last_group").drop("last_group"), "key"), "open-buckets")
 
 
+def _with_main_group(rows: DataFrame, place: str) -> DataFrame:
+    """Add the largest group of each place, which need not be compared with itself."""
+    sizes = rows.groupBy(place, "group").count()
+    return rows.join(sizes.groupBy(place).agg(F.max_by("group", F.struct("count", "group")).alias("main")), place)
+
+
+def _with_near_ones(opened: DataFrame, percent: int) -> DataFrame:
+    """The rows (key, node, group) that meet a node of another group with a near signature and a set of similar size."""
+    left, right = opened.alias("l"), opened.alias("r")
+    errors = [F.col(f"l.{p}").bitwiseXOR(F.col(f"r.{p}")) for p in PLANES]
+    near = F.bit_count(errors[0].bitwiseOR(errors[1]).bitwiseOR(errors[2]).bitwiseOR(errors[3])) <= MOST_ERRORS
+    # Sets can only share so much of their union if their sizes are as near.
+    sizes = F.col("l.n_shingles"), F.col("r.n_shingles")
+    near &= 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
+    near &= (F.col("l.key") == F.col("r.key")) & (F.col("l.group") != F.col("r.group"))
+    others = left.where("l.group <> l.main").join(right, near, "left_semi")
+    main = left.where("l.group = l.main").join(right.where("r.group <> r.main"), near, "left_semi")
+    return others.unionAll(main).select("key", "node", "group")
+
+
+def _linked_in_blocks(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join the groups of each place, from comparing its nodes outside the main group with all others."""
+    outside = F.col("group") != F.col("main")
+    blocks = placed.groupBy("place").agg(F.ceil(F.count_if(outside) / BLOCK_SETS).alias("lefts"), F.ceil(F.count("*") / BLOCK_SETS).alias("rights"))
+    rows = placed.join(blocks.where("lefts > 0"), "place").join(sets, "node")
+
+    def dealt(side: str, own: str, other: str) -> DataFrame:
+        number = F.pmod(F.xxhash64("node", F.lit(side)), own + "s").alias(own)
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other + "s") - 1)).alias(other)
+        return rows.where(outside if own == "left" else F.lit(True)).select("place", "node", "group", "shingles", F.lit(own == "left").alias("outside"), number, every)
+
+    def compare(table: pa.Table) -> pa.Table:
+        outside = table["outside"].to_numpy()
+        node, group = table["node"].to_numpy(), table["group"].to_numpy()
+        found = [np.frombuffer(s.as_buffer(), np.uint32) for s in table["shingles"]]
+        size = np.array([len(s) for s in found])
+        left, right = np.flatnonzero(outside), np.flatnonzero(~outside)
+        links = np.zeros((len(left), len(right)), bool)
+        if len(left) and len(right):
+            known, codes = np.unique(np.concatenate([found[i] for i in right]), return_inverse=True)
+            starts = np.cumsum(size[right]) - size[right]
+            for row, i in enumerate(left):
+                at = np.searchsorted(known, found[i]).clip(max=len(known) - 1)
+                marked = np.zeros(len(known), np.int32)
+                marked[at[known[at] == found[i]]] = 1
+                shared = np.add.reduceat(marked[codes], starts)
+                links[row] = (100 * shared >= percent * (size[i] + size[right] - shared)) & (group[right] != group[i])
+        rows, columns = linked_parts(links)
+        ends = [np.concatenate([node[left][rows >= 0], node[right][columns >= 0]]), node[left][np.concatenate([rows[rows >= 0], columns[columns >= 0]])]]
+        return pa.table([pa.array(e, pa.int64()) for e in ends], ["a", "b"])
+
+    both = dealt("left", "left", "right").unionByName(dealt("right", "right", "left"))
+    return both.groupBy("place", "left", "right").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -183,7 +253,8 @@ def near_duplicate_groups(
 
     found = buckets.select("node").distinct()
     one_each = signed.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(found, "node", "left_semi")
-    sets = stored(_sets(rows.join(one_each.select("doc_id"), "doc_id", "left_semi"), shingle_words).dropDuplicates(["node"]), "shingles")
+    chosen = rows.join(one_each.select(F.col("doc_id").alias("one")), F.col("doc_id").eqNullSafe(F.col("one")), "left_semi")
+    sets = stored(_sets(chosen, shingle_words).dropDuplicates(["node"]), "shingles")
 
     # First a single link per node, to the smallest first node of its buckets: it settles most groups.
     pairs = buckets.groupBy("node").agg(F.min("first").alias("b")).select(F.col("node").alias("a"), "b").where("a <> b")
@@ -197,21 +268,15 @@ def near_duplicate_groups(
     pairs = facing.select("low", "first_low").unionAll(facing.select("high", "first_high")).toDF("a", "b").distinct()
     links = stored(links.unionAll(_confirmed(pairs, sets, percent)), "confirmed")
 
-    # At last all pairs of a bucket in different groups; its largest group is not paired with itself.
+    # At last all pairs of a bucket in different groups. Only nodes with a near one in another group stay; they
+    # are compared in blocks, so that texts which are all almost alike cost a row each, not a row per pair.
     opened = _open_buckets(buckets, connected(links)).drop("first_group")
-    sizes = opened.groupBy("key", "group").count()
-    largest = sizes.groupBy("key").agg(F.max_by("group", F.struct("count", "group")).alias("main"))
     signs = signed.where("node IS NOT NULL").select("node", "n_shingles", *PLANES).dropDuplicates(["node"])
-    inner = opened.join(largest, "key").join(signs, "node")
-    left, right = inner.where("group <> main").alias("l"), inner.alias("r")
-    errors = [F.col(f"l.{p}").bitwiseXOR(F.col(f"r.{p}")) for p in PLANES]
-    near = F.bit_count(errors[0].bitwiseOR(errors[1]).bitwiseOR(errors[2]).bitwiseOR(errors[3])) <= MOST_ERRORS
-    # Sets can only share so much of their union if their sizes are as near.
-    sizes = F.col("l.n_shingles"), F.col("r.n_shingles")
-    near &= 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
-    across = left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.group") != F.col("r.group")) & near)
-    rest = across.select(F.greatest("l.node", "r.node").alias("a"), F.least("l.node", "r.node").alias("b")).distinct()
-    groups = connected(links.unionAll(_confirmed(rest, sets, percent)))
+    near = stored(_with_near_ones(_with_main_group(opened, "key").join(signs, "node"), percent), "near")
+    first = near.groupBy("key").agg(F.min("node").alias("b"))
+    places = connected(near.join(first, "key").select(F.col("node").alias("a"), "b"))
+    placed = near.select("node", "group").distinct().join(places.withColumnRenamed("group", "place"), "node", "left").withColumn("place", F.coalesce("place", "node"))
+    groups = connected(links.unionAll(_linked_in_blocks(_with_main_group(placed, "place"), sets, percent)))
 
     members = signed.select("doc_id", "n_shingles", "node").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     first = members.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("component_id"))
