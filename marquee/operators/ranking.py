@@ -1,16 +1,15 @@
 """Ranks and tiles that do not funnel a whole group through one task.
 
 A window partitioned by snapshot date sorts every row of a date in a single task, and an
-unpartitioned ``ntile`` sorts the whole table in one. Both are replaced here by the same
-pattern:
+unpartitioned ``ntile`` sorts the whole table in one. Both are replaced here by counting:
 
-1. approximate quantiles of the sort value split it into ``buckets`` value ranges
-   (a scalar subquery; equal values always share a range);
-2. rows are ranked inside their (group, range) cell, which spreads a large group over
-   many tasks;
-3. a small table of cell sizes gives, by a running sum, the number of rows in the
-   earlier cells of the same group; adding it turns the local rank into the exact one.
+1. rows are first counted per distinct value, so any number of ties is one counted entry;
+2. approximate quantiles split the distinct values into ``buckets`` ranges, and running sums
+   over the counts inside each (group, range) cell are spread over many tasks;
+3. a small table of cell sizes gives the number of rows in the earlier cells of the same group;
+4. the number of rows before each value is joined back to the rows.
 
+Tiles also number the rows of one value. Ranges of the tie breaker split them in the same way.
 The cell-size table holds at most ``groups x buckets`` rows, whatever the data volume.
 """
 
@@ -34,6 +33,33 @@ def _quantile_bounds(df: DataFrame, value: str, buckets: int) -> Column:
     return df.agg(F.percentile_approx(value, fractions, QUANTILE_ACCURACY)).scalar()
 
 
+def _rows_before(df: DataFrame, groups: list[str], value: str, descending: bool, buckets: int) -> DataFrame:
+    """Each distinct value of each group with ``_before``, the number of rows that sort before it.
+
+    Nulls sort first in descending order and last in ascending order.
+    """
+    counted = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_rows"))
+    place = _range_index(F.col(value), F.col("_bounds"))
+    cell = F.when(F.col(value).isNull(), F.lit(-1 if descending else buckets)).otherwise(buckets - place if descending else place)
+    cells = counted.withColumn("_bounds", _quantile_bounds(df, value, buckets)).withColumn("_cell", cell).drop("_bounds")
+    earlier = (Window.unboundedPreceding, -1)
+    # One row per cell: at most buckets + 1 rows a group, so a running sum over all of them is cheap.
+    sizes = cells.groupBy(*groups, "_cell").agg(F.sum("_rows").alias("_size"))
+    offset = F.coalesce(F.sum("_size").over(Window.partitionBy(*groups).orderBy("_cell").rowsBetween(*earlier)), F.lit(0))
+    offsets = sizes.select(*groups, "_cell", offset.alias("_offset"))
+    order = F.col(value).desc_nulls_first() if descending else F.col(value).asc_nulls_last()
+    inside = F.coalesce(F.sum("_rows").over(Window.partitionBy(*groups, "_cell").orderBy(order).rowsBetween(*earlier)), F.lit(0))
+    local = cells.withColumn("_inside", inside)
+    return local.join(offsets, [*groups, "_cell"]).select(*groups, value, (F.col("_offset") + F.col("_inside")).alias("_before"))
+
+
+def _joined(df: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Join on keys that may be null; the columns of ``df`` stay as they are."""
+    renamed = table.withColumnsRenamed({key: f"_{key}" for key in keys})
+    same = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
+    return df.join(renamed, same).drop(*(f"_{key}" for key in keys))
+
+
 def rank_desc_within(
     df: DataFrame,
     group: str,
@@ -45,24 +71,8 @@ def rank_desc_within(
 
     Ties share a rank and the next rank skips (1, 1, 3). Rows with a null value all rank 1.
     """
-    bounds = _quantile_bounds(df, value, buckets)
-    # Cell 0 holds nulls (they sort first); larger values get smaller cell numbers.
-    cell = F.when(F.col(value).isNull(), F.lit(0)).otherwise(
-        F.lit(buckets) - _range_index(F.col(value), F.col("_bounds"))
-    )
-    cells = df.withColumn("_bounds", bounds).withColumn("_cell", cell).drop("_bounds")
-    sizes = cells.groupBy(group, "_cell").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy(group).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        group, "_cell", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
-    )
-    local = Window.partitionBy(group, "_cell").orderBy(F.col(value).desc_nulls_first())
-    ranked = cells.withColumn("_local", F.rank().over(local))
-    return (
-        ranked.join(offsets, [group, "_cell"])
-        .withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint"))
-        .drop("_cell", "_local", "_offset")
-    )
+    ranks = _rows_before(df, [group], value, True, buckets)
+    return _joined(df, ranks, [group, value]).withColumn(out, (F.col("_before") + 1).cast("bigint")).drop("_before")
 
 
 def tile_of(position: Column, total: Column, tiles: int) -> Column:
@@ -89,25 +99,14 @@ def exact_tiles(
     """Add ``out``: ``ntile(tiles)`` over all rows sorted by ``value`` ascending (nulls last),
     then ``tie_breaker`` ascending, without sorting the whole table in one task.
     """
-    bounds = _quantile_bounds(df, value, buckets)
-    # Nulls sort last, so they get the cell after every value range.
-    cell = F.when(F.col(value).isNull(), F.lit(buckets)).otherwise(
-        _range_index(F.col(value), F.col("_bounds"))
-    )
-    cells = df.withColumn("_bounds", bounds).withColumn("_cell", cell).drop("_bounds")
-    sizes = cells.groupBy("_cell").agg(F.count(F.lit(1)).alias("_size"))
-    # One row per cell: at most buckets + 1 rows, so a global running sum is cheap.
-    before = Window.orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "_cell",
-        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_size").over(Window.partitionBy(F.lit(1))).alias("_total"),
-    )
-    local = Window.partitionBy("_cell").orderBy(F.col(value).asc_nulls_last(), F.col(tie_breaker).asc())
-    numbered = cells.withColumn("_local", F.row_number().over(local) - 1)
-    position = F.col("_offset") + F.col("_local")
-    return (
-        numbered.join(F.broadcast(offsets), "_cell")
-        .withColumn(out, tile_of(position, F.col("_total"), tiles))
-        .drop("_cell", "_local", "_offset", "_total")
-    )
+    before = _rows_before(df, [], value, False, buckets)
+    part = _range_index(F.col(tie_breaker), F.col("_bounds"))
+    parts = df.withColumn("_bounds", _quantile_bounds(df, tie_breaker, buckets)).withColumn("_part", part).drop("_bounds")
+    sizes = parts.groupBy(value, "_part").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(value).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    ties = sizes.select(value, "_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_ties"))
+    numbered = parts.withColumn("_local", F.row_number().over(Window.partitionBy(value, "_part").orderBy(tie_breaker)) - 1)
+    placed = _joined(_joined(numbered, ties, [value, "_part"]), before, [value])
+    position = F.col("_before") + F.col("_ties") + F.col("_local")
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return placed.withColumn(out, tile_of(position, total, tiles)).drop("_part", "_local", "_ties", "_before")
