@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans import analytics as A
 from marquee.plans import approx as X
+from marquee.plans import comparison as C
 from marquee.plans import digest as D
 from marquee.plans import gold as G
 from marquee.plans import history as H
@@ -140,6 +141,10 @@ def new_entrants(spark: SparkSession, folder: str) -> DataFrame:
     return A.new_entrants(_silver(spark, folder).facts)
 
 
+def entrant_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return A.entrant_retention(_silver(spark, folder).facts)
+
+
 def rating_by_decade(spark: SparkSession, folder: str) -> DataFrame:
     s = _silver(spark, folder)
     return A.rating_by_decade(s.facts, s.movies)
@@ -253,6 +258,16 @@ def bronze_payload_problems(spark: SparkSession, folder: str) -> DataFrame:
     return H.bronze_payload_problems(raw.movie_raw(spark, folder), raw.genre_raw(spark, folder))
 
 
+def payload_field_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and value types of the raw movie payloads of both collectors, with first and last sighting."""
+    return C.payload_field_drift({"movie_raw": raw.movie_raw(spark, folder), "movie_backlog": raw.movie_backlog(spark, folder)})
+
+
+def reconcile_collectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the two collectors disagree about the movies of a day."""
+    return C.reconcile_collectors(raw.movie_raw(spark, folder), raw.movie_backlog(spark, folder))
+
+
 def silver_constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     built = S.build_silver(raw.movie_raw(spark, folder), raw.genre_raw(spark, folder), strict=False)
     return H.silver_constraint_violations(built)

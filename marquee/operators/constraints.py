@@ -1,7 +1,6 @@
 """Key, not-null and foreign-key checks for tables without database constraints.
 
-Each check is one distributed aggregate (or one anti join) that returns a count; a refresh
-runs all of them before it publishes anything.
+The checks of a table's own columns share one aggregation; each foreign key is one anti join.
 """
 
 from __future__ import annotations
@@ -17,16 +16,18 @@ def _any_null(keys: Sequence[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
 
 
-def primary_key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row, ``violations``: rows whose key has a null part or is shared with another row."""
-    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    bad = F.when(_any_null(keys) | (F.col("_rows") > 1), F.col("_rows")).otherwise(F.lit(0))
-    return counted.agg(F.coalesce(F.sum(bad), F.lit(0)).cast("bigint").alias("violations"))
-
+def own_violations(df: DataFrame, table: str, keys: Sequence[str], required: Sequence[str] = ()) -> DataFrame:
+    """Key and not-null checks of one table in one pass: a row per check with table_name, check_name and violations.
 
-def not_null_violations(df: DataFrame, column: str) -> DataFrame:
-    """One row, ``violations``: number of null values in ``column``."""
-    return df.agg(F.count_if(F.col(column).isNull()).cast("bigint").alias("violations"))
+    A row breaks the key if a part of it is null or another row shares it.
+    """
+    nulls = [F.count_if(F.col(column).isNull()).alias(f"_{column}") for column in required]
+    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), *nulls)
+    bad = F.when(_any_null(keys) | (F.col("_rows") > 1), F.col("_rows")).otherwise(F.lit(0))
+    sums = {"primary_key": F.sum(bad)} | {f"not_null_{column}": F.sum(f"_{column}") for column in required}
+    totals = counted.agg(*(F.coalesce(total, F.lit(0)).cast("bigint").alias(name) for name, total in sums.items()))
+    checks = F.array(*(F.struct(F.lit(name).alias("check_name"), F.col(name).alias("violations")) for name in sums))
+    return totals.select(F.lit(table).alias("table_name"), F.inline(checks))
 
 
 def foreign_key_violations(

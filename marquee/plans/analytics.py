@@ -188,6 +188,21 @@ def new_entrants(facts: DataFrame) -> DataFrame:
     )
 
 
+def entrant_retention(facts: DataFrame) -> DataFrame:
+    """Share of each week's new movies that are listed in each later week, up to the latest week of the table."""
+    weeks = facts.select("movie_id", F.date_trunc("week", "snapshot_date").cast("date").alias("week")).distinct()
+    cohorts = weeks.groupBy("movie_id").agg(F.min("week").alias("cohort_week"))
+    since = F.floor(F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since")
+    listed = weeks.join(cohorts, "movie_id").groupBy("cohort_week", since).agg(F.count("*").alias("_listed"))
+    last = weeks.agg(F.max("week")).scalar()
+    sizes = cohorts.groupBy("cohort_week").agg(F.count("*").alias("cohort_size")).withColumn("_last", last)
+    every = sizes.withColumn("weeks_since", F.explode(F.sequence(F.lit(0), (F.datediff("_last", "cohort_week") / 7).cast("int"))))
+    listed_movies = F.coalesce("_listed", F.lit(0)).cast("bigint")
+    return every.join(listed, ["cohort_week", "weeks_since"], "left").select(
+        "cohort_week", "weeks_since", "cohort_size", listed_movies.alias("listed_movies"), (listed_movies / F.col("cohort_size")).alias("retention")
+    )
+
+
 def rating_by_decade(facts: DataFrame, movies: DataFrame) -> DataFrame:
     """Movies and mean rating (weighted by days tracked) per release decade."""
     per_movie = facts.groupBy("movie_id").agg(

@@ -137,14 +137,12 @@ def silver_constraint_violations(silver: Silver) -> DataFrame:
     """Nine rows (table_name, check_name, violations) over the tables a refresh built."""
     genre, movie, bridge, stats = silver.genre, silver.movies, silver.movie_genre, silver.facts
     checks = [
-        C.labelled(C.primary_key_violations(genre, ["genre_id"]), "genre", "primary_key"),
-        C.labelled(C.not_null_violations(genre, "genre_name"), "genre", "not_null_genre_name"),
-        C.labelled(C.primary_key_violations(movie, ["movie_id"]), "movie", "primary_key"),
-        C.labelled(C.not_null_violations(movie, "title"), "movie", "not_null_title"),
-        C.labelled(C.primary_key_violations(bridge, ["movie_id", "genre_id"]), "movie_genre", "primary_key"),
+        C.own_violations(genre, "genre", ["genre_id"], ["genre_name"]),
+        C.own_violations(movie, "movie", ["movie_id"], ["title"]),
+        C.own_violations(bridge, "movie_genre", ["movie_id", "genre_id"]),
+        C.own_violations(stats, "movie_daily_stat", ["movie_id", "snapshot_date"]),
         C.labelled(C.foreign_key_violations(bridge, movie, ["movie_id"]), "movie_genre", "foreign_key_movie"),
         C.labelled(C.foreign_key_violations(bridge, genre, ["genre_id"]), "movie_genre", "foreign_key_genre"),
-        C.labelled(C.primary_key_violations(stats, ["movie_id", "snapshot_date"]), "movie_daily_stat", "primary_key"),
         C.labelled(C.foreign_key_violations(stats, movie, ["movie_id"]), "movie_daily_stat", "foreign_key_movie"),
     ]
     return reduce(DataFrame.unionByName, checks)
