@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from marquee.plans.silver import Silver
 
-STAR_VIEWS = ("dim_movie", "dim_genre", "dim_date", "fact_movie_snapshot", "movie_with_genres")
-
 
 def date_parts(date: str = "snapshot_date") -> list:
     """day_of_week (Monday 1 .. Sunday 7), month, year and is_weekend of a date column."""
@@ -28,6 +26,12 @@ def date_parts(date: str = "snapshot_date") -> list:
     ]
 
 
+def dim_date(facts: DataFrame) -> DataFrame:
+    """One row per distinct snapshot date that has a snapshot (not a full calendar)."""
+    dates = facts.select("snapshot_date").distinct()
+    return dates.select(F.col("snapshot_date").alias("date"), *date_parts())
+
+
 def movie_with_genres(movies: DataFrame, bridge: DataFrame, genre: DataFrame) -> DataFrame:
     """Each movie with its genre names sorted by code point, nulls last.
 
@@ -43,17 +47,8 @@ def movie_with_genres(movies: DataFrame, bridge: DataFrame, genre: DataFrame) ->
     return grouped.select("movie_id", "title", "release_date", genres.alias("genres"))
 
 
-#: What each star-schema view selects; {0} stands for the prefix of the views of the silver tables.
-VIEW_TEXTS = {
-    "dim_movie": "SELECT * FROM {0}movie",
-    "dim_genre": "SELECT * FROM {0}genre",
-    "dim_date": """
-        SELECT date, CAST(weekday(date) + 1 AS INT) AS day_of_week, month(date) AS month, year(date) AS year,
-               weekday(date) > 4 AS is_weekend
-        FROM (SELECT DISTINCT snapshot_date AS date FROM {0}movie_daily_stat)""",
-    "fact_movie_snapshot": "SELECT * FROM {0}movie_daily_stat",
-    "movie_with_genres": "SELECT * FROM {0}movie_with_genres",
-}
+#: The view of current tables that each star-schema view reads.
+READS = {"dim_movie": "movie", "dim_genre": "genre", "dim_date": "date", "fact_movie_snapshot": "movie_daily_stat", "movie_with_genres": "movie_with_genres"}
 
 
 def register_star_schema(spark: SparkSession, silver: Silver, prefix: str = "") -> dict[str, str]:
@@ -61,14 +56,15 @@ def register_star_schema(spark: SparkSession, silver: Silver, prefix: str = "")
     tables = {
         "genre": silver.genre.select("genre_id", "genre_name"),
         "movie": silver.movies,
+        "date": dim_date(silver.facts),
         "movie_daily_stat": silver.facts,
         "movie_with_genres": movie_with_genres(silver.movies, silver.movie_genre, silver.genre),
     }
     for name, table in tables.items():
         table.createOrReplaceTempView(f"{prefix}silver_{name}")
-    for name, text in VIEW_TEXTS.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {prefix}{name} AS {text.format(prefix + 'silver_')}")
-    return {name: f"{prefix}{name}" for name in STAR_VIEWS}
+    for name, table in READS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {prefix}{name} AS SELECT * FROM {prefix}silver_{table}")
+    return {name: f"{prefix}{name}" for name in READS}
 
 
 def view(spark: SparkSession, silver: Silver, name: str, prefix: str = "") -> DataFrame:
