@@ -10,7 +10,7 @@ best rows, and the best of those are the result.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
 from math import ceil, isqrt
 
 import numpy as np
