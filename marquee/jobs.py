@@ -21,6 +21,7 @@ from marquee.plans import digest as D
 from marquee.plans import gold as G
 from marquee.plans import history as H
 from marquee.plans import incremental as I
+from marquee.plans import outlook as O
 from marquee.plans import replay as R
 from marquee.plans import runs as U
 from marquee.plans import silver as S
@@ -173,6 +174,11 @@ def movie_daily_report(spark: SparkSession, folder: str) -> DataFrame:
     return A.movie_daily_report(s.facts, s.movies, s.movie_genre, s.genre)
 
 
+def popularity_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Popularity expected of each listed movie on the next day, and what was expected of the last four weeks."""
+    return O.popularity_forecast(_silver(spark, folder).facts)
+
+
 # --- digest -----------------------------------------------------------------------------
 
 
@@ -239,6 +245,12 @@ def _queued(spark: SparkSession, root: str | None, messages: DataFrame) -> DataF
     return warehouse.read_table("outbox")
 
 
+def featured_movie_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The most popular movie of each date that no earlier date featured."""
+    s = _silver(spark, folder)
+    return O.featured_movie_by_date(s.facts, s.movies)
+
+
 # --- history and audit ------------------------------------------------------------------
 
 

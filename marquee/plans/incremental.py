@@ -8,17 +8,22 @@
 * ``daily_stats_after_batch``: only the (movie, date) keys of dates the batch touches are
   recomputed, from the stored rows of those dates plus the batch rows; the table is
   partitioned by date and only those partitions are rewritten.
+* ``changed_ranks``: a changed date moves the ranks of that date and the rank change of each
+  of its movies' next observation; only those rows are computed again.
 * ``bridge_after_batch``: new pairs are added unless one of them names a genre the
   merged genre table lacks; pairs are never removed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators import merge as M
 from marquee.operators.dedup import latest_per_key
+from marquee.plans import analytics as A
 from marquee.plans import silver as S
 from marquee.plans.warehouse import Warehouse
 from marquee.schemas import GENRE_RAW_COLUMNS, MOVIE_RAW_COLUMNS, SOURCE_ORDER
@@ -73,6 +78,28 @@ def rewrite_touched_dates(rows: DataFrame, path: str) -> None:
     ).parquet(path)
 
 
+def changed_ranks(ranks: DataFrame, facts: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """Rows of the rank table that follow from changes on ``dates``, computed again.
+
+    ``ranks`` (movie_id, snapshot_date, daily_rank, previous_day_rank, rank_change) is the table before the
+    change, ``facts`` the daily stats after it. Only ``dates`` are ranked. Of other dates, the stored ranks of
+    movies listed on ``dates`` are read, to find the observations next to the changed ones.
+    """
+    changed = F.col("snapshot_date").isin(dates)
+    ranked = A.daily_ranks(facts.where(changed).select("movie_id", "snapshot_date", "popularity")).drop("popularity")
+    listed = facts.where(changed).select("movie_id").distinct()
+    others = ranks.where(~changed).select("movie_id", "snapshot_date", "daily_rank").join(listed, "movie_id", "left_semi")
+    history = A.with_rank_change(ranked.unionByName(others))
+    previous_date = F.lag("snapshot_date").over(Window.partitionBy("movie_id").orderBy("snapshot_date"))
+    return history.withColumn("_previous", previous_date).where(changed | F.col("_previous").isin(dates)).drop("_previous")
+
+
+def dates_with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """All rows of the dates in ``changes``: the changed ones, and the stored ones whose key has no change."""
+    kept = stored.join(changes.select("snapshot_date").distinct(), "snapshot_date", "left_semi")
+    return kept.join(changes, ["movie_id", "snapshot_date"], "left_anti").unionByName(changes)
+
+
 def genre_state_after_batch(genre: DataFrame, batch_genre_raw: DataFrame) -> DataFrame:
     """Genre table merged with the genres of the newest batch genre document."""
     newest = S.genre_pairs(S.latest_genre_document(batch_genre_raw))
@@ -101,6 +128,8 @@ __all__ = [
     "movies_after_batch",
     "daily_stats_for_touched_dates",
     "rewrite_touched_dates",
+    "changed_ranks",
+    "dates_with_changes",
     "genre_state_after_batch",
     "bridge_after_batch",
     "MOVIE_RAW_COLUMNS",

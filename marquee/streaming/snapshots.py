@@ -15,11 +15,15 @@ Derived tables are refreshed per batch from the maintained state:
 * new entrants keep each movie's first date (a min-merge), then count per date;
 * top trending keeps positions per date for the dates a batch touches; titles, posters and
   overviews are joined from the current movie table when read;
-* rank changes and digest messages are recomputed from the maintained tables.
+* rank changes are recomputed for the dates a batch touches and for the next observation of
+  each movie on them;
+* digest messages are composed again for dates with changed ranks, and for dates that list a
+  movie whose title, poster, overview or genres changed.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +40,9 @@ from marquee.plans.warehouse import Warehouse
 from marquee.schemas import DAILY_STAT_COLUMNS, GENRE_RAW_DDL, MOVIE_COLUMNS, MOVIE_RAW_DDL, PAGE_RESPONSE_DDL
 
 _MARK = "_done"
+# What a digest message shows of a movie or derives from it.
+_SHOWN = ["title", "poster_path", "overview", "genre_ids"]
+_RANKS_DDL = "movie_id bigint, snapshot_date date, daily_rank bigint, previous_day_rank bigint, rank_change bigint"
 
 
 class VersionedTable:
@@ -94,10 +101,10 @@ class SnapshotStreams:
         self.movies = VersionedTable(self.store, "movie")
         self.genres = VersionedTable(self.store, "genre")
         self.first_seen = VersionedTable(self.store, "first_seen")
-        self.ranks = VersionedTable(self.store, "rank_change")
-        self.outbox = VersionedTable(self.store, "outbox")
         self.stats_path = self.store._path("movie_daily_stat")
         self.trending_path = self.store._path("top_trending")
+        self.ranks_path = self.store._path("rank_change")
+        self.outbox_path = self.store._path("outbox")
 
     # --- maintained silver tables ---------------------------------------------------
 
@@ -118,11 +125,11 @@ class SnapshotStreams:
         )
         return self.spark.createDataFrame([], ddl)
 
-    def merge_daily_stats(self, batch: DataFrame) -> DataFrame:
-        """Rewrite the date partitions the batch touches; returns the touched dates."""
+    def merge_daily_stats(self, batch: DataFrame) -> list[dt.date]:
+        """Rewrite the date partitions the batch touches; returns the touched dates (at most one a calendar day)."""
         rows = I.daily_stats_for_touched_dates(self.daily_stats(), batch)
         I.rewrite_touched_dates(rows, self.stats_path)
-        return S.with_snapshot_date(batch).select("snapshot_date").distinct()
+        return [row[0] for row in S.with_snapshot_date(batch).select("snapshot_date").distinct().collect()]
 
     def merge_movies(self, batch: DataFrame, batch_id: int) -> None:
         latest = S.latest_payload_per_movie(batch)
@@ -159,31 +166,61 @@ class SnapshotStreams:
         merged = firsts if current is None else current.unionByName(firsts)
         self.first_seen.write(merged.groupBy("movie_id").agg(F.min("first_seen").alias("first_seen")), batch_id)
 
-    def refresh_top_trending(self, dates: DataFrame) -> None:
-        stats = self.daily_stats().join(dates, "snapshot_date", "left_semi")
+    def refresh_top_trending(self, dates: list[dt.date]) -> None:
+        stats = self.daily_stats().where(F.col("snapshot_date").isin(dates))
         order = [F.col("popularity").desc_nulls_first(), F.col("movie_id").asc()]
         top = D.top_per_date(stats.select("movie_id", "snapshot_date", "popularity"), order, D.TRENDING_LIMIT)
         I.rewrite_touched_dates(top, self.trending_path)
 
-    def refresh_ranks(self, batch_id: int) -> None:
-        facts = self.daily_stats().select(*DAILY_STAT_COLUMNS)
-        self.ranks.write(A.rank_change(facts, self.movie_table().select(*MOVIE_COLUMNS)), batch_id)
-
-    def refresh_outbox(self, genre_raw: DataFrame, batch_id: int, channel: str, image_base: str) -> None:
-        facts = self.daily_stats().select(*DAILY_STAT_COLUMNS)
-        movies = self.movie_table()
+    def ranks(self) -> DataFrame:
+        if not self.store.exists(self.ranks_path):
+            return self.spark.createDataFrame([], _RANKS_DDL)
+        return self.spark.read.schema(_RANKS_DDL).parquet(self.ranks_path)
+
+    def refresh_ranks(self, dates: list[dt.date]) -> list[dt.date]:
+        """Recompute the ranks that changes on ``dates`` affect; returns the dates of these ranks."""
+        stored = self.ranks()
+        changes = I.changed_ranks(stored, self.daily_stats(), dates).checkpoint()
+        I.rewrite_touched_dates(I.dates_with_changes(stored, changes), self.ranks_path)
+        return [row[0] for row in changes.select("snapshot_date").distinct().collect()]
+
+    def dates_showing_changed_movies(self, batch_id: int) -> list[dt.date]:
+        """Dates that list a movie of which this batch changed something that messages show."""
+        before = self.movie_table(batch_id).select("movie_id", F.struct(*_SHOWN).alias("before"))
+        after = self.movie_table().select("movie_id", F.struct(*_SHOWN).alias("after"))
+        changed = before.join(after, "movie_id").where(~F.col("before").eqNullSafe(F.col("after")))
+        listed = self.daily_stats().select("movie_id", "snapshot_date").join(changed, "movie_id", "left_semi")
+        return [row[0] for row in listed.select("snapshot_date").distinct().collect()]
+
+    def refresh_outbox(self, genre_raw: DataFrame, dates: list[dt.date], channel: str, image_base: str) -> None:
+        """Replace the messages of ``dates``."""
+        chosen = F.col("snapshot_date").isin(dates)
+        facts, movies = self.daily_stats().where(chosen), self.movie_table()
         bridge = movies.select("movie_id", F.explode(F.array_distinct("genre_ids")).alias("genre_id")).filter(
             F.col("genre_id").isNotNull()
         )
-        genre = S.silver_genre(genre_raw, strict=False)
-        outbox = D.digest_outbox_by_date(facts, movies.select(*MOVIE_COLUMNS), bridge, genre, channel, image_base)
-        self.outbox.write(outbox, batch_id)
+        captions = D.digest_captions(
+            D.top_trending_by_date(facts, movies),
+            D.biggest_movers_by_date(self.rank_changes().where(chosen)),
+            D.top_genre_by_date(facts, bridge, S.silver_genre(genre_raw, strict=False)),
+        )
+        I.rewrite_touched_dates(D.outbox_messages(captions, channel, image_base), self.outbox_path)
 
     # --- results --------------------------------------------------------------------
 
     def new_entrants(self) -> DataFrame:
         return A.new_entrants(self.first_seen.current().withColumnRenamed("first_seen", "snapshot_date"))
 
+    def rank_changes(self) -> DataFrame:
+        return self.ranks().join(self.movie_table().select("movie_id", "title"), "movie_id").select(
+            "movie_id", "title", "snapshot_date", "daily_rank", "previous_day_rank", "rank_change"
+        )
+
+    def outbox(self) -> DataFrame:
+        return self.spark.read.parquet(self.outbox_path).select(
+            "snapshot_date", "method", "chat_id", "photo", "caption", "parse_mode", "body"
+        )
+
     def top_trending(self) -> DataFrame:
         top = self.spark.read.parquet(self.trending_path)
         shown = self.movie_table().select("movie_id", "title", "poster_path", "overview")
@@ -223,12 +260,12 @@ def stream_rank_change(spark: SparkSession, source: str, root: str) -> DataFrame
     state = SnapshotStreams(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state.merge_daily_stats(batch)
+        dates = state.merge_daily_stats(batch)
         state.merge_movies(batch, batch_id)
-        state.refresh_ranks(batch_id)
+        state.refresh_ranks(dates)
 
     run_to_end(read_stream(spark, source, MOVIE_RAW_DDL), handle, f"{root}/_checkpoint")
-    return state.ranks.current()
+    return state.rank_changes()
 
 
 def stream_top_trending(spark: SparkSession, source: str, root: str) -> DataFrame:
@@ -254,12 +291,13 @@ def stream_digest_outbox(
     state = SnapshotStreams(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state.merge_daily_stats(batch)
+        dates = state.merge_daily_stats(batch)
         state.merge_movies(batch, batch_id)
-        state.refresh_outbox(genre_raw, batch_id, channel, image_base)
+        moved = {*state.refresh_ranks(dates), *state.dates_showing_changed_movies(batch_id)}
+        state.refresh_outbox(genre_raw, sorted(moved), channel, image_base)
 
     run_to_end(read_stream(spark, source, MOVIE_RAW_DDL), handle, f"{root}/_checkpoint")
-    return state.outbox.current()
+    return state.outbox()
 
 
 def stream_ingest_pages(spark: SparkSession, source: str, warehouse: Warehouse) -> DataFrame:
