@@ -10,6 +10,7 @@ of ``spark.checkpoint.dir`` and return what they wrote, read back from storage.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from marquee.plans import replay as R
 from marquee.plans import runs as U
 from marquee.plans import silver as S
 from marquee.plans import warehouse as W
+from marquee.plans import withdrawal as L
 from marquee.schemas import DAILY_STAT_COLUMNS
 from marquee.session import fresh_folder
 from marquee.sources import landed, raw
@@ -356,6 +358,11 @@ def load_backlog(spark: SparkSession, folder: str, root: str | None = None) -> D
     return U.load_backlog(_warehouse(spark, folder, root), raw.movie_backlog(spark, folder))
 
 
+def withdraw_load(spark: SparkSession, folder: str, root: str | None = None, withdraw: dt.datetime | None = None) -> DataFrame:
+    """What withdrawing each load would change; then withdraw the load pulled at ``withdraw``, if the checks allow it."""
+    return L.withdraw_load(_warehouse(spark, folder, root), withdraw)
+
+
 def daily_runs(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Ingest, refresh and digest for each day on which responses landed, on one warehouse; one row per day."""
     return U.daily_runs(_warehouse(spark, folder, root), raw.page_response(spark, folder))

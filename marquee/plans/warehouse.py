@@ -17,6 +17,7 @@ written beside the old ones, and the file that names them is put in place last.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import logging
 from collections.abc import Iterable
@@ -69,13 +70,18 @@ class ConstraintViolation(RuntimeError):
 
 @dataclass
 class Version:
-    """What makes up a published state: folders of each table, and the raw rows that it covers."""
+    """What makes up a published state: folders of each table, the raw rows that it covers, and withdrawn loads.
+
+    A withdrawn load is its ``pulled_at`` with the last batch and the last given id that it may have rows in. The
+    same pull can be loaded again later.
+    """
 
     number: int = 0
     tables: dict[str, int] = field(default_factory=dict)
     dates: dict[str, int] = field(default_factory=dict)
     batch: int = -1
     given_id: int | None = None
+    withdrawn: list[tuple[str, int, int | None]] = field(default_factory=list)
 
 
 @dataclass
@@ -112,20 +118,37 @@ class Warehouse:
         path = self._path("bronze", name)
         return self.spark.read.schema(_BRONZE[name] + _LOADED).parquet(path) if self.exists(path) else None
 
-    def _log(self, name: str, external: list[str], after: Version | None = None) -> DataFrame:
+    def _log(self, name: str, external: list[str], after: Version | None = None, withdrawn: Iterable = ()) -> DataFrame:
         """The raw log, or only the rows that the version ``after`` does not cover."""
         after = after or Version()
+
+        def kept(rows: DataFrame, position: str, last: dict[str, int | None]) -> DataFrame:
+            for pulled_at, end in last.items():
+                if end is not None:
+                    rows = rows.where((F.col("pulled_at") != F.lit(pulled_at).cast("timestamp_ntz")) | (F.col(position) > end))
+            return rows
+
         parts = [self.spark.createDataFrame([], _BRONZE[name])]
         if external:
-            given = self.spark.read.schema(_BRONZE[name]).parquet(*external)
+            given = kept(self.spark.read.schema(_BRONZE[name]).parquet(*external), "id", {load[0]: load[2] for load in withdrawn})
             parts.append(given if after.given_id is None else given.where(F.col("id") > after.given_id))
         own = self._own_bronze(name)
         if own is not None:
+            own = kept(own, "batch", {load[0]: load[1] for load in withdrawn})
             parts.append(own.where(F.col("batch") > after.batch).drop("response_id", "batch", "pull_date"))
         return reduce(DataFrame.unionByName, parts[1:] or parts)
 
-    def movie_raw(self, after: Version | None = None) -> DataFrame:
-        return self._log("movie_raw", self.external_movie_raw, after)
+    def movie_raw(self, after: Version | None = None, withdrawn: list | None = None) -> DataFrame:
+        """The raw movie log without the loads that the current version, or ``withdrawn``, names as withdrawn."""
+        if withdrawn is None:
+            withdrawn = (self.version() or Version()).withdrawn
+        return self._log("movie_raw", self.external_movie_raw, after, withdrawn)
+
+    def given_id(self) -> int | None:
+        """The greatest id in the raw movie tables outside the warehouse."""
+        if not self.external_movie_raw:
+            return None
+        return self.spark.read.schema(MOVIE_RAW_DDL).parquet(*self.external_movie_raw).agg(F.max("id")).first()[0]
 
     def genre_raw(self) -> DataFrame:
         return self._log("genre_raw", self.external_genre_raw)
@@ -279,25 +302,39 @@ def _newer(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
 def changed_movies(movie_raw: DataFrame, stored: DataFrame) -> DataFrame:
     """Movies whose newest payload is in ``movie_raw``: the movie columns, genre_ids and problems."""
     latest = S.latest_payload_per_movie(movie_raw).withColumnsRenamed({"pulled_at": "src_pulled_at", "id": "src_id"})
-    latest = _newer(latest, stored, ["movie_id"]).withColumn("a", P.movie_attributes(F.col("raw_payload")))
+    return movie_values(_newer(latest, stored, ["movie_id"]))
+
+
+def movie_values(payloads: DataFrame) -> DataFrame:
+    """The movie columns, genre_ids and problems of raw payloads."""
+    parsed = payloads.withColumn("a", P.movie_attributes(F.col("raw_payload")))
     genre_ids = F.coalesce(F.array_distinct(F.array_compact(P.movie_genre_ids(F.col("raw_payload")))), F.array().cast("array<int>"))
     missing = F.when(F.col("a.title").isNull(), "missing_title")
     bad_date = F.when(P.is_bad_release_date(F.col("a.release_date")), "bad_release_date")
-    rows = latest.select("movie_id", "a.*", genre_ids.alias("genre_ids"), *SOURCE_ORDER, F.array_compact(F.array(missing, bad_date)).alias("problems"))
+    rows = parsed.select("movie_id", "a.*", genre_ids.alias("genre_ids"), *SOURCE_ORDER, F.array_compact(F.array(missing, bad_date)).alias("problems"))
     return rows.withColumn("release_date", P.release_date(F.col("release_date"), strict=False))
 
 
 def changed_stats(movie_raw: DataFrame, stored: DataFrame) -> DataFrame:
     """Movie days whose newest payload is in ``movie_raw``: the daily-stat columns and problems."""
-    metrics = {"popularity": False, "vote_average": False, "vote_count": True}
-    bad = reduce(lambda a, b: a | b, [P.is_bad_metric(F.col(f"m.{name}"), integral) for name, integral in metrics.items()])
-    rows = S.with_snapshot_date(movie_raw).select(
+    latest = latest_per_key(stat_metrics(movie_raw), ["movie_id", "snapshot_date"], SOURCE_ORDER)
+    return stat_values(_newer(latest, stored, ["movie_id", "snapshot_date"]))
+
+
+def stat_metrics(movie_raw: DataFrame) -> DataFrame:
+    """Raw rows with their metrics as written, in ``m``, instead of the payload."""
+    return S.with_snapshot_date(movie_raw).select(
         F.col("tmdb_id").alias("movie_id"), "snapshot_date", F.col("pulled_at").alias("src_pulled_at"), F.col("id").alias("src_id"),
         P.movie_metrics(F.col("raw_payload")).alias("m"),
     )
-    latest = _newer(latest_per_key(rows, ["movie_id", "snapshot_date"], SOURCE_ORDER), stored, ["movie_id", "snapshot_date"])
+
+
+def stat_values(rows: DataFrame) -> DataFrame:
+    """The daily-stat columns and problems of metrics as written."""
+    metrics = {"popularity": False, "vote_average": False, "vote_count": True}
+    bad = reduce(lambda a, b: a | b, [P.is_bad_metric(F.col(f"m.{name}"), integral) for name, integral in metrics.items()])
     values = [P.metric_decimal(F.col(f"m.{name}")).cast("int" if integral else P.METRIC_DECIMAL).alias(name) for name, integral in metrics.items()]
-    return latest.select("movie_id", "snapshot_date", *values, *SOURCE_ORDER, F.when(bad, F.array(F.lit("bad_number"))).alias("problems"))
+    return rows.select("movie_id", "snapshot_date", *values, *SOURCE_ORDER, F.when(bad, F.array(F.lit("bad_number"))).alias("problems"))
 
 
 def merged_genres(warehouse: Warehouse, stored: dict[int, str]) -> tuple[int, dict[int, str]]:
@@ -310,15 +347,21 @@ def merged_genres(warehouse: Warehouse, stored: dict[int, str]) -> tuple[int, di
     return len(listed), stored | dict(listed)
 
 
-def apply_log(warehouse: Warehouse, rebuild: bool = False, candidate: DataFrame | None = None) -> tuple[Version, int]:
+def apply_log(
+    warehouse: Warehouse, rebuild: bool = False, candidate: DataFrame | None = None, withdraw: dt.datetime | None = None
+) -> tuple[Version, int]:
     """Bring the silver tables up to date with the raw log; the published version and the genres of the newest document.
 
-    ``candidate`` holds raw rows that are appended to the log only if the tables can take them. Raises
+    ``candidate`` holds raw rows that are appended to the log only if the tables can take them. ``withdraw`` is the
+    ``pulled_at`` of a load that leaves the log if the tables can be built again without it. Raises
     :class:`ConstraintViolation`, with log and tables unchanged, if they or other new rows cannot be stored.
     """
     spark, before = warehouse.spark, warehouse.version()
-    current = Version() if rebuild or before is None else before
-    movie_raw = warehouse.movie_raw(current)
+    current = Version() if rebuild or withdraw or before is None else before
+    withdrawn = list(before.withdrawn) if before else []
+    if withdraw:
+        withdrawn.append((str(withdraw), warehouse.last_batch_number(), warehouse.given_id()))
+    movie_raw = warehouse.movie_raw(current, withdrawn)
     if candidate is not None:
         movie_raw = movie_raw.unionByName(candidate.select(*MOVIE_RAW_COLUMNS))
     stored_genres = {row.genre_id: row.genre_name for row in warehouse._stored(current, "genre").collect()}
@@ -346,10 +389,9 @@ def apply_log(warehouse: Warehouse, rebuild: bool = False, candidate: DataFrame
         last = warehouse.last_batch_number()
         if candidate is not None:
             last = warehouse.append_bronze("movie_raw", candidate)
-        external = warehouse.external_movie_raw and spark.read.schema(MOVIE_RAW_DDL).parquet(*warehouse.external_movie_raw)
-        given = current.given_id if current.given_id is not None or not external else external.agg(F.max("id")).first()[0]
+        given = current.given_id if current.given_id is not None else warehouse.given_id()
         number = (before.number if before else 0) + 1
-        new = Version(number, dict(current.tables), dict(current.dates), last, given)
+        new = Version(number, dict(current.tables), dict(current.dates), last, given, withdrawn)
         if genres != stored_genres:
             _write(warehouse, genre.coalesce(1), "genre", new)
         if seen.movies:
