@@ -93,12 +93,17 @@ def fit_languages(training: DataFrame, clusters: int = 4, rows_per_language: int
     """Learn from ``training`` (text, lang); null languages and texts without a letter are left out.
 
     At most ``rows_per_language`` documents of each language are clustered, each language in a task. None if nothing is left to learn from.
+    A hash of all columns of ``training`` chooses them; with a key among these, copies of a text don't go together.
     """
     usable = training.where("lang IS NOT NULL AND text IS NOT NULL")
     totals = _document_frequencies(usable.select("text"))
     weights = (np.log((totals[-1] + 1) / (totals[:-1] + 1)) + 1).astype(np.float32)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = usable.select("lang", "text").withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows_per_language)
+    # Eight times as many rows as needed reach the language's task, however many there are: some texts may be null.
+    # The broadcast holds a number per language; the centroids, which every task gets later, hold vectors for each.
+    sizes = training.groupBy("lang").agg((8.0 * rows_per_language / F.count("*")).alias("share"))
+    drawn = usable.withColumn("draw", F.xxhash64(*training.columns)).join(F.broadcast(sizes), "lang").where(F.col("draw") / 2.0**64 + 0.5 <= F.col("share"))
+    order = Window.partitionBy("lang").orderBy("draw")
+    sample = drawn.select("lang", "text", F.row_number().over(order).alias("place")).where(F.col("place") <= rows_per_language)
 
     def fit(table: pa.Table) -> pa.Table:
         texts = sorted(t for t in table.column("text").to_pylist() if _has_letter(t))
@@ -142,5 +147,5 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document; a quarter of them, chosen by id, is held out of learning."""
     docs = documents(spark, folder)
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
-    centroids = fit_languages(docs.where(~held_out).select("text", "lang"))
+    centroids = fit_languages(docs.where(~held_out).select("doc_id", "text", "lang"))
     return predict_languages(docs, centroids).withColumn("held_out", held_out)
