@@ -5,11 +5,13 @@ import json
 
 import pytest
 
+from marquee import jobs
 from marquee.plans import silver as S
 from marquee.plans.warehouse import ConstraintViolation, Warehouse, apply_log
 from marquee.plans.withdrawal import COUNTS, withdraw_load
 from marquee.schemas import MOVIE_RAW_DDL
 from marquee.session import fresh_folder
+from marquee.sources import raw
 
 from .fixture_rows import movie_raw_rows
 from .test_refused_and_repeated import loaded, movie_row
@@ -94,3 +96,13 @@ def test_withdrawn_load_leaves_log_and_tables_and_can_come_again(spark):
 
 def test_empty_log_has_no_loads(spark):
     assert withdraw_load(Warehouse(spark, fresh_folder(spark, "warehouse"))).count() == 0
+
+
+def test_load_of_the_given_tables_can_go(spark, small_folder):
+    log = raw.movie_raw(spark, small_folder)
+    load = log.agg({"pulled_at": "max"}).first()[0]
+    root = fresh_folder(spark, "warehouse")
+    report = {r.pulled_at: r for r in jobs.withdraw_load(spark, small_folder, root, load).collect()}
+    kept = log.where(log.pulled_at != load)
+    assert report[load].listed_rows == log.count() - kept.count() > 0
+    assert Warehouse(spark, root).silver().daily_stat.count() == S.silver_daily_stat(kept).count()
