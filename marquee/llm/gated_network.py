@@ -1,7 +1,10 @@
-"""A small gated recurrent network over word classes, in numpy.
+"""A small gated recurrent network over numbered tokens, in numpy.
 
-Sequences of class numbers end with class 0, which also stands before the first word: reading it clears the state.
-Many sequences run side by side in lanes, one after another, and the state is carried from window to window.
+Sequences end with token 0, which also stands before the first word: reading it clears the state. Many
+sequences run side by side in lanes, one after another, and the state is carried from window to window.
+
+The output is factored: a softmax over classes, then one over the members of the class. The first tokens are
+classes of their own; each GROUP of tokens after them is a class.
 """
 
 from __future__ import annotations
@@ -12,6 +15,8 @@ import numpy as np
 
 HIDDEN = 32
 WINDOW = 24
+#: Tokens that share a class.
+GROUP = 64
 
 
 def in_lanes(lengths: np.ndarray, count: int) -> list[list[int]]:
@@ -30,21 +35,46 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
+def _excess(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The softmax of each row, less 1 at the chosen place: the gradient of its loss."""
+    shares = np.exp(scores - scores.max(1, keepdims=True))
+    shares /= shares.sum(1, keepdims=True)
+    shares[np.arange(len(shares)), chosen] -= 1
+    return shares
+
+
 class GatedNetwork:
-    """``read`` holds each class's input to the three gates, ``carry`` the state's; ``write`` gives the next class."""
+    """``read`` holds a vector for each token, ``enter`` its way to the three gates, ``carry`` the state's.
 
-    SHAPES = ("read", "carry", "write", "usual")
+    ``write`` and ``usual`` give the next class, ``name`` and ``often`` the member of each class that is a group.
+    """
+
+    SHAPES = ("read", "enter", "carry", "write", "usual", "name", "often")
 
     def __init__(self, weights: dict[str, np.ndarray]):
         self.weights = weights
+        #: Tokens that are classes of their own.
+        self.single = len(weights["usual"]) - len(weights["often"])
 
     @classmethod
-    def new(cls, shares: np.ndarray, seed: int = 3) -> GatedNetwork:
-        """Start from the classes' overall shares."""
-        random, classes = np.random.default_rng(seed), len(shares)
-        sizes = {"read": (classes, 3 * HIDDEN), "carry": (HIDDEN, 3 * HIDDEN), "write": (HIDDEN, classes)}
-        weights = {name: random.normal(0, 0.15, size).astype(np.float32) for name, size in sizes.items()}
-        return cls(weights | {"usual": np.log(np.maximum(shares, 1e-9)).astype(np.float32)})
+    def new(cls, shares: np.ndarray, grouped: np.ndarray | None = None, seed: int = 3) -> GatedNetwork:
+        """Start from the tokens' overall shares: of those that are classes, and of those in groups."""
+        random = np.random.default_rng(seed)
+        grouped = np.zeros(0) if grouped is None else grouped
+        groups = -(-len(grouped) // GROUP)
+        members = np.append(grouped, np.zeros(groups * GROUP - len(grouped))).reshape(groups, GROUP)
+        classes = np.concatenate([shares, members.sum(1)])
+        sizes = {
+            "read": (len(shares) + len(grouped), HIDDEN),
+            "enter": (HIDDEN, 3 * HIDDEN),
+            "carry": (HIDDEN, 3 * HIDDEN),
+            "write": (HIDDEN, len(classes)),
+            "name": (groups, HIDDEN, GROUP),
+        }
+        weights = {name: random.normal(0, 0.5 if name == "read" else 0.15, size).astype(np.float32) for name, size in sizes.items()}
+        # Places of the last group that no token has get no probability.
+        inside = np.where(members > 0, np.log(np.maximum(members, 1e-30) / np.maximum(members.sum(1, keepdims=True), 1e-30)), -1e4)
+        return cls(weights | {"usual": np.log(np.maximum(classes, 1e-9)).astype(np.float32), "often": inside.astype(np.float32)})
 
     def flat(self) -> np.ndarray:
         return np.concatenate([self.weights[name].ravel() for name in self.SHAPES])
@@ -56,12 +86,12 @@ class GatedNetwork:
         return GatedNetwork({name: part.reshape(self.weights[name].shape) for name, part in parts})
 
     def _run(self, state: np.ndarray, before: np.ndarray, keep: list | None = None) -> np.ndarray:
-        """States after each step of ``before`` (steps x lanes: the classes that were read)."""
-        read, carry = self.weights["read"], self.weights["carry"]
+        """States after each step of ``before`` (steps x lanes: the tokens that were read)."""
+        carry, entered = self.weights["carry"], self.weights["read"][before] @ self.weights["enter"]
         states = np.empty((*before.shape, HIDDEN), np.float32)
-        for step, classes in enumerate(before):
-            state = state * (classes != 0)[:, None]
-            given, held = read[classes], state @ carry
+        for step, (tokens, given) in enumerate(zip(before, entered, strict=True)):
+            state = state * (tokens != 0)[:, None]
+            held = state @ carry
             gates = _sigmoid(given[:, : 2 * HIDDEN] + held[:, : 2 * HIDDEN])
             reset, update = gates[:, :HIDDEN], gates[:, HIDDEN:]
             new = np.tanh(given[:, 2 * HIDDEN :] + reset * held[:, 2 * HIDDEN :])
@@ -71,12 +101,30 @@ class GatedNetwork:
             states[step] = state
         return states
 
+    def _classes(self, tokens: np.ndarray) -> np.ndarray:
+        wide = tokens.astype(np.int64)
+        return np.where(wide < self.single, wide, self.single + (wide - self.single) // GROUP)
+
+    def _members(self, states: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[int, int, int]]]:
+        """For steps whose next token is in a group: their places by group, the member, scores of all members, and each group's part."""
+        places = np.flatnonzero(following >= self.single)
+        group, member = np.divmod(following[places].astype(np.int64) - self.single, GROUP)
+        order = np.argsort(group, kind="stable")
+        places, group, member = places[order], group[order], member[order]
+        cuts = np.flatnonzero(np.diff(group, prepend=-1, append=-1)).tolist() if len(group) else []
+        parts = [(int(group[a]), a, z) for a, z in zip(cuts, cuts[1:], strict=False)]
+        read, scores = states[places], np.empty((len(places), GROUP), states.dtype)
+        for g, a, z in parts:
+            np.matmul(read[a:z], self.weights["name"][g], out=scores[a:z])
+            scores[a:z] += self.weights["often"][g]
+        return places, member, scores, parts
+
     def log_likelihoods(self, sequences: list[np.ndarray], lanes: int = 256) -> np.ndarray:
         """Natural logarithm of each whole sequence's probability."""
         lengths, result = np.array([len(s) for s in sequences], np.int64), np.zeros(len(sequences))
         dealt = in_lanes(lengths, min(lanes, max(1, len(sequences))))
         loads = np.array([lengths[lane].sum() for lane in dealt])
-        tokens = np.zeros((loads.max(initial=0) + 1, len(dealt)), np.uint8)
+        tokens = np.zeros((loads.max(initial=0) + 1, len(dealt)), np.uint16)
         for at, lane in enumerate(dealt):
             tokens[1 : loads[at] + 1, at] = np.concatenate([sequences[s] for s in lane])
         found = np.zeros((len(tokens) - 1, len(dealt)), np.float32)
@@ -86,9 +134,12 @@ class GatedNetwork:
             window = tokens[start : start + WINDOW + 1, :active]
             states = self._run(state[:active], window[:-1])
             state = states[-1]
-            scores = states.reshape(-1, HIDDEN) @ self.weights["write"] + self.weights["usual"]
-            chosen = scores[np.arange(len(scores)), window[1:].ravel()]
-            found[start : start + WINDOW, :active] = (chosen - np.log(np.exp(scores).sum(1))).reshape(-1, active)
+            flat, following = states.reshape(-1, HIDDEN), window[1:].ravel()
+            scores = flat @ self.weights["write"] + self.weights["usual"]
+            logs = scores[np.arange(len(scores)), self._classes(following)] - np.log(np.exp(scores).sum(1))
+            places, member, scores, _ = self._members(flat, following)
+            logs[places] += scores[np.arange(len(scores)), member] - np.log(np.exp(scores).sum(1))
+            found[start : start + WINDOW, :active] = logs.reshape(-1, active)
         for at, lane in enumerate(dealt):
             starts = np.cumsum(lengths[lane]) - lengths[lane]
             result[lane] = np.add.reduceat(found[: loads[at], at].astype(np.float64), starts)
@@ -99,12 +150,15 @@ class GatedNetwork:
         kept: list = []
         states = self._run(state, window[:-1], kept)
         flat, following = states.reshape(-1, HIDDEN), window[1:].ravel()
-        scores = flat @ self.weights["write"] + self.weights["usual"]
-        wrong = np.exp(scores - scores.max(1, keepdims=True))
-        wrong /= wrong.sum(1, keepdims=True)
-        wrong[np.arange(len(wrong)), following] -= 1
-        wrong /= len(wrong)
-        into = (wrong @ self.weights["write"].T).reshape(states.shape)
+        wrong = _excess(flat @ self.weights["write"] + self.weights["usual"], self._classes(following)) / len(flat)
+        into = wrong @ self.weights["write"].T
+        places, member, scores, parts = self._members(flat, following)
+        inside, there = _excess(scores, member) / len(flat), flat[places]
+        name, often = np.zeros_like(self.weights["name"]), np.zeros_like(self.weights["often"])
+        for g, a, z in parts:
+            name[g], often[g] = there[a:z].T @ inside[a:z], inside[a:z].sum(0)
+            into[places[a:z]] += inside[a:z] @ self.weights["name"][g].T
+        into = into.reshape(states.shape)
         back, size = np.zeros_like(state), len(kept)
         gates, through = (np.empty((size, len(state), 3 * HIDDEN), state.dtype) for _ in range(2))
         across = self.weights["carry"].T.copy()
@@ -118,13 +172,16 @@ class GatedNetwork:
             through[step] = gates[step]
             through[step, :, 2 * HIDDEN :] *= reset
             back = (back * update + through[step] @ across) * (window[step] != 0)[:, None]
-        # Steps of the same class are summed side by side, which is faster than adding each to its row.
-        read, order = window[:-1].ravel(), np.argsort(window[:-1], axis=None, kind="stable")
-        classes, starts = np.unique(read[order], return_index=True)
-        given = np.zeros_like(self.weights["read"])
-        given[classes] = np.add.reduceat(gates.reshape(-1, 3 * HIDDEN)[order], starts)
+        # Steps of the same token are summed side by side, which is faster than adding each to its row.
+        before, entering = window[:-1].ravel(), gates.reshape(-1, 3 * HIDDEN)
+        order = np.argsort(before, kind="stable")
+        tokens, starts = np.unique(before[order], return_index=True)
+        read = np.zeros_like(self.weights["read"])
+        read[tokens] = np.add.reduceat((entering @ self.weights["enter"].T)[order], starts)
+        enter = self.weights["read"][before].T @ entering
         carry = np.concatenate([k[0] for k in kept]).T @ through.reshape(-1, 3 * HIDDEN)
-        return {"read": given, "carry": carry, "write": flat.T @ wrong, "usual": wrong.sum(0)}, states[-1]
+        found = {"read": read, "enter": enter, "carry": carry, "write": flat.T @ wrong, "usual": wrong.sum(0), "name": name, "often": often}
+        return found, states[-1]
 
     def trained(self, sequences: list[np.ndarray], rate: float, lanes: int = 64) -> GatedNetwork:
         """One pass over the sequences with truncated backpropagation and Adam steps; the rate falls to a tenth.
@@ -137,7 +194,7 @@ class GatedNetwork:
         if not sequences:
             return model
         order = np.random.default_rng(5).permutation(len(sequences))
-        joined = np.concatenate([np.zeros(1, np.uint8), *(sequences[s] for s in order)])
+        joined = np.concatenate([np.zeros(1, np.uint16), *(sequences[s] for s in order)])
         count = len(joined) - 1
         lanes = max(1, min(lanes, count // WINDOW))
         longest = -(-count // lanes)

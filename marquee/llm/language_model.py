@@ -1,8 +1,9 @@
 """Scoring documents with a recurrent language model over an open vocabulary.
 
-A word's probability has two factors: that of its class, from a gated recurrent network that has
-read the document so far, and the word's share of its class. Classes are bands of frequency, so
-narrow at the top that frequent words are nearly alone; counts come from all training documents.
+A gated recurrent network reads the document word by word and gives the next one's probability as that
+of its class times that within the class. The most frequent words are known to the network one by one,
+in classes of similar frequency. All others are known by how often they occur: words with about the same
+count form a class, of which each has the share that its count gives. Counts come from all training documents.
 """
 
 from __future__ import annotations
@@ -23,9 +24,9 @@ from marquee.llm.texts import documents, in_chunks, in_order
 
 #: Counts are put in bands, this many for each doubling.
 BANDS = 12
-#: From this share of all tokens on, a band is a class; below, all bands of a doubling are one.
-FREQUENT = 1e-4
-END_CLASS, UNSEEN_CLASS = 0, 1
+#: The network knows so many words, the most frequent ones, one by one.
+KNOWN_WORDS = 4096
+END, UNSEEN = 0, 1
 #: Training documents whose tokens one task learns from at a time.
 SHARD_TOKENS = 1_500_000
 
@@ -36,37 +37,53 @@ def _band(counts: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Vocabulary:
-    """What all counts together say: tokens, distinct tokens, class of each band, weight of each class."""
+    """What all counts together say, and the token by which the network knows each word.
+
+    Tokens are the end, unseen words, words of each doubling of counts, and the known words by falling count.
+    """
 
     tokens: int
     distinct: int
     ends: int
-    classes: np.ndarray
+    #: Hashes of the known words in ascending order, their tokens, and their counts by falling count.
+    words: np.ndarray
+    numbers: np.ndarray
+    counts: np.ndarray
+    #: Token of each doubling of counts, and the weight of all words that share a token.
+    doublings: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def of(cls, bands: dict[int, tuple[int, int]], ends: int) -> Vocabulary:
-        """``bands``: words and their total count in each band; ``ends``: training documents."""
+    def of(cls, bands: dict[int, tuple[int, int]], known: list[tuple[int, int]], ends: int) -> Vocabulary:
+        """``bands``: words and their total count in each band; ``known``: hash and count by falling count; ``ends``: training documents."""
         tokens, distinct = ends + sum(n for _, n in bands.values()), bool(ends) + sum(w for w, _ in bands.values())
-        names: dict[tuple, int] = {}
-        classes = np.zeros(64 * BANDS, np.int64)
-        weights = [ends + 0.5, 0.5]
-        for band in sorted(bands):
-            frequent = 2 ** (band / BANDS) >= FREQUENT * tokens
-            name = (True, band) if frequent else (False, band // BANDS)
-            if name not in names and len(names) < 250:
-                names[name] = len(weights)
-                weights.append(0.0)
-            classes[band] = names.get(name, len(weights) - 1)
-            words, total = bands[band]
-            weights[classes[band]] += total + 0.5 * words
-        return cls(tokens, distinct, ends, classes, np.array(weights))
-
-    def look_up(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Class of words with these counts, log10 of their share of it, and of their share of all tokens."""
-        classes = np.where(counts > 0, self.classes[_band(counts)], UNSEEN_CLASS)
+        hashes, counts = np.array([h for h, _ in known], np.int64).view(np.uint64), np.array([c for _, c in known], np.int64)
+        others = np.zeros((2, 64), np.int64)
+        for band, sizes in bands.items():
+            others[:, band // BANDS] += sizes
+        np.subtract.at(others, (slice(None), _band(counts) // BANDS), np.array([np.ones_like(counts), counts]))
+        some = np.flatnonzero(others[0])
+        doublings = np.full(64, UNSEEN)
+        doublings[some] = 2 + np.arange(len(some))
+        weights = np.concatenate([[ends + 0.5, 0.5], others[1, some] + 0.5 * others[0, some]])
+        order = np.argsort(hashes)
+        return cls(tokens, distinct, ends, hashes[order], len(weights) + order, counts, doublings, weights)
+
+    def network(self) -> GatedNetwork:
+        """A network that starts from the frequencies."""
+        total = self.weights.sum() + self.counts.sum()
+        return GatedNetwork.new(self.weights / total, self.counts / total)
+
+    def look_up(self, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Tokens of words with these hashes and counts, log10 of their share of it, and of their share of all tokens."""
+        tokens = np.where(counts > 0, self.doublings[_band(counts) // BANDS], UNSEEN)
+        inside = (counts + 0.5) / self.weights[tokens]
+        if len(self.words):
+            at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+            known = self.words[at] == hashes
+            tokens[known], inside[known] = self.numbers[at[known]], 1
         every = self.tokens + 0.5 * (self.distinct + 1)
-        return classes.astype(np.uint8), np.log10((counts + 0.5) / self.weights[classes]), np.log10((counts + 0.5) / every)
+        return tokens.astype(np.uint16), np.log10(inside), np.log10((counts + 0.5) / every)
 
 
 def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +97,7 @@ def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def _count_words(chunks, bits: int) -> DataFrame:
     """How often each chunk's words occur in all training texts: a row per chunk and bucket of words.
 
-    Buckets also give a row for the bands of their counts, with a null chunk.
+    Buckets also give a row with a null chunk: the bands of their counts, then their most frequent words with their counts.
     """
     summed = "bucket int, chunk long, n int, hashes binary, marks binary"
 
@@ -110,7 +127,10 @@ def _count_words(chunks, bits: int) -> DataFrame:
         sizes, bucket = table.column("n").to_pylist(), table.column("bucket")[0].as_py()
         answers = [part.tobytes() for part in np.split(totals[at], np.cumsum(sizes)[:-1])]
         rows = [{"bucket": bucket, "chunk": c, "n": n, "marks": a} for c, n, a in zip(table.column("chunk").to_pylist(), sizes, answers, strict=True)]
-        return pa.Table.from_pylist([*rows, {"bucket": bucket, "n": 0, "marks": histogram.tobytes()}], shared_keys.SCHEMA)
+        top = np.argsort(-totals, kind="stable")[:KNOWN_WORDS]
+        top = top[totals[top] > 0]
+        summary = {"bucket": bucket, "n": len(top), "hashes": distinct[top].tobytes(), "marks": histogram.tobytes() + totals[top].tobytes()}
+        return pa.Table.from_pylist([*rows, summary], shared_keys.SCHEMA)
 
     return chunks.applyInArrow(ask, summed).groupBy("bucket").applyInArrow(add, summed)
 
@@ -122,7 +142,7 @@ def _all_bands(counted: DataFrame) -> dict[int, tuple[int, int]]:
         total = np.zeros((2, 64 * BANDS), np.int64)
         for batch in batches:
             for marks in batch.column("marks").to_pylist():
-                total += np.frombuffer(marks, np.int64).reshape(2, -1)
+                total += np.frombuffer(marks, np.int64, total.size).reshape(2, -1)
         some = np.flatnonzero(total[0])
         yield pa.RecordBatch.from_arrays([pa.array(some), *map(pa.array, total[:, some])], ["band", "words", "total"])
 
@@ -130,33 +150,52 @@ def _all_bands(counted: DataFrame) -> dict[int, tuple[int, int]]:
     return {r.band: (r.words, r.total) for r in rows.groupBy("band").agg(F.sum("words").alias("words"), F.sum("total").alias("total")).collect()}
 
 
+def _known_words(counted: DataFrame, bands: dict[int, tuple[int, int]]) -> list[tuple[int, int]]:
+    """Hash and count of the KNOWN_WORDS most frequent words, by falling count; ties by hash."""
+    least, words = 0, 0
+    for band in sorted(bands, reverse=True):
+        least, words = band, words + bands[band][0]
+        if words >= KNOWN_WORDS:
+            break
+
+    def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for hashes, marks in zip(*(batch.column(n).to_pylist() for n in ("hashes", "marks")), strict=True):
+                counts = np.frombuffer(marks, np.int64)[2 * 64 * BANDS :]
+                frequent = _band(counts) >= least
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(hashes, np.int64)[frequent]), pa.array(counts[frequent])], ["hash", "n"])
+
+    rows = counted.where("chunk IS NULL").select("hashes", "marks").mapInArrow(spread, "hash long, n long")
+    return [(r.hash, r.n) for r in rows.orderBy(F.desc("n"), "hash").limit(KNOWN_WORDS).collect()]
+
+
 def _encode(chunks, counted: DataFrame, vocabulary: Vocabulary, key: str) -> DataFrame:
-    """Per document its classes, and the sums that need no network."""
+    """Per document its tokens, and the sums that need no network."""
 
     def encode(table: pa.Table, answers: pa.Table) -> pa.Table:
         table = in_order(table)
         hashes, lengths = _words(table.column("text").to_pylist())
         rows = sorted(answers.select(["bucket", "marks"]).to_pylist(), key=lambda r: r["bucket"])
         totals = np.frombuffer(b"".join(r["marks"] for r in rows), np.int64)
-        counts = totals[np.unique(hashes, return_inverse=True)[1]] if len(hashes) else np.zeros(0, np.int64)
-        classes, inside, base = vocabulary.look_up(counts)
+        distinct, at = np.unique(hashes, return_inverse=True)
+        tokens, inside, base = (found[at] for found in vocabulary.look_up(distinct, totals))
         end = np.log10((vocabulary.ends + 0.5) / (vocabulary.tokens + 0.5 * (vocabulary.distinct + 1)))
         cuts = np.cumsum(lengths)[:-1]
-        sums = [np.array([part.sum() for part in np.split(values, cuts)]) for values in (counts > 0, base, inside)]
-        # A text's end is a class of its own, so its share of that class is 1.
-        sequences = [part.tobytes() + bytes([END_CLASS]) for part in np.split(classes, cuts)]
+        sums = [np.array([part.sum() for part in np.split(values, cuts)]) for values in (totals[at] > 0, base, inside)]
+        # A text's end is a token of its own, so its share of that token is 1.
+        sequences = [np.append(part, np.uint16(END)).tobytes() for part in np.split(tokens, cuts)]
         columns = [table.column("doc_id"), table.column("held_out"), lengths + 1, sums[0].astype(np.int64) + bool(vocabulary.ends), sums[1] + end, sums[2], sequences]
-        return pa.table(dict(zip(["doc_id", "held_out", "n_tokens", "n_known", "base_score", "in_classes", "classes"], columns, strict=True)))
+        return pa.table(dict(zip(["doc_id", "held_out", "n_tokens", "n_known", "base_score", "in_tokens", "tokens"], columns, strict=True)))
 
-    schema = f"doc_id {key}, held_out boolean, n_tokens long, n_known long, base_score double, in_classes double, classes binary"
+    schema = f"doc_id {key}, held_out boolean, n_tokens long, n_known long, base_score double, in_tokens double, tokens binary"
     return chunks.cogroup(counted.where("chunk IS NOT NULL").groupBy("chunk")).applyInArrow(encode, schema)
 
 
 def _in_shards(encoded: DataFrame) -> tuple[DataFrame, int]:
-    """All training documents (shard, classes) and the number of shards; the key spreads copies of a text over them."""
+    """All training documents (shard, tokens) and the number of shards; the key spreads copies of a text over them."""
     training = encoded.where(~F.col("held_out"))
     shards = 1 + (training.agg(F.sum("n_tokens")).first()[0] or 0) // SHARD_TOKENS
-    return training.select(F.pmod(F.xxhash64("doc_id", "classes"), F.lit(shards)).alias("shard"), "classes"), shards
+    return training.select(F.pmod(F.xxhash64("doc_id", "tokens"), F.lit(shards)).alias("shard"), "tokens"), shards
 
 
 def _train(encoded: DataFrame, vocabulary: Vocabulary) -> GatedNetwork:
@@ -166,17 +205,17 @@ def _train(encoded: DataFrame, vocabulary: Vocabulary) -> GatedNetwork:
     of their weights is the result.
     """
     dealt, shards = _in_shards(encoded)
-    first = GatedNetwork.new(vocabulary.weights / vocabulary.weights.sum())
+    first = vocabulary.network()
 
     def mean_weights(rows: DataFrame, start: GatedNetwork, rate: float) -> GatedNetwork:
         def learn(table: pa.Table) -> pa.Table:
-            sequences = [np.frombuffer(c, np.uint8) for c in sorted(table.column("classes").to_pylist())]
+            sequences = [np.frombuffer(c, np.uint16) for c in sorted(table.column("tokens").to_pylist())]
             weights = start.trained(sequences, rate).flat().astype(np.float64)
             return pa.table({"place": np.arange(len(weights)), "weight": weights})
 
         learned = rows.groupBy("shard").applyInArrow(learn, "place long, weight double")
-        means = sorted(learned.groupBy("place").agg(F.avg("weight").alias("weight")).collect())
-        return start.like(np.array([m.weight for m in means])) if means else start
+        means = learned.groupBy("place").agg(F.avg("weight").alias("weight")).toArrow()
+        return start.like(means.sort_by("place").column("weight").to_numpy()) if means.num_rows else start
 
     started = mean_weights(dealt.where("shard = 0"), first, 0.01)
     return mean_weights(dealt, started, 0.003) if shards > 1 else started
@@ -194,7 +233,8 @@ def score_documents(docs: DataFrame, held_out: str = "held_out", id_column: str
     rows = in_chunks(keyed, "_row", text_column, 4 << 20)
     chunks = rows.select(F.col("doc_id.id").alias("doc_id"), F.col("doc_id.held_out").alias("held_out"), "text", "chunk").groupBy("chunk")
     counted = stored(_count_words(chunks, bits), "word-counts")
-    vocabulary = Vocabulary.of(_all_bands(counted), docs.where(~F.coalesce(F.col(held_out), F.lit(False))).count())
+    bands = _all_bands(counted)
+    vocabulary = Vocabulary.of(bands, _known_words(counted, bands), docs.where(~F.coalesce(F.col(held_out), F.lit(False))).count())
     encoded = stored(_encode(chunks, counted, vocabulary, docs.schema[id_column].dataType.simpleString()), "word-classes")
     model = _train(encoded, vocabulary)
     names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score"]
@@ -203,8 +243,8 @@ def score_documents(docs: DataFrame, held_out: str = "held_out", id_column: str
         for whole in batches:
             for at in range(0, whole.num_rows, 2000):
                 batch = whole.slice(at, 2000)
-                found = model.log_likelihoods([np.frombuffer(c, np.uint8) for c in batch.column("classes").to_pylist()])
-                total = batch.column("in_classes").to_numpy() + found / np.log(10)
+                found = model.log_likelihoods([np.frombuffer(c, np.uint16) for c in batch.column("tokens").to_pylist()])
+                total = batch.column("in_tokens").to_numpy() + found / np.log(10)
                 yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(total)], [*names, "score"])
 
     key = encoded.schema["doc_id"].dataType.simpleString()

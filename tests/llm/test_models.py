@@ -100,6 +100,62 @@ def test_gradients_equal_differences():
         assert abs((ends[0] - ends[1]) / 2e-2 - (gradient * step).sum()) < 1e-3
 
 
+def test_gradients_reach_the_members_of_classes():
+    draw = np.random.default_rng(2)
+    network = GatedNetwork({k: w.astype(float) for k, w in GatedNetwork.new(np.ones(3) / 9, np.ones(100) / 150).weights.items()})
+    window, state = draw.integers(0, 103, (9, 3)), draw.normal(size=(3, HIDDEN))
+    for name in GatedNetwork.SHAPES:
+        step = draw.normal(size=network.weights[name].shape)
+        ends = []
+        for sign in (1, -1):
+            moved = GatedNetwork(network.weights | {name: network.weights[name] + sign * 1e-3 * step})
+            ends.append(-np.mean(next_word_logs(moved, moved._run(state, window[:-1]).reshape(-1, HIDDEN))[np.arange(24), window[1:].ravel()]))
+        gradient = network.gradients(state, window)[0][name]
+        assert abs((ends[0] - ends[1]) / 2e-3 - (gradient * step).sum()) < 1e-3
+
+
+def next_word_logs(network, states):
+    """Log probability of every token after each state, worked out class by class."""
+    weights, logs = network.weights, []
+    classes = states @ weights["write"] + weights["usual"]
+    classes -= np.log(np.exp(classes).sum(1, keepdims=True))
+    for group, often in enumerate(weights["often"]):
+        members = states @ weights["name"][group] + often
+        logs.append(classes[:, [network.single + group]] + members - np.log(np.exp(members).sum(1, keepdims=True)))
+    return np.concatenate([classes[:, : network.single], *logs], axis=1)[:, : len(weights["read"])]
+
+
+def test_probabilities_of_all_next_words_sum_to_one():
+    counts = {n: 3 + 400 // (n + 1) for n in range(300)}
+    known = sorted(((h, c) for h, c in counts.items() if c > 5), key=lambda w: -w[1])
+    bands = {}
+    for band, count in zip(language_model._band(np.array(list(counts.values()))).tolist(), counts.values(), strict=True):
+        bands[band] = (bands.get(band, (0, 0))[0] + 1, bands.get(band, (0, 0))[1] + count)
+    vocabulary = language_model.Vocabulary.of(bands, known, ends=20)
+    # One more word, that no training text has.
+    hashes, found = np.arange(301, dtype=np.uint64), np.array([*counts.values(), 0])
+    tokens, inside, _ = vocabulary.look_up(hashes, found)
+    network, start = vocabulary.network(), [2, 150, 7]
+    before = [int(tokens[n]) for n in start]
+    whole = [network.log_likelihoods([np.array([*before, t], np.uint16)])[0] for t in [0, *tokens.tolist()]]
+    given = network.log_likelihoods([np.array(before, np.uint16)])[0]
+    assert abs(sum(np.exp(np.array(whole) - given) * 10 ** np.append(0, inside)) - 1) < 1e-3
+
+
+def test_word_order_is_learned(spark):
+    draw = random.Random(6)
+    follow = {n: draw.sample(range(200), 4) for n in range(200)}
+    rows = []
+    for n in range(4000):
+        text = [draw.randrange(200)]
+        while len(text) < 100:
+            text.append(draw.choice(follow[text[-1]]))
+        rows.append((n, " ".join(f"w{w}" for w in text), n % 5 == 1))
+    scored = score_documents(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).where("held_out")
+    base, score = scored.agg(F.sum("base_score") / F.sum("n_tokens"), F.sum("score") / F.sum("n_tokens")).first()
+    assert score > base + 0.5
+
+
 def test_sequences_score_alike_alone_and_side_by_side():
     draw = np.random.default_rng(1)
     network = GatedNetwork.new(np.ones(9) / 9)
@@ -118,8 +174,8 @@ def test_long_sequences_are_learned_to_their_end():
 
 def test_all_training_documents_are_learned_and_copies_spread(spark, monkeypatch):
     monkeypatch.setattr(language_model, "SHARD_TOKENS", 100)
-    rows = [(n, n % 5 == 1, 4, bytes([2, 3, 4, 0])) for n in range(500)]
-    dealt, shards = language_model._in_shards(spark.createDataFrame(rows, "doc_id long, held_out boolean, n_tokens long, classes binary"))
+    rows = [(n, n % 5 == 1, 4, np.array([2, 3, 4, 0], np.uint16).tobytes()) for n in range(500)]
+    dealt, shards = language_model._in_shards(spark.createDataFrame(rows, "doc_id long, held_out boolean, n_tokens long, tokens binary"))
     sizes = [r["count"] for r in dealt.groupBy("shard").count().collect()]
     assert sum(sizes) == 400 and len(sizes) == shards == 17 and max(sizes) < 60
 
