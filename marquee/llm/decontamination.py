@@ -13,9 +13,10 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.near_duplicates import stored
 from marquee.llm.texts import Remembered, documents, keyed_bytes, slices
 
 NUMBER = re.compile(r"[-+]?\d[\d.,:/]*")
@@ -144,6 +145,18 @@ def _windows_in(rows: DataFrame, forms: list[tuple[int, int]], wanted) -> DataFr
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {WINDOWS}").drop("words", "kind")
 
 
+def _telling_windows(items: DataFrame, sizes: DataFrame, least_share: float) -> DataFrame:
+    """The rarest windows (item_id, hash) of each item, so many that a text with ``least_share`` of all has one of them.
+
+    A prompt that many items share is left out, unless it makes up most of an item.
+    """
+    holders = items.groupBy("hash").agg(F.count_distinct("item_id").alias("holders"))
+    windows = items.select("item_id", "hash", "item_at").distinct().join(holders, "hash").join(sizes, "item_id")
+    rarest = F.row_number().over(Window.partitionBy("item_id").orderBy("holders", "hash", "item_at"))
+    needed = F.greatest(F.lit(1), F.ceil(F.lit(least_share) * F.col("item_windows") - 1e-9))
+    return windows.withColumn("place", rarest).where(F.col("place") <= F.col("item_windows") - needed + 1).select("item_id", "hash").distinct()
+
+
 def find_benchmark_items(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -159,11 +172,13 @@ def find_benchmark_items(
     A pair is returned if the share of the item's windows is at least ``least_share``. An item under
     ``width`` words is one window of its own length. Items that are mostly slots are only found word for
     word. A very short item can stand in any text by chance, so its number of words tells how much a match
-    proves. Null and empty texts match nothing; rows with equal keys are taken together.
+    proves. Null and empty texts match nothing; rows with equal keys are taken together, and repeated rows count once.
+    Texts and items meet only in an item's rarest windows; all its windows are then compared in the pairs so found.
     Tasks get the hashes of ``most_hashes`` windows at most; a larger benchmark takes several passes.
     """
     spark, rows = docs.sparkSession, keyed_bytes(docs, id_column, text_column)
     items = _item_windows(keyed_bytes(benchmark, "item_id", "text"), width).withColumnsRenamed({"doc_id": "item_id", "at": "item_at", "slots": "item_slots"})
+    items = stored(items.distinct(), "item-windows")
     forms = items.groupBy("words", "kind").count().collect()
     passes = 1 + sum(f["count"] for f in forms) // most_hashes
     found = None
@@ -172,10 +187,14 @@ def find_benchmark_items(
         hashes = np.array([r.hash for r in some.select("hash").distinct().toLocalIterator()], np.int64).view(np.uint64)
         hits = _windows_in(rows, [(f.words, f.kind) for f in forms], spark.sparkContext.broadcast(np.sort(hashes)))
         found = hits if found is None else found.unionAll(hits)
-    pairs = F.size(F.array_distinct(F.arrays_zip("item_slots", "slots")))
-    consistent = (pairs == F.size(F.array_distinct("item_slots"))) & (pairs == F.size(F.array_distinct("slots")))
-    matched = found.join(items, "hash").where(consistent).groupBy("doc_id", "item_id").agg(F.count_distinct("item_at").alias("n_windows"))
-    sizes = items.groupBy("item_id").agg(F.count("*").alias("item_windows"), F.max(F.col("item_at") + F.col("words")).alias("item_words"))
+    found = stored(found.select("doc_id", "hash", "slots").distinct(), "found-windows")
+    windows = F.count_distinct("hash", "item_at")
+    sizes = items.groupBy("item_id").agg(windows.alias("item_windows"), F.max(F.col("item_at") + F.col("words")).alias("item_words"))
+    pairs = found.join(_telling_windows(items, sizes, least_share), "hash").select(F.col("doc_id").alias("holder"), "item_id").distinct()
+    both = pairs.join(items, "item_id").join(found, "hash").where(F.col("holder").eqNullSafe(F.col("doc_id")))
+    values = F.size(F.array_distinct(F.arrays_zip("item_slots", "slots")))
+    consistent = (values == F.size(F.array_distinct("item_slots"))) & (values == F.size(F.array_distinct("slots")))
+    matched = both.where(consistent).groupBy("doc_id", "item_id").agg(windows.alias("n_windows"))
     share = F.col("n_windows") / F.col("item_windows")
     return matched.join(sizes, "item_id").withColumn("share", share).where(share >= least_share).select("doc_id", "item_id", "n_windows", "item_windows", "share", "item_words")
 

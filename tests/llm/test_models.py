@@ -6,11 +6,12 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from marquee.llm import language_model
-from marquee.llm.decontamination import find_benchmark_items
+from marquee.llm.decontamination import _item_windows, _telling_windows, find_benchmark_items
 from marquee.llm.gated_network import HIDDEN, GatedNetwork
 from marquee.llm.language import fit_languages, predict_languages
 from marquee.llm.language_model import score_documents
 from marquee.llm.quality import fit_quality, quality_verdicts
+from marquee.llm.texts import keyed_bytes
 
 from .rows import SCHEMA, documents, words
 
@@ -37,6 +38,24 @@ def test_short_items_and_items_of_slots_are_found(spark):
     assert sorted((r.doc_id, r.item_id, r.share) for r in got) == [(n, n, 1.0) for n in range(4)]
 
 
+def test_a_prompt_shared_by_all_items_joins_no_texts(spark):
+    draw = random.Random(12)
+    prompt = "Read the text below and then choose the best of the four answers"
+    items = [(n, f"{prompt} {' '.join(words(20, draw))}") for n in range(60)]
+    docs = [(n, f"{' '.join(words(5, draw))} {prompt} {' '.join(words(30, draw))}") for n in range(100, 160)]
+    docs += [(n, f"{' '.join(words(5, draw))}. {items[n][1]}") for n in range(5)] + [(200, " ".join([*words(5000, draw), ".", items[7][1]])), (0, None)]
+    # Repeated rows of an item change nothing.
+    benchmark = spark.createDataFrame(items + items[:3] * 3, "item_id long, text string")
+    table = spark.createDataFrame(docs + docs[-4:], "doc_id long, text string").withColumn("hash", F.lit("x")).withColumn("item_id", F.lit(1))
+    got = find_benchmark_items(table, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.share) for r in got) == [*((n, n, 1.0) for n in range(5)), (200, 7, 1.0)]
+
+    windows = _item_windows(keyed_bytes(benchmark, "item_id", "text"), 8).withColumnsRenamed({"doc_id": "item_id", "at": "item_at"}).distinct()
+    telling = _telling_windows(windows, windows.groupBy("item_id").agg(F.count("*").alias("item_windows")), 0.5)
+    assert telling.groupBy("hash").count().where("count > 1").count() == 0
+    assert telling.select("item_id").distinct().count() == 60
+
+
 def test_junk_is_rejected_and_clean_text_kept(spark):
     draw = random.Random(1)
     rows, labels = [], []
