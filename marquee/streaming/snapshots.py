@@ -10,6 +10,9 @@ date partitions the batch touches), so a batch replayed after a restart produces
 the same files: progress in the checkpoint plus idempotent writes give exactly-once
 results.
 
+A payload with a value that the tables cannot take does not stop a stream, for a newer one may replace it. Its row
+is stored with the names of its problems. If such a row is left when the log has been read, the job fails.
+
 Derived tables are refreshed per batch from the maintained state:
 
 * new entrants keep each movie's first date (a min-merge), then count per date;
@@ -36,12 +39,18 @@ from marquee.plans import analytics as A
 from marquee.plans import digest as D
 from marquee.plans import incremental as I
 from marquee.plans import silver as S
-from marquee.plans.warehouse import Warehouse
+from marquee.plans.warehouse import ConstraintViolation, Warehouse, movie_values
 from marquee.schemas import DAILY_STAT_COLUMNS, GENRE_RAW_DDL, MOVIE_COLUMNS, MOVIE_RAW_DDL, PAGE_RESPONSE_DDL
 
 _MARK = "_done"
 # What a digest message shows of a movie or derives from it.
 _SHOWN = ["title", "poster_path", "overview", "genre_ids"]
+_STATS_DDL = (
+    "movie_id bigint, snapshot_date date, popularity decimal(18,6), vote_average decimal(18,6), "
+    "vote_count int, src_pulled_at timestamp_ntz, src_id bigint, problems array<string>"
+)
+_TRENDING_DDL = "movie_id bigint, snapshot_date date, popularity decimal(18,6), position int"
+_OUTBOX_DDL = "snapshot_date date, method string, chat_id string, photo string, caption string, parse_mode string, body string"
 _RANKS_DDL = "movie_id bigint, snapshot_date date, daily_rank bigint, previous_day_rank bigint, rank_change bigint"
 
 
@@ -108,12 +117,14 @@ class SnapshotStreams:
 
     # --- maintained silver tables ---------------------------------------------------
 
-    def daily_stats(self) -> DataFrame:
-        if not self.store.exists(self.stats_path):
-            ddl = "movie_id bigint, snapshot_date date, popularity decimal(18,6), vote_average decimal(18,6), " \
-                  "vote_count int, src_pulled_at timestamp_ntz, src_id bigint"
+    def _dated(self, path: str, ddl: str) -> DataFrame:
+        """A table with a folder per date; it has none yet if the first batches were empty files."""
+        if not self.store.exists(path):
             return self.spark.createDataFrame([], ddl)
-        return self.spark.read.parquet(self.stats_path)
+        return self.spark.read.schema(ddl).parquet(path)
+
+    def daily_stats(self) -> DataFrame:
+        return self._dated(self.stats_path, _STATS_DDL)
 
     def movie_table(self, before: int | None = None) -> DataFrame:
         current = self.movies.current(before)
@@ -121,21 +132,20 @@ class SnapshotStreams:
             return current
         ddl = (
             "movie_id bigint, title string, original_title string, original_language string, release_date date, "
-            "overview string, poster_path string, src_pulled_at timestamp_ntz, src_id bigint, genre_ids array<int>"
+            "overview string, poster_path string, src_pulled_at timestamp_ntz, src_id bigint, genre_ids array<int>, "
+            "problems array<string>"
         )
         return self.spark.createDataFrame([], ddl)
 
     def merge_daily_stats(self, batch: DataFrame) -> list[dt.date]:
         """Rewrite the date partitions the batch touches; returns the touched dates (at most one a calendar day)."""
-        rows = I.daily_stats_for_touched_dates(self.daily_stats(), batch)
+        rows = I.daily_stats_for_touched_dates(self.daily_stats(), batch, strict=False)
         I.rewrite_touched_dates(rows, self.stats_path)
         return [row[0] for row in S.with_snapshot_date(batch).select("snapshot_date").distinct().collect()]
 
     def merge_movies(self, batch: DataFrame, batch_id: int) -> None:
-        latest = S.latest_payload_per_movie(batch)
-        incoming = S._movie_from_payload(latest, strict=True).join(
-            latest.select("movie_id", P.movie_genre_ids(F.col("raw_payload")).alias("genre_ids")), "movie_id"
-        )
+        latest = S.latest_payload_per_movie(batch).withColumnsRenamed({"pulled_at": "src_pulled_at", "id": "src_id"})
+        incoming = movie_values(latest)
         current = self.movie_table(batch_id)
         touched = incoming.select("movie_id")
         untouched = current.join(touched, "movie_id", "left_anti")
@@ -173,9 +183,7 @@ class SnapshotStreams:
         I.rewrite_touched_dates(top, self.trending_path)
 
     def ranks(self) -> DataFrame:
-        if not self.store.exists(self.ranks_path):
-            return self.spark.createDataFrame([], _RANKS_DDL)
-        return self.spark.read.schema(_RANKS_DDL).parquet(self.ranks_path)
+        return self._dated(self.ranks_path, _RANKS_DDL)
 
     def refresh_ranks(self, dates: list[dt.date]) -> list[dt.date]:
         """Recompute the ranks that changes on ``dates`` affect; returns the dates of these ranks."""
@@ -208,6 +216,13 @@ class SnapshotStreams:
 
     # --- results --------------------------------------------------------------------
 
+    def require_valid(self) -> None:
+        """Raise :class:`ConstraintViolation` if a current row holds values that the tables cannot take."""
+        problems = self.daily_stats().select("problems").unionAll(self.movie_table().select("problems"))
+        found = problems.select(F.explode("problems").alias("problem")).distinct().collect()
+        if found:
+            raise ConstraintViolation(row.problem for row in found)
+
     def new_entrants(self) -> DataFrame:
         return A.new_entrants(self.first_seen.current().withColumnRenamed("first_seen", "snapshot_date"))
 
@@ -217,12 +232,12 @@ class SnapshotStreams:
         )
 
     def outbox(self) -> DataFrame:
-        return self.spark.read.parquet(self.outbox_path).select(
+        return self._dated(self.outbox_path, _OUTBOX_DDL).select(
             "snapshot_date", "method", "chat_id", "photo", "caption", "parse_mode", "body"
         )
 
     def top_trending(self) -> DataFrame:
-        top = self.spark.read.parquet(self.trending_path)
+        top = self._dated(self.trending_path, _TRENDING_DDL)
         shown = self.movie_table().select("movie_id", "title", "poster_path", "overview")
         return top.join(shown, "movie_id").select(
             "snapshot_date", "position", "movie_id", "title", "popularity", "poster_path", "overview"
@@ -233,6 +248,7 @@ def stream_daily_stat(spark: SparkSession, source: str, root: str) -> DataFrame:
     """Maintain the daily stats from the raw movie log arriving under ``source``."""
     state = SnapshotStreams(spark, root)
     run_to_end(read_stream(spark, source, MOVIE_RAW_DDL), lambda b, i: state.merge_daily_stats(b), f"{root}/_checkpoint")
+    state.require_valid()
     return state.daily_stats().select(*DAILY_STAT_COLUMNS)
 
 
@@ -240,6 +256,7 @@ def stream_movie_upsert(spark: SparkSession, source: str, root: str) -> DataFram
     """Maintain the movie master table from the raw movie log arriving under ``source``."""
     state = SnapshotStreams(spark, root)
     run_to_end(read_stream(spark, source, MOVIE_RAW_DDL), state.merge_movies, f"{root}/_checkpoint")
+    state.require_valid()
     return state.movie_table().select(*MOVIE_COLUMNS)
 
 
@@ -265,6 +282,7 @@ def stream_rank_change(spark: SparkSession, source: str, root: str) -> DataFrame
         state.refresh_ranks(dates)
 
     run_to_end(read_stream(spark, source, MOVIE_RAW_DDL), handle, f"{root}/_checkpoint")
+    state.require_valid()
     return state.rank_changes()
 
 
@@ -277,6 +295,7 @@ def stream_top_trending(spark: SparkSession, source: str, root: str) -> DataFram
         state.refresh_top_trending(dates)
 
     run_to_end(read_stream(spark, source, MOVIE_RAW_DDL), handle, f"{root}/_checkpoint")
+    state.require_valid()
     return state.top_trending()
 
 
@@ -297,6 +316,7 @@ def stream_digest_outbox(
         state.refresh_outbox(genre_raw, sorted(moved), channel, image_base)
 
     run_to_end(read_stream(spark, source, MOVIE_RAW_DDL), handle, f"{root}/_checkpoint")
+    state.require_valid()
     return state.outbox()
 
 

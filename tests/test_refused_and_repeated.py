@@ -7,10 +7,12 @@ import pytest
 
 from marquee import jobs
 from marquee.plans.approx import approx_genre_movie_count, approx_vote_count_tiles
+from marquee.plans.incremental import movies_after_batch
+from marquee.plans.silver import silver_movie
 from marquee.plans.warehouse import ConstraintViolation, Warehouse, refresh_silver
 from marquee.schemas import GENRE_RAW_DDL, MOVIE_RAW_DDL
 from marquee.session import fresh_folder
-from marquee.streaming.snapshots import SnapshotStreams
+from marquee.streaming.snapshots import SnapshotStreams, stream_top_trending
 
 from .fixture_rows import genre_raw_rows, movie_raw_rows
 
@@ -94,3 +96,29 @@ def test_genre_counts_take_a_movie_once_per_name(spark):
     genre = spark.createDataFrame([(1, "Drama"), (2, "Drama")], "genre_id int, genre_name string")
     (row,) = approx_genre_movie_count(facts.withColumn("popularity", facts.popularity.cast("decimal(18,6)")), bridge, genre).collect()
     assert (row.movie_count_estimate, float(row.avg_popularity)) == (11.0, 2.0)
+
+
+def arriving(spark, *rows):
+    """A folder into which the given raw rows arrive one by one."""
+    source = fresh_folder(spark, "arriving")
+    for number, row in enumerate(rows):
+        spark.createDataFrame([row], MOVIE_RAW_DDL).write.parquet(f"{source}/{number}")
+    return source
+
+
+@pytest.mark.parametrize("bad", [{"title": None}, {"release_date": "2020"}, {"popularity": "high"}], ids=["no title", "release date", "popularity as text"])
+def test_stream_passes_a_bad_value_that_a_newer_payload_replaces(spark, bad):
+    source = arriving(spark, movie_row(1, **bad), movie_row(2))
+    (row,) = stream_top_trending(spark, source, fresh_folder(spark, "stream")).collect()
+    assert (row.movie_id, row.title, float(row.popularity)) == (7, "Made up", 1.5)
+    source = arriving(spark, movie_row(1), movie_row(2, **bad))
+    with pytest.raises(ConstraintViolation):
+        stream_top_trending(spark, source, fresh_folder(spark, "stream"))
+
+
+def test_batch_payload_without_title_that_is_older_than_the_stored_one_changes_nothing(spark):
+    stored = silver_movie(spark.createDataFrame([movie_row(2)], MOVIE_RAW_DDL))
+    older, newer = (spark.createDataFrame([movie_row(i, title=None)], MOVIE_RAW_DDL) for i in (1, 3))
+    assert [r.title for r in movies_after_batch(stored, older).collect()] == ["Made up"]
+    with pytest.raises(Exception, match="missing_title"):
+        movies_after_batch(stored, newer).collect()
