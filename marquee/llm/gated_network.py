@@ -32,15 +32,25 @@ def in_lanes(lengths: np.ndarray, count: int) -> list[list[int]]:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+    result = 0.5 * x
+    np.tanh(result, out=result)
+    result *= 0.5
+    result += 0.5
+    return result
+
+
+def _row_sums(x: np.ndarray) -> np.ndarray:
+    """Sums of short rows, as a product because that is faster."""
+    return x @ np.ones(x.shape[1], x.dtype)
 
 
 def _excess(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The softmax of each row, less 1 at the chosen place: the gradient of its loss."""
-    shares = np.exp(scores - scores.max(1, keepdims=True))
-    shares /= shares.sum(1, keepdims=True)
-    shares[np.arange(len(shares)), chosen] -= 1
-    return shares
+    """The softmax of each row, less 1 at the chosen place: the gradient of its loss. It takes the place of ``scores``."""
+    scores -= scores.max(1, keepdims=True)
+    np.exp(scores, out=scores)
+    scores /= _row_sums(scores)[:, None]
+    scores[np.arange(len(scores)), chosen] -= 1
+    return scores
 
 
 class GatedNetwork:
@@ -85,20 +95,26 @@ class GatedNetwork:
         parts = zip(self.SHAPES, np.split(flat.astype(np.float32), cuts), strict=True)
         return GatedNetwork({name: part.reshape(self.weights[name].shape) for name, part in parts})
 
-    def _run(self, state: np.ndarray, before: np.ndarray, keep: list | None = None) -> np.ndarray:
-        """States after each step of ``before`` (steps x lanes: the tokens that were read)."""
+    def _run(self, state: np.ndarray, before: np.ndarray, keep: np.ndarray | None = None) -> np.ndarray:
+        """States after each step of ``before`` (steps x lanes: the tokens that were read).
+
+        ``keep`` takes what the gradients need of each step: the state before it, what it held, both gates and the new part.
+        """
         carry, entered = self.weights["carry"], self.weights["read"][before] @ self.weights["enter"]
-        states = np.empty((*before.shape, HIDDEN), np.float32)
-        for step, (tokens, given) in enumerate(zip(before, entered, strict=True)):
-            state = state * (tokens != 0)[:, None]
+        states = np.empty((*before.shape, HIDDEN), state.dtype)
+        going = (before != 0)[:, :, None]
+        for step, given in enumerate(entered):
+            state = state * going[step]
             held = state @ carry
             gates = _sigmoid(given[:, : 2 * HIDDEN] + held[:, : 2 * HIDDEN])
             reset, update = gates[:, :HIDDEN], gates[:, HIDDEN:]
             new = np.tanh(given[:, 2 * HIDDEN :] + reset * held[:, 2 * HIDDEN :])
             if keep is not None:
-                keep.append((state, held[:, 2 * HIDDEN :], reset, update, new))
-            state = new + update * (state - new)
-            states[step] = state
+                for place, part in enumerate((state, held[:, 2 * HIDDEN :], reset, update, new)):
+                    keep[place, step] = part
+            state = np.subtract(state, new, out=states[step])
+            state *= update
+            state += new
         return states
 
     def _classes(self, tokens: np.ndarray) -> np.ndarray:
@@ -116,7 +132,7 @@ class GatedNetwork:
         read, scores = states[places], np.empty((len(places), GROUP), states.dtype)
         for g, a, z in parts:
             np.matmul(read[a:z], self.weights["name"][g], out=scores[a:z])
-            scores[a:z] += self.weights["often"][g]
+        scores += self.weights["often"][group]
         return places, member, scores, parts
 
     def log_likelihoods(self, sequences: list[np.ndarray], lanes: int = 256) -> np.ndarray:
@@ -135,10 +151,13 @@ class GatedNetwork:
             states = self._run(state[:active], window[:-1])
             state = states[-1]
             flat, following = states.reshape(-1, HIDDEN), window[1:].ravel()
-            scores = flat @ self.weights["write"] + self.weights["usual"]
-            logs = scores[np.arange(len(scores)), self._classes(following)] - np.log(np.exp(scores).sum(1))
+            scores = flat @ self.weights["write"]
+            scores += self.weights["usual"]
+            logs = scores[np.arange(len(scores)), self._classes(following)]
+            logs -= np.log(_row_sums(np.exp(scores, out=scores)))
             places, member, scores, _ = self._members(flat, following)
-            logs[places] += scores[np.arange(len(scores)), member] - np.log(np.exp(scores).sum(1))
+            inside = scores[np.arange(len(scores)), member]
+            logs[places] += inside - np.log(_row_sums(np.exp(scores, out=scores)))
             found[start : start + WINDOW, :active] = logs.reshape(-1, active)
         for at, lane in enumerate(dealt):
             starts = np.cumsum(lengths[lane]) - lengths[lane]
@@ -147,31 +166,43 @@ class GatedNetwork:
 
     def gradients(self, state: np.ndarray, window: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """Gradients of the mean loss over a window, not beyond its start, and the last state."""
-        kept: list = []
+        kept = np.empty((5, len(window) - 1, *state.shape), state.dtype)
         states = self._run(state, window[:-1], kept)
         flat, following = states.reshape(-1, HIDDEN), window[1:].ravel()
-        wrong = _excess(flat @ self.weights["write"] + self.weights["usual"], self._classes(following)) / len(flat)
+        scores = flat @ self.weights["write"]
+        scores += self.weights["usual"]
+        wrong = _excess(scores, self._classes(following))
+        wrong /= len(flat)
         into = wrong @ self.weights["write"].T
         places, member, scores, parts = self._members(flat, following)
-        inside, there = _excess(scores, member) / len(flat), flat[places]
+        inside, there = _excess(scores, member), flat[places]
+        inside /= len(flat)
         name, often = np.zeros_like(self.weights["name"]), np.zeros_like(self.weights["often"])
+        below = np.empty_like(there)
         for g, a, z in parts:
-            name[g], often[g] = there[a:z].T @ inside[a:z], inside[a:z].sum(0)
-            into[places[a:z]] += inside[a:z] @ self.weights["name"][g].T
+            np.matmul(there[a:z].T, inside[a:z], out=name[g])
+            np.matmul(inside[a:z], self.weights["name"][g].T, out=below[a:z])
+        if parts:
+            often[[g for g, _, _ in parts]] = np.add.reduceat(inside, [a for _, a, _ in parts])
+        into[places] += below
         into = into.reshape(states.shape)
-        back, size = np.zeros_like(state), len(kept)
-        gates, through = (np.empty((size, len(state), 3 * HIDDEN), state.dtype) for _ in range(2))
-        across = self.weights["carry"].T.copy()
-        for step in range(size - 1, -1, -1):
-            before, held, reset, update, new = kept[step]
-            back = back + into[step]
-            d_new = back * (1 - update) * (1 - new**2)
-            gates[step, :, :HIDDEN] = d_new * held * reset * (1 - reset)
-            gates[step, :, HIDDEN : 2 * HIDDEN] = back * (before - new) * update * (1 - update)
-            gates[step, :, 2 * HIDDEN :] = d_new
-            through[step] = gates[step]
-            through[step, :, 2 * HIDDEN :] *= reset
-            back = (back * update + through[step] @ across) * (window[step] != 0)[:, None]
+        # Only the gradient itself passes from step to step; what it is multiplied by is known for all steps at once.
+        entered, held, reset, update, new = kept
+        rest = 1 - update
+        fresh = rest * (1 - new * new)
+        slopes = np.empty((*rest.shape[:2], 3, HIDDEN), state.dtype)
+        np.multiply(fresh, reset, out=slopes[:, :, 2])
+        np.multiply(slopes[:, :, 2], held * (1 - reset), out=slopes[:, :, 0])
+        np.multiply(entered - new, update * rest, out=slopes[:, :, 1])
+        through, going = np.empty_like(slopes), (window[:-1] != 0)[:, :, None]
+        across, update = self.weights["carry"].T.copy(), update * going
+        back = np.zeros_like(state)
+        for step in range(len(into) - 1, -1, -1):
+            back = into[step] = into[step] + back
+            np.multiply(back[:, None], slopes[step], out=through[step])
+            back = back * update[step] + (through[step].reshape(len(state), -1) @ across) * going[step]
+        gates = through.copy()
+        np.multiply(into, fresh, out=gates[:, :, 2])
         # Steps of the same token are summed side by side, which is faster than adding each to its row.
         before, entering = window[:-1].ravel(), gates.reshape(-1, 3 * HIDDEN)
         order = np.argsort(before, kind="stable")
@@ -179,7 +210,7 @@ class GatedNetwork:
         read = np.zeros_like(self.weights["read"])
         read[tokens] = np.add.reduceat((entering @ self.weights["enter"].T)[order], starts)
         enter = self.weights["read"][before].T @ entering
-        carry = np.concatenate([k[0] for k in kept]).T @ through.reshape(-1, 3 * HIDDEN)
+        carry = entered.reshape(-1, HIDDEN).T @ through.reshape(-1, 3 * HIDDEN)
         found = {"read": read, "enter": enter, "carry": carry, "write": flat.T @ wrong, "usual": wrong.sum(0), "name": name, "often": often}
         return found, states[-1]
 
@@ -205,7 +236,16 @@ class GatedNetwork:
             found, state = model.gradients(state, tokens[start : start + WINDOW + 1])
             now = float(rate * (1 - 0.9 * n / len(steps)) * np.sqrt(1 - 0.99**n) / (1 - 0.9**n))
             for name, gradient in found.items():
-                mean[name] += 0.1 * (gradient - mean[name])
-                square[name] += 0.01 * (gradient**2 - square[name])
-                weights[name] -= now * mean[name] / (np.sqrt(square[name]) + 1e-8)
+                # In place, for new arrays of this size take longer than the arithmetic. The running means are kept
+                # 10 and 100 times as large, which their quotient cancels out.
+                mean[name] *= 0.9
+                mean[name] += gradient
+                square[name] *= 0.99
+                np.square(gradient, out=gradient)
+                square[name] += gradient
+                np.sqrt(square[name], out=gradient)
+                gradient += 1e-7
+                np.divide(mean[name], gradient, out=gradient)
+                gradient *= now
+                weights[name] -= gradient
         return model

@@ -133,6 +133,25 @@ def test_gradients_reach_the_members_of_classes():
         assert abs((ends[0] - ends[1]) / 2e-3 - (gradient * step).sum()) < 1e-3
 
 
+def test_training_takes_adam_steps():
+    draw = np.random.default_rng(4)
+    network = GatedNetwork.new(np.ones(3) / 9, np.ones(100) / 150)
+    sequence = np.append(draw.integers(1, 103, 47), 0).astype(np.uint16)
+    weights = {name: w.astype(float) for name, w in network.weights.items()}
+    mean, square, state = dict.fromkeys(weights, 0), dict.fromkeys(weights, 0), np.zeros((1, HIDDEN), np.float32)
+    tokens = np.append(np.uint16(0), sequence)[:, None]
+    for n, start in enumerate((0, 24), 1):
+        now = GatedNetwork({name: w.astype(np.float32) for name, w in weights.items()})
+        found, state = now.gradients(state, tokens[start : start + 25])
+        for name, gradient in found.items():
+            mean[name] = 0.9 * mean[name] + 0.1 * gradient
+            square[name] = 0.99 * square[name] + 0.01 * gradient**2
+            rate = 0.01 * (1 - 0.45 * n) * np.sqrt(1 - 0.99**n) / (1 - 0.9**n)
+            weights[name] -= rate * mean[name] / (np.sqrt(square[name]) + 1e-8)
+    trained = network.trained([sequence], 0.01, lanes=1)
+    assert all(np.allclose(trained.weights[name], w, atol=1e-4) for name, w in weights.items())
+
+
 def next_word_logs(network, states):
     """Log probability of every token after each state, worked out class by class."""
     weights, logs = network.weights, []
